@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, or a fraction alone.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+NUMBER_PATTERN = "^" + NUMBER_BODY + r"\z"
 
 
 def limit_value(text: Column | str) -> Column:
@@ -20,6 +21,6 @@ def python_limit(text: str | None) -> float:
     """Validate one limit given as a Python value, the same way as :func:`limit_value`."""
     import re
 
-    if text is None or not re.match(NUMBER_PATTERN, str(text).strip()):
+    if text is None or not re.fullmatch(NUMBER_BODY, str(text).strip(" ")):
         raise ValueError(f"threshold limit is not a number: {text!r}")
-    return float(str(text).strip())
+    return float(str(text).strip(" "))

@@ -19,10 +19,10 @@ from obsload.spec import as_date
 # A parsable event time: four-digit year, then 1- or 2-digit month and day, an hour from
 # 0 to 23 and a minute from 0 to 59 (1 or 2 digits each), a literal T and a literal Z,
 # nothing before or after.  Whether the date is real is checked by the date parser.
-EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([01]?[0-9]|2[0-3]):([0-5]?[0-9])Z$"
+EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([01]?[0-9]|2[0-3]):([0-5]?[0-9])Z\z"
 
 # A process date: four-digit year, 1- or 2-digit month and day.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:
