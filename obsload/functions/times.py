@@ -65,7 +65,7 @@ def parse_date_text(c: Column | str, trim: bool = False) -> Column:
     With ``trim`` surrounding white space is removed first."""
     c = _col(c)
     if trim:
-        c = F.trim(c)
+        c = F.regexp_replace(c, r"^\s+|\s+\z", "")
     return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 

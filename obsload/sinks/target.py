@@ -98,8 +98,11 @@ class TargetTable:
 
     # -- writes ------------------------------------------------------------------------
     def _layout(self, rows: DataFrame) -> DataFrame:
+        # An explicit partition count keeps the write spread over tasks: left to adaptive
+        # coalescing, a small write of many batches would create every file in one task.
         order = ["process_date"] + ([self.row_key] if self.row_key else [])
-        return rows.select(*self.columns).repartitionByRange(*order)
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.select(*self.columns).repartitionByRange(n, *order)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, matching columns by name."""

@@ -59,7 +59,7 @@ def feed_request_urls(requests: DataFrame, endpoint: str = spec.DEFAULT_ENDPOINT
 
 # -- the gate ---------------------------------------------------------------------------
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
 def gate_reason(status: Column, body: Column) -> Column:
