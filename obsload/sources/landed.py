@@ -4,7 +4,8 @@ Files are read whole (``wholetext``), one row per file, so a body is never split
 tasks, and decoded with the declared feed schema exactly like recorded responses.  The
 fetch id comes from the file's location: a ``fetch_id=<n>`` folder or a file named
 ``<n>.json``.  Files that are empty, not valid JSON or not an array of objects give no
-records and are listed, with the reason, as quarantined.
+records and are listed, with the reason, as quarantined.  Spark's file scans skip
+zero-byte files, so those are found by comparing with a manifest of expected ids.
 """
 
 from __future__ import annotations
@@ -41,10 +42,25 @@ def landed_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, quarantine
 
 
-def load_landed_json(spark: SparkSession, folder: str, quarantine_location: str | None = None) -> DataFrame:
+def load_landed_json(
+    spark: SparkSession,
+    folder: str,
+    quarantine_location: str | None = None,
+    expected: DataFrame | None = None,
+) -> DataFrame:
     """Records of every readable landed file; unreadable files are appended to the
-    quarantine table at ``quarantine_location`` when given."""
-    records, quarantine = landed_records(read_landed_files(spark, folder))
+    quarantine table at ``quarantine_location`` when given.
+
+    Spark's file scans skip zero-byte files, so an empty file is only noticed against a
+    manifest: with ``expected`` (a ``fetch_id`` column), ids with no file that could be
+    read are quarantined as ``empty_body``."""
+    files = read_landed_files(spark, folder)
+    records, quarantine = landed_records(files)
+    if expected is not None:
+        unseen = expected.select("fetch_id").distinct().join(files.select("fetch_id"), "fetch_id", "left_anti")
+        quarantine = quarantine.unionByName(
+            unseen.select("fetch_id", F.lit(None).cast("string").alias("path"), F.lit("empty_body").alias("reason"))
+        )
     if quarantine_location is not None:
         quarantine.write.mode("append").parquet(quarantine_location)
     return records
