@@ -18,9 +18,17 @@ from obsload.functions.times import event_date
 
 
 def window_condition(time_col: str, process_date: str | dt.date, lookback: int = spec.LOOKBACK_DAYS) -> Column:
-    """True when the event time parses to a date in ``[D - lookback, D]``."""
+    """True when the event time parses to a date in ``[D - lookback, D]``.
+
+    A parsable time starts with its four-digit year, so a ``startswith`` on the window's
+    years is added first: it changes no result and is pushed into the Parquet scan."""
     d = spec.as_date(process_date)
-    return event_date(time_col).between(F.lit(d - dt.timedelta(days=lookback)), F.lit(d))
+    start = d - dt.timedelta(days=lookback)
+    years = None
+    for year in range(start.year, d.year + 1):
+        c = F.col(time_col).startswith(f"{year:04d}-")
+        years = c if years is None else years | c
+    return years & event_date(time_col).between(F.lit(start), F.lit(d))
 
 
 def filter_window(
