@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsload import spec
-from obsload.functions.times import event_date, process_dates_for
+from obsload.functions.times import event_date, event_timestamp, process_dates_for, sunday_on_or_after
 from obsload.operators.dedup import keep_first
 from obsload.operators.filters import complete_condition, request_condition
 from obsload.operators.project import clean_projection
@@ -209,8 +209,6 @@ def rerun_plan(
 
 def late_arrivals(analyses: DataFrame, min_days: int = 8) -> DataFrame:
     """Distinct analyses that landed at least ``min_days`` after their event time."""
-    from obsload.functions.times import event_timestamp, sunday_on_or_after
-
     ts = event_timestamp("time21_5")
     rows = analyses.select("src_seq", "time21_5", "landed_at", ts.alias("_ts"))
     # Whole days between two zone-free timestamps, rounded down.
@@ -230,8 +228,6 @@ def late_arrivals(analyses: DataFrame, min_days: int = 8) -> DataFrame:
 
 def quarantine_reasons(analyses: DataFrame) -> DataFrame:
     """Distinct analyses that bad data keeps out of every batch, with the first reason."""
-    from obsload.functions.times import event_timestamp
-
     missing_required = F.lit(False)
     for f in spec.REQUIRED_FIELDS[1:]:
         missing_required = missing_required | F.col(f).isNull()

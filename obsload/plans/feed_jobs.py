@@ -166,36 +166,49 @@ def weekly_cme_etl(
     """The weekly job for process date D: pick D's latest fetch, validate the response and
     every record, clean the batch, write alert rows, replace batch D, record the run.
 
-    A failure appends an error run row and leaves the target unchanged.  Returns a small
-    summary: ``status``, ``fetch_id``, ``reason``, ``n_loaded``."""
+    Only D's fetches are read: the latest one is chosen from their metadata, and only its
+    body is decoded.  A failed run appends an error run row and leaves the target
+    unchanged; an unexpected error is recorded the same way and then raised.  Returns a
+    small summary: ``status``, ``fetch_id``, ``reason``, ``n_loaded``."""
     spark = responses.sparkSession
     d = spec.date_text(process_date)
-    chosen = chosen_fetches(responses).where(F.col("process_date") == F.lit(d)).collect()
-    if not chosen:
-        summary = {"status": "error", "fetch_id": None, "reason": "no_fetch", "n_loaded": None}
-    else:
-        row = chosen[0]
-        summary = {
-            "status": "ok" if row["reason"] is None else "error",
-            "fetch_id": row["fetch_id"],
-            "reason": row["reason"],
-            "n_loaded": row["n_loaded"],
-        }
-    if summary["status"] == "ok":
-        rule_list = load_profile(rules, profile)
-        one = responses.where(F.col("fetch_id") == F.lit(summary["fetch_id"]))
-        records = json_records(one)
-        clean = stage(
-            clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"]).drop("fetch_id"),
-            spark,
-            "weekly-clean",
-        )
-        append_rows(alert_rows(rule_counts(clean, rule_list)), alerts_location, ALERTS_SCHEMA)
-        reload_batch(target, clean, d)
+    summary = {"status": "error", "fetch_id": None, "reason": "no_fetch", "n_loaded": None}
+    try:
+        mine = responses.where(parse_date_text("process_date") == F.lit(spec.as_date(d)))
+        latest = latest_fetch(mine.drop("body")).collect()
+        if latest:
+            fetch_id = latest[0]["fetch_id"]
+            one = stage(responses.where(F.col("fetch_id") == F.lit(fetch_id)), spark, "weekly-response")
+            outcome = fetch_outcomes(one).collect()[0]
+            summary = {
+                "status": "ok" if outcome["reason"] is None else "error",
+                "fetch_id": fetch_id,
+                "reason": outcome["reason"],
+                "n_loaded": outcome["n_loaded"],
+            }
+        if summary["status"] == "ok":
+            rule_list = load_profile(rules, profile)
+            records = json_records(one)
+            clean = stage(
+                clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"]).drop("fetch_id"),
+                spark,
+                "weekly-clean",
+            )
+            append_rows(alert_rows(rule_counts(clean, rule_list)), alerts_location, ALERTS_SCHEMA)
+            reload_batch(target, clean, d)
+    except Exception as e:
+        summary = {**summary, "status": "error", "reason": f"failed: {type(e).__name__}"}
+        _append_run(spark, summary, d, runs_location)
+        raise
+    _append_run(spark, summary, d, runs_location)
+    return summary
+
+
+def _append_run(spark, summary: dict, process_date: str, runs_location: str) -> None:
     subject = spec.STATUS_OK_SUBJECT if summary["status"] == "ok" else spec.STATUS_ERROR_SUBJECT
+    n_loaded = summary["n_loaded"] if summary["status"] == "ok" else None
     run = spark.createDataFrame(
-        [(summary["fetch_id"], d, summary["status"], summary["n_loaded"], subject, spec.STATUS_BODY_PREFIX + subject)],
+        [(summary["fetch_id"], process_date, summary["status"], n_loaded, subject, spec.STATUS_BODY_PREFIX + subject)],
         RUNS_SCHEMA,
     )
     append_rows(run, runs_location, RUNS_SCHEMA)
-    return summary

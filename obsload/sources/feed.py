@@ -157,7 +157,6 @@ def schema_drift_report(responses: DataFrame) -> DataFrame:
     """Field names and value kinds that accepted records carry, against the declared schema."""
     spark = responses.sparkSession
     records = json_records(responses, keep_raw=True).select("_elem", F.from_json("_elem", _FIELDS).alias("_m"))
-    total = records.agg(F.count(F.lit(1)).alias("n")).withColumn("_j", F.lit(1))
     entries = records.select("_elem", F.explode("_m").alias("field", "value"))
     # A value written as a JSON number without fraction or exponent, read from the raw record.
     is_integer = F.expr(r"""_elem RLIKE concat('"\\Q', field, '\\E"\\s*:\\s*-?[0-9]+\\s*[,}]')""")
@@ -166,13 +165,14 @@ def schema_drift_report(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("n_null_present"),
         F.count_if(F.col("value").isNotNull() & is_integer).alias("n_integer"),
     )
+    total = records.count()
     declared = spark.createDataFrame([(f,) for f in spec.FEED_FIELDS], "field string")
-    fields = per_field.join(declared, "field", "full").withColumn("_j", F.lit(1))
-    return fields.join(F.broadcast(total), "_j").select(
+    present = F.coalesce(F.col("n_present"), F.lit(0))
+    return per_field.join(declared, "field", "full").select(
         "field",
         F.col("field").isin(*spec.FEED_FIELDS).alias("declared"),
-        F.coalesce(F.col("n_present"), F.lit(0)).cast("long").alias("n_present"),
-        (F.col("n") - F.coalesce(F.col("n_present"), F.lit(0)) + F.coalesce(F.col("n_null_present"), F.lit(0))).cast("long").alias("n_null"),
+        present.cast("long").alias("n_present"),
+        (F.lit(total) - present + F.coalesce(F.col("n_null_present"), F.lit(0))).cast("long").alias("n_null"),
         F.coalesce(F.col("n_integer"), F.lit(0)).cast("long").alias("n_integer"),
     )
 

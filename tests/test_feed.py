@@ -138,3 +138,27 @@ def test_landed_files_quarantine_unreadable(spark, scratch_dir):
     assert [(r["fetch_id"], r["src_seq"], r["speed"]) for r in rows] == [(101, 1, 650.0)]
     q = spark.read.parquet(quarantine).orderBy("fetch_id").collect()
     assert [(r["fetch_id"], r["reason"]) for r in q] == [(102, "empty_body"), (103, "malformed_json"), (104, "not_array")]
+
+
+def test_feed_scan_replays_latest_recording_per_url(spark):
+    from obsload import jobs
+    from obsload.sources.tables import read_run_requests
+
+    tables = data_dir("sf0.01")
+    got = {r["request_id"]: (r["status"], r["body"]) for r in jobs.feed_scan(spark, tables).collect()}
+    recorded = {}
+    for r in read_responses_rows(spark, tables):
+        best = recorded.get(r["url"])
+        if best is None or (r["fetched_at"], r["fetch_id"]) > (best["fetched_at"], best["fetch_id"]):
+            recorded[r["url"]] = r
+    urls = {r["run_id"]: r["url"] for r in feed.feed_request_urls(read_run_requests(spark, tables)).collect()}
+    assert set(got) == set(urls)
+    for rid, url in urls.items():
+        rec = recorded.get(url)
+        assert got[rid] == ((rec["status"], rec["body"]) if rec else (None, None))
+
+
+def read_responses_rows(spark, tables):
+    from obsload.sources.tables import read_responses
+
+    return read_responses(spark, tables).collect()
