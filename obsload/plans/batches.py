@@ -50,8 +50,16 @@ def _with_weekly_windows(df: DataFrame, first: str | dt.date, last: str | dt.dat
     return df.withColumn("_pd", F.explode(dates))
 
 
+def _narrow(df: DataFrame, note_length: int, keep: list[str] = ()) -> DataFrame:
+    """Only the columns a clean batch needs, with the note already cut: notes can be
+    thousands of characters and only the first ``note_length`` survive, so cutting before
+    the deduplication shuffle shrinks what is shuffled without changing the result."""
+    fields = [c for c in spec.FEED_FIELDS if c != "note"]
+    return df.select(*keep, "_pd", "src_seq", *fields, F.substring("note", 1, note_length).alias("note"))
+
+
 def _dedup_and_project(df: DataFrame, note_length: int) -> DataFrame:
-    kept = keep_first(df, ["_pd", "time21_5"])
+    kept = keep_first(_narrow(df, note_length), ["_pd", "time21_5"])
     return clean_projection(kept, F.col("_pd").cast("string"), note_length)
 
 
@@ -105,31 +113,30 @@ def stage_counts(
     last: str | dt.date = spec.DEFAULT_LAST_DATE,
     lookback: int = spec.LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Per weekly batch: rows in the window, passing the request filters, complete, and clean."""
+    """Per weekly batch: rows in the window, passing the request filters, complete, and clean.
+
+    One scan: counts are first combined per (batch, event-time text), which also tells
+    whether the key survives into the clean batch, then summed per batch."""
     spark = analyses.sparkSession
-    windowed = _with_weekly_windows(analyses, first, last, lookback)
+    windowed = _with_weekly_windows(analyses.select("time21_5", *[c for c in spec.FEED_FIELDS if c != "time21_5"]), first, last, lookback)
     filtered = request_condition()
     complete = filtered & complete_condition()
-    counts = windowed.groupBy("_pd").agg(
+    per_key = windowed.groupBy("_pd", "time21_5").agg(
         F.count(F.lit(1)).alias("n_window"),
         F.count_if(filtered).alias("n_filtered"),
         F.count_if(complete).alias("n_complete"),
     )
-    clean = (
-        _dedup_and_project(windowed.where(complete), spec.NOTE_LENGTH)
-        .groupBy("process_date")
-        .agg(F.count(F.lit(1)).alias("n_clean"))
+    counts = per_key.groupBy("_pd").agg(
+        F.sum("n_window").alias("n_window"),
+        F.sum("n_filtered").alias("n_filtered"),
+        F.sum("n_complete").alias("n_complete"),
+        F.count_if(F.col("n_complete") > 0).alias("n_clean"),
     )
     spine = date_spine(spark, first, last)
-    out = (
-        spine.join(counts, spine.process_date == counts._pd, "left")
-        .join(clean, spine.process_date.cast("string") == clean.process_date, "left")
-        .select(
-            spine.process_date.cast("string").alias("process_date"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_window", "n_filtered", "n_complete", "n_clean")],
-        )
+    return spine.join(counts, spine.process_date == counts._pd, "left").select(
+        spine.process_date.cast("string").alias("process_date"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_window", "n_filtered", "n_complete", "n_clean")],
     )
-    return out
 
 
 def rows_reaching_dedup(
@@ -267,5 +274,5 @@ def clean_batches_by_row_date(
     kept = rows.where(
         d.isNotNull() & ev.between(F.date_sub(d, lookback), d) & request_condition() & complete_condition()
     ).withColumn("_pd", d)
-    deduped = keep_first(kept, [*group_cols, "time21_5"])
+    deduped = keep_first(_narrow(kept, note_length, group_cols), [*group_cols, "time21_5"])
     return clean_projection(deduped, F.col("_pd").cast("string"), note_length, keep=group_cols)

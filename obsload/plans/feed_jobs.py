@@ -27,25 +27,36 @@ from obsload.sources.feed import gate_reason, json_records, latest_fetch, record
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Per fetch: ``fetch_id``, ``process_date`` (``yyyy-MM-dd``, or the raw text when it
     is not a date), ``_date`` (date or NULL), ``reason`` (NULL on success) and
-    ``n_loaded`` (clean batch size, NULL on failure)."""
+    ``n_loaded`` (clean batch size, NULL on failure).
+
+    Bodies are decoded once.  Record checks are combined per (fetch, event-time text),
+    where a key with any complete in-window row passing the filters is one clean row,
+    then per fetch."""
     fetches = responses.select(
         "fetch_id",
         "process_date",
         parse_date_text("process_date").alias("_date"),
         gate_reason(F.col("status"), F.col("body")).alias("_gate"),
     )
-    records = json_records(responses)
+    records = json_records(responses).withColumn("_d", F.to_date("process_date"))
     flags = record_flags()
-    checks = records.groupBy("fetch_id").agg(
+    in_batch = (
+        F.col("_d").isNotNull()
+        & event_date("time21_5").between(F.date_sub("_d", spec.LOOKBACK_DAYS), F.col("_d"))
+        & request_condition()
+        & complete_condition()
+    )
+    per_key = records.groupBy("fetch_id", "time21_5").agg(
         F.count_if(flags["missing_required"]).alias("_n_missing"),
         F.count_if(flags["bad_time"]).alias("_n_bad_time"),
+        F.count_if(in_batch).alias("_n_in_batch"),
     )
-    clean = (
-        clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"])
-        .groupBy("fetch_id")
-        .agg(F.count(F.lit(1)).alias("_n_clean"))
+    checks = per_key.groupBy("fetch_id").agg(
+        F.sum("_n_missing").alias("_n_missing"),
+        F.sum("_n_bad_time").alias("_n_bad_time"),
+        F.count_if(F.col("_n_in_batch") > 0).alias("_n_clean"),
     )
-    joined = fetches.join(checks, "fetch_id", "left").join(clean, "fetch_id", "left")
+    joined = fetches.join(checks, "fetch_id", "left")
     reason = (
         F.when(F.col("_date").isNull(), F.lit("bad_process_date"))
         .when(F.col("_gate").isNotNull(), F.col("_gate"))
