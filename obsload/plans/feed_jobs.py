@@ -21,7 +21,7 @@ from obsload.plans.batches import clean_batches_by_row_date
 from obsload.plans.target import reload_batch, validate_new_rows, with_new_ids
 from obsload.sinks.side_tables import ALERTS_SCHEMA, RUNS_SCHEMA, append_rows, status_texts
 from obsload.sinks.target import TargetTable, stage
-from obsload.sources.feed import gate_reason, json_records, latest_fetch, record_flags
+from obsload.sources.feed import gate_reason, json_records, latest_fetch, record_flags, spread_bodies
 
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     Bodies are decoded once.  Record checks are combined per (fetch, event-time text),
     where a key with any complete in-window row passing the filters is one clean row,
     then per fetch."""
+    responses = spread_bodies(responses)
     fetches = responses.select(
         "fetch_id",
         "process_date",

@@ -85,10 +85,20 @@ def gate_reason(status: Column, body: Column) -> Column:
 def response_gate(responses: DataFrame) -> DataFrame:
     """Accept or reject every response before any record is read."""
     reason = gate_reason(F.col("status"), F.col("body"))
-    return responses.select("fetch_id", "process_date", "status", reason.isNull().alias("ok"), reason.alias("reason"))
+    return spread_bodies(responses).select("fetch_id", "process_date", "status", reason.isNull().alias("ok"), reason.alias("reason"))
 
 
 # -- records ----------------------------------------------------------------------------
+def spread_bodies(responses: DataFrame) -> DataFrame:
+    """Spread responses over the cluster before decoding when they arrive in fewer
+    partitions than there are cores (a few large bodies in one file would otherwise be
+    decoded by one task).  ``fetch_id`` is unique, so the hash split has no hot key."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores, "fetch_id")
+
+
 def explode_elements(df: DataFrame, body: str = "body") -> DataFrame:
     """One row per array element: ``src_seq`` (position from 1) and its raw JSON ``_elem``."""
     return df.select("*", F.posexplode(F.from_json(F.col(body), _ELEMENTS)).alias("_pos", "_elem")).withColumn(
@@ -107,7 +117,7 @@ def json_records(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
 
     Columns: fetch_id, process_date (``yyyy-MM-dd`` or NULL), src_seq, the 11 fields
     (and ``_elem``, the raw record, with ``keep_raw``)."""
-    ok = responses.where(gate_reason(F.col("status"), F.col("body")).isNull())
+    ok = spread_bodies(responses).where(gate_reason(F.col("status"), F.col("body")).isNull())
     rows = explode_elements(ok.select("fetch_id", "process_date", "body")).drop("body")
     cols = [
         "fetch_id",
