@@ -73,13 +73,11 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_status(responses: DataFrame) -> DataFrame:
-    """One run status row per fetch: would the weekly run on it succeed, and how many rows
-    would it load."""
-    out = fetch_outcomes(responses)
+def _run_rows(outcomes: DataFrame) -> DataFrame:
+    """Run status rows (fetch_id, process_date, status, n_loaded, subject, body)."""
     ok = F.col("reason").isNull()
     subject, body = status_texts(ok)
-    return out.select(
+    return outcomes.select(
         "fetch_id",
         "process_date",
         F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
@@ -89,6 +87,12 @@ def run_status(responses: DataFrame) -> DataFrame:
     )
 
 
+def run_status(responses: DataFrame) -> DataFrame:
+    """One run status row per fetch: would the weekly run on it succeed, and how many rows
+    would it load."""
+    return _run_rows(fetch_outcomes(responses))
+
+
 def chosen_fetches(responses: DataFrame) -> DataFrame:
     """Per process date: the latest fetch with its outcome (``reason`` NULL on success)."""
     latest = latest_fetch(responses)
@@ -132,19 +136,6 @@ def feed_stage_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def _run_rows(outcomes: DataFrame) -> DataFrame:
-    ok = F.col("reason").isNull()
-    subject, body = status_texts(ok)
-    return outcomes.select(
-        "fetch_id",
-        "process_date",
-        F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        "n_loaded",
-        subject.alias("subject"),
-        body.alias("body"),
-    )
-
-
 def feed_backfill_reload(responses: DataFrame, target: TargetTable, runs_location: str) -> None:
     """Load every successfully fetched week into the target in one job: batches of dates
     whose latest fetch succeeded are replaced; failed dates keep their stored rows.  One
