@@ -64,10 +64,17 @@ def replay_run_requests(requests: DataFrame, analyses: DataFrame, target: Target
 
     # Empty reloads before the first non-empty one may remove the batch holding the
     # starting maximum; afterwards the maximum is always the last inserted batch.
-    first_load = reqs.where(F.col("_n") > 0).agg(F.min(F.struct("requested_at", "run_id")).alias("f")).collect()[0]["f"]
+    # The first non-empty reload, its time carried as text so no session zone shifts it.
+    first_load = (
+        reqs.where(F.col("_n") > 0)
+        .agg(F.min(F.struct("requested_at", "run_id")).alias("f"))
+        .select(F.col("f.requested_at").cast("string").alias("at"), F.col("f.run_id").alias("run_id"))
+        .collect()[0]
+    )
     early_empty = reqs.where(F.col("_n") == 0)
-    if first_load is not None:
-        early_empty = early_empty.where(F.struct("requested_at", "run_id") < F.struct(F.lit(first_load[0]).cast("timestamp_ntz"), F.lit(first_load[1]).cast("long")))
+    if first_load["at"] is not None:
+        first_key = F.struct(F.lit(first_load["at"]).cast("timestamp_ntz"), F.lit(first_load["run_id"]).cast("long"))
+        early_empty = early_empty.where(F.struct("requested_at", "run_id") < first_key)
     stored = target.read()
     remaining = stored.join(early_empty.select("process_date").distinct(), "process_date", "left_anti")
     start_max = int(remaining.agg(F.max("id")).collect()[0][0] or 0)

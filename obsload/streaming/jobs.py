@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,7 +200,13 @@ WATERMARK_STATE_SCHEMA = T.StructType(
 )
 
 
+def _ntz(text: str | None):
+    """A zone-free timestamp literal from its text form (NULL stays NULL)."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _previous_state(spark: SparkSession, state_location: str, batch_id: int):
+    """The watermark state left by the latest earlier micro-batch, timestamps as text."""
     try:
         rows = (
             spark.read.schema(WATERMARK_STATE_SCHEMA)
@@ -207,27 +214,37 @@ def _previous_state(spark: SparkSession, state_location: str, batch_id: int):
             .where(F.col("batch_id") < batch_id)
             .orderBy(F.col("batch_id").desc())
             .limit(1)
+            .select(*[F.col(c).cast("string").alias(c) for c in ("last_landed", "max_before_last", "max_at_last")])
             .collect()
         )
-    except Exception as e:
+    except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None
         raise
-    return rows[0] if rows else None
+    return rows[0].asDict() if rows else None
+
 
+def _latest(*values: str | None) -> str | None:
+    # Timestamps cast to text sort in time order, so the latest is the largest text.
+    present = [v for v in values if v is not None]
+    return max(present) if present else None
 
-def flag_late(rows: DataFrame, state, delay_days: int) -> tuple[DataFrame, tuple]:
+
+def flag_late(rows: DataFrame, state: dict | None, delay_days: int) -> tuple[DataFrame, tuple | None]:
     """Late rows of one micro-batch (in landed order after the rows of ``state``) and the
     state that follows it.  A row's watermark is the latest event time among rows that
-    landed strictly earlier, minus the delay."""
+    landed strictly earlier, minus the delay.
+
+    Timestamps cross to the driver only as text and come back through a zone-free cast,
+    so the session time zone never shifts them."""
     parsed = rows.select("src_seq", "time21_5", "landed_at", event_timestamp("time21_5").alias("_ts")).where(F.col("_ts").isNotNull())
     per_instant = parsed.groupBy("landed_at").agg(F.max("_ts").alias("_max_ts"))
     earlier = running_aggregate(per_instant, ["landed_at"], "_max_ts", "_max_before", "max")
     if state is not None:
         carried = F.when(
-            F.col("landed_at") > F.lit(state["last_landed"]),
-            F.greatest(F.lit(state["max_before_last"]), F.lit(state["max_at_last"])),
-        ).otherwise(F.lit(state["max_before_last"]))
+            F.col("landed_at") > _ntz(state["last_landed"]),
+            F.greatest(_ntz(state["max_before_last"]), _ntz(state["max_at_last"])),
+        ).otherwise(_ntz(state["max_before_last"]))
         earlier = earlier.withColumn("_max_before", F.greatest(F.col("_max_before"), carried))
     marks = earlier.select("landed_at", (F.col("_max_before") - F.make_dt_interval(F.lit(delay_days))).alias("watermark"))
     late = (
@@ -236,18 +253,24 @@ def flag_late(rows: DataFrame, state, delay_days: int) -> tuple[DataFrame, tuple
         .select("src_seq", "time21_5", "landed_at", "watermark")
         .distinct()
     )
-    last = per_instant.agg(F.max("landed_at").alias("l")).collect()[0]["l"]
+    summary = per_instant.agg(
+        F.max("landed_at").cast("string").alias("last"),
+        F.max_by("_max_ts", "landed_at").cast("string").alias("at_last"),
+    ).collect()[0]
+    last = summary["last"]
     if last is None:
         carried_state = None if state is None else (state["last_landed"], state["max_before_last"], state["max_at_last"])
         return late, carried_state
-    at_last = per_instant.where(F.col("landed_at") == F.lit(last)).collect()[0]["_max_ts"]
-    before_last = per_instant.where(F.col("landed_at") < F.lit(last)).agg(F.max("_max_ts")).collect()[0][0]
+    at_last = summary["at_last"]
+    before_last = (
+        per_instant.where(F.col("landed_at") < _ntz(last)).agg(F.max("_max_ts").cast("string")).collect()[0][0]
+    )
     if state is not None:
         if state["last_landed"] == last:
-            at_last = max(at_last, state["max_at_last"])
-            before_last = max([x for x in (before_last, state["max_before_last"]) if x is not None], default=None)
+            at_last = _latest(at_last, state["max_at_last"])
+            before_last = _latest(before_last, state["max_before_last"])
         else:
-            before_last = max([x for x in (before_last, state["max_before_last"], state["max_at_last"]) if x is not None], default=None)
+            before_last = _latest(before_last, state["max_before_last"], state["max_at_last"])
     return late, (last, before_last, at_last)
 
 
@@ -270,7 +293,11 @@ def start_late_analyses(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(late_location)
         if new_state is not None:
-            spark.createDataFrame([(batch_id, *new_state)], WATERMARK_STATE_SCHEMA).write.mode("overwrite").option(
+            text_schema = "batch_id bigint, last_landed string, max_before_last string, max_at_last string"
+            state_row = spark.createDataFrame([(batch_id, *new_state)], text_schema).select(
+                "batch_id", *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("last_landed", "max_before_last", "max_at_last")]
+            )
+            state_row.write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(state_location)
 
