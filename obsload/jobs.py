@@ -33,85 +33,105 @@ def _target(spark: SparkSession, tables_dir: str) -> TargetTable:
 
 # -- filters and projections over landed analyses ---------------------------------------
 def filter_window(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """Landed analyses whose event date lies in the 8-day window ending on ``process_date``."""
     return filters.filter_window(read_analyses(spark, tables_dir), process_date)
 
 
 def filter_most_accurate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed analyses flagged as the most accurate analysis of their CME."""
     return filters.filter_most_accurate(read_analyses(spark, tables_dir))
 
 
 def filter_min_speed(spark: SparkSession, tables_dir: str, floor: float = spec.MIN_SPEED) -> DataFrame:
+    """Landed analyses at or above ``floor`` km/s (32-bit comparison, NaN dropped)."""
     return filters.filter_min_speed(read_analyses(spark, tables_dir), floor)
 
 
 def filter_min_half_angle(spark: SparkSession, tables_dir: str, floor: float = spec.MIN_HALF_ANGLE) -> DataFrame:
+    """Landed analyses at or above ``floor`` degrees of half angle."""
     return filters.filter_min_half_angle(read_analyses(spark, tables_dir), floor)
 
 
 def filter_catalog(spark: SparkSession, tables_dir: str, name: str = spec.CATALOG_ALL) -> DataFrame:
+    """Landed analyses of one catalog, matched exactly; ``ALL`` keeps every row."""
     return filters.filter_catalog(read_analyses(spark, tables_dir), name)
 
 
 def source_filters(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """The feed request's window and fixed filters applied to landed analyses."""
     return filters.source_filters(read_analyses(spark, tables_dir), process_date)
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed analyses that carry all 11 feed fields and no NaN."""
     return filters.drop_incomplete(read_analyses(spark, tables_dir))
 
 
 def over_threshold(spark: SparkSession, tables_dir: str, column: str = "speed", limit_text: str = "1000") -> DataFrame:
+    """Landed analyses strictly above a limit configured as text."""
     return filters.over_threshold(read_analyses(spark, tables_dir), column, limit_text)
 
 
 def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One landed analysis per exact event-time text, the lowest ``src_seq``."""
     return dedup.dedup_by_key(read_analyses(spark, tables_dir))
 
 
 def standardize_columns(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """Landed analyses under the target's column names, stamped with ``process_date``."""
     return project.standardize_columns(read_analyses(spark, tables_dir), process_date)
 
 
 def event_date_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar date and time of day of every analysis, NULL when the time does not parse."""
     a = read_analyses(spark, tables_dir).where(F.col("time21_5").isNotNull())
     return project.event_date_time(a.select("src_seq", "time21_5")).distinct()
 
 
 def truncate_note(spark: SparkSession, tables_dir: str, n: int = spec.NOTE_LENGTH) -> DataFrame:
+    """Notes cut to the target's 255-character limit, with whether they were cut."""
     a = read_analyses(spark, tables_dir).select("src_seq", "note")
     return project.truncate_note(a, n).select("src_seq", "note", "truncated").distinct()
 
 
 # -- clean batches ----------------------------------------------------------------------
 def clean_batch(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """The clean batch of ``process_date`` as the weekly job loads it."""
     return batches.clean_batch(read_analyses(spark, tables_dir), process_date)
 
 
 def batch_preview(spark: SparkSession, tables_dir: str, process_date: str = D, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a clean batch by event-time text."""
     return batches.batch_preview(batches.clean_batch(read_analyses(spark, tables_dir), process_date), n)
 
 
 def weekly_backfill(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Every weekly clean batch from ``first`` to ``last`` in one pass."""
     return batches.weekly_clean_batches(read_analyses(spark, tables_dir), first, last)
 
 
 def stage_counts(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Rows surviving each cleaning stage, per weekly batch, zeros included."""
     return batches.stage_counts(read_analyses(spark, tables_dir), first, last)
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Keys that deduplication collapses in each weekly batch, with the kept row."""
     return batches.duplicate_groups(read_analyses(spark, tables_dir), first, last)
 
 
 def window_membership(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Every weekly window each analysis belongs to."""
     return batches.window_membership(read_analyses(spark, tables_dir), first, last)
 
 
 def rerun_plan(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Weekly batches that analyses landing after their run would change."""
     return batches.rerun_plan(read_analyses(spark, tables_dir), first, last)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, min_days: int = 8) -> DataFrame:
+    """Analyses that landed at least ``min_days`` after their event, and how late."""
     return batches.late_arrivals(read_analyses(spark, tables_dir), min_days)
 
 
@@ -124,26 +144,31 @@ def quarantine_rows(spark: SparkSession, tables_dir: str, quarantine_location: s
 
 # -- rules and alerts -------------------------------------------------------------------
 def rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configured threshold rule with its limit as a float and whether it is usable."""
     return quality.rule_validation(read_rules(spark, tables_dir))
 
 
 def threshold_counts(spark: SparkSession, tables_dir: str, process_date: str = D, profile: str = spec.DEFAULT_PROFILE) -> DataFrame:
+    """Rows of one clean batch above each rule of a profile, zeros included."""
     rules = quality.load_profile(read_rules(spark, tables_dir), profile)
     clean = batches.clean_batch(read_analyses(spark, tables_dir), process_date)
     return quality.rule_counts(clean, rules, by=[]).select("rule_name", "column_name", "limit_value", "n_records")
 
 
 def speed_alert(spark: SparkSession, tables_dir: str, process_date: str = D, limit_text: str = "1000") -> DataFrame:
+    """The speed alert of one clean batch, or no row when nothing is faster than the limit."""
     clean = batches.clean_batch(read_analyses(spark, tables_dir), process_date)
     return quality.single_rule_alert(clean, process_date, "max_speed", "speed", limit_text)
 
 
 def half_angle_alert(spark: SparkSession, tables_dir: str, process_date: str = D, limit_text: str = "50") -> DataFrame:
+    """The half-angle alert of one clean batch, or no row when nothing is wider than the limit."""
     clean = batches.clean_batch(read_analyses(spark, tables_dir), process_date)
     return quality.single_rule_alert(clean, process_date, "max_half_angle", "halfAngle", limit_text)
 
 
 def alert_messages(spark: SparkSession, tables_dir: str, process_date: str = D, profile: str = spec.DEFAULT_PROFILE) -> DataFrame:
+    """Alert subjects and messages of one profile that fire on one clean batch."""
     rules = quality.load_profile(read_rules(spark, tables_dir), profile)
     clean = batches.clean_batch(read_analyses(spark, tables_dir), process_date)
     return quality.alert_rows(quality.rule_counts(clean, rules))
@@ -188,51 +213,61 @@ def constraint_violations(spark: SparkSession, tables_dir: str, process_date: st
 
 # -- statistics -------------------------------------------------------------------------
 def approx_speed_quantiles(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Approximate speed quantiles of every weekly batch."""
     return stats.approx_speed_quantiles(read_analyses(spark, tables_dir), first, last)
 
 
 def approx_distinct_cmes(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Approximate number of distinct CMEs in every weekly batch."""
     return stats.approx_distinct_cmes(read_analyses(spark, tables_dir), first, last)
 
 
 def heavy_cme_ids(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """CME ids carried by at least ``min_share`` of all landed analyses."""
     return stats.heavy_cme_ids(read_analyses(spark, tables_dir), min_share)
 
 
 # -- the accumulated target -------------------------------------------------------------
 def ensure_target_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target after creating it if missing; an existing target is left as it is."""
     t = _target(spark, tables_dir)
     t.ensure()
     return t.read()
 
 
 def partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target stored partitioned by process date and read back unchanged."""
     return _target(spark, tables_dir).read()
 
 
 def read_batches(spark: SparkSession, tables_dir: str, first: str = "2019-06-30", last: str = "2019-07-28") -> DataFrame:
+    """Stored batches whose date lies in ``[first, last]``, reading only their partitions."""
     return _target(spark, tables_dir).read_batches(first, last)
 
 
 def delete_batch(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """The target after removing batch ``process_date``."""
     t = _target(spark, tables_dir)
     t.clear_batch(process_date)
     return t.read()
 
 
 def append_batch(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """The target after appending the clean batch of ``process_date`` under new ids."""
     t = _target(spark, tables_dir)
     target_jobs.append_batch(t, batches.clean_batch(read_analyses(spark, tables_dir), process_date))
     return t.read()
 
 
 def reload_batch(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """The target after replacing batch ``process_date`` with its freshly cleaned batch."""
     t = _target(spark, tables_dir)
     target_jobs.reload_batch(t, batches.clean_batch(read_analyses(spark, tables_dir), process_date), process_date)
     return t.read()
 
 
 def backfill_reload(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """The target after replacing every weekly batch of ``[first, last]`` in one job."""
     t = _target(spark, tables_dir)
     clean = batches.weekly_clean_batches(read_analyses(spark, tables_dir), first, last)
     target_jobs.backfill_reload(t, clean, first, last)
@@ -240,55 +275,66 @@ def backfill_reload(spark: SparkSession, tables_dir: str, first: str = FIRST, la
 
 
 def restart_backfill(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """backfill_reload run as a resumable job that records its progress."""
     t = _target(spark, tables_dir)
     restart.restart_backfill(read_analyses(spark, tables_dir), t, first, last, new_work_dir(spark, "restart-backfill"))
     return t.read()
 
 
 def upsert_batch(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """The target after merging the clean batch of ``process_date`` into its stored batch."""
     t = _target(spark, tables_dir)
     target_jobs.upsert_batch(t, batches.clean_batch(read_analyses(spark, tables_dir), process_date), process_date)
     return t.read()
 
 
 def normalize_batch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target after rewriting unpadded batch keys as ``yyyy-MM-dd``."""
     t = _target(spark, tables_dir)
     target_jobs.normalize_batch_keys(t)
     return t.read()
 
 
 def batch_diff(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """How reloading ``process_date`` would change its stored batch, event by event."""
     clean = batches.clean_batch(read_analyses(spark, tables_dir), process_date)
     return target_jobs.batch_diff(read_loaded(spark, tables_dir), clean, process_date)
 
 
 def assign_ids(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Dense ids for every new weekly clean row, above the largest stored id."""
     clean = batches.weekly_clean_batches(read_analyses(spark, tables_dir), first, last)
     return target_jobs.assign_ids(read_loaded(spark, tables_dir), clean)
 
 
 def boundary_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events that sit in more than one batch."""
     return target_jobs.boundary_overlap(read_loaded(spark, tables_dir))
 
 
 def distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current stored row per event: latest batch, then highest id."""
     return target_jobs.distinct_events(read_loaded(spark, tables_dir))
 
 
 def target_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each check of the stored target, zeros included."""
     return target_jobs.target_audit(read_loaded(spark, tables_dir))
 
 
 def missing_batches(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Weekly dates with no batch stored under their ``yyyy-MM-dd`` text."""
     return target_jobs.missing_batches(read_loaded(spark, tables_dir), first, last)
 
 
 # -- the feed ---------------------------------------------------------------------------
 def resolve_process_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run request's validated process date and its window."""
     return feed.resolve_process_date(read_run_requests(spark, tables_dir))
 
 
 def feed_request_urls(spark: SparkSession, tables_dir: str, endpoint: str = spec.DEFAULT_ENDPOINT) -> DataFrame:
+    """The feed request URL of every valid run request."""
     return feed.feed_request_urls(read_run_requests(spark, tables_dir), endpoint)
 
 
@@ -300,22 +346,27 @@ def feed_scan(spark: SparkSession, tables_dir: str, endpoint: str = spec.DEFAULT
 
 
 def response_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each recorded response may be read, and why not."""
     return feed.response_gate(read_responses(spark, tables_dir))
 
 
 def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per record of every accepted response."""
     return feed.json_records(read_responses(spark, tables_dir))
 
 
 def enforce_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required-field and time checks of every accepted response."""
     return feed.enforce_schema(read_responses(spark, tables_dir))
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field names and value kinds found in accepted records, against the declared schema."""
     return feed.schema_drift_report(read_responses(spark, tables_dir))
 
 
 def latest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetch a run would use for each process date, and how often the date was fetched."""
     return feed.latest_fetch(read_responses(spark, tables_dir))
 
 
@@ -327,24 +378,29 @@ def run_status(spark: SparkSession, tables_dir: str, runs_location: str | None =
 
 
 def failed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process dates whose latest fetch cannot be loaded, with the reason."""
     return feed_jobs.failed_dates(read_responses(spark, tables_dir))
 
 
 def feed_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every successful fetch surviving each cleaning stage."""
     return feed_jobs.feed_stage_counts(read_responses(spark, tables_dir))
 
 
 def weekly_feed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean batch of every process date whose latest fetch succeeds."""
     return feed_jobs.feed_batches(read_responses(spark, tables_dir))
 
 
 def feed_backfill_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target after loading every successfully fetched week in one job."""
     t = _target(spark, tables_dir)
     feed_jobs.feed_backfill_reload(read_responses(spark, tables_dir), t, new_work_dir(spark, "runs"))
     return t.read()
 
 
 def weekly_cme_etl(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """The target after the weekly job for ``process_date`` ran from the recorded responses."""
     t = _target(spark, tables_dir)
     feed_jobs.weekly_cme_etl(
         read_responses(spark, tables_dir),
@@ -358,6 +414,7 @@ def weekly_cme_etl(spark: SparkSession, tables_dir: str, process_date: str = D)
 
 
 def replay_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target after applying every run request in order."""
     t = _target(spark, tables_dir)
     replay.replay_run_requests(read_run_requests(spark, tables_dir), read_analyses(spark, tables_dir), t, new_work_dir(spark, "runs"))
     return t.read()
@@ -369,12 +426,14 @@ def _analyses_stream(spark: SparkSession, tables_dir: str):
 
 
 def stream_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly clean batches kept current while landed analyses stream in."""
     out, ckpt = new_work_dir(spark, "stream-clean"), new_work_dir(spark, "stream-clean-ckpt")
     streams.start_clean_load(_analyses_stream(spark, tables_dir), out, ckpt).awaitTermination()
     return streams.read_clean_table(spark, out)
 
 
 def stream_threshold_counts(spark: SparkSession, tables_dir: str, profile: str = spec.DEFAULT_PROFILE) -> DataFrame:
+    """Running alert counts per weekly batch and rule while analyses stream in."""
     rules = quality.load_profile(read_rules(spark, tables_dir), profile)
     out, counts, ckpt = (new_work_dir(spark, n) for n in ("stream-batches", "stream-counts", "stream-counts-ckpt"))
     streams.start_clean_load(_analyses_stream(spark, tables_dir), out, ckpt, rules=rules, counts_location=counts).awaitTermination()
@@ -382,18 +441,21 @@ def stream_threshold_counts(spark: SparkSession, tables_dir: str, profile: str =
 
 
 def stream_dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed stream deduplicated by event-time text."""
     out, ckpt = new_work_dir(spark, "stream-dedup"), new_work_dir(spark, "stream-dedup-ckpt")
     streams.start_dedup_by_key(_analyses_stream(spark, tables_dir), out, ckpt).awaitTermination()
     return streams.read_dedup(spark, out)
 
 
 def stream_late_analyses(spark: SparkSession, tables_dir: str, delay_days: int = 14) -> DataFrame:
+    """Streamed analyses that arrive behind the event-time watermark."""
     out, state, ckpt = (new_work_dir(spark, n) for n in ("stream-late", "stream-late-state", "stream-late-ckpt"))
     streams.start_late_analyses(_analyses_stream(spark, tables_dir), out, state, ckpt, delay_days).awaitTermination()
     return streams.read_late(spark, out)
 
 
 def stream_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run status of every fetch as responses stream in."""
     out, ckpt = new_work_dir(spark, "stream-runs"), new_work_dir(spark, "stream-runs-ckpt")
     stream = streams.read_stream(spark, tables_dir, spec.RESPONSES_SCHEMA, file_glob="feed_responses.parquet")
     streams.start_run_status(stream, out, ckpt).awaitTermination()

@@ -146,3 +146,14 @@ def test_target_columns_are_declared_order(spark, small, scratch_dir):
     assert t.read().columns == spec.TARGET_COLUMNS
     t2 = TargetTable(spark, os.path.join(scratch_dir, "new")).ensure()
     assert t2.read().count() == 0 and t2.exists()
+
+
+def test_weekly_backfill_is_the_union_of_single_weeks(spark, small):
+    a = read_analyses(spark, small)
+    first, last = "2019-06-02", "2019-09-29"
+    union = None
+    for d in target_jobs.range_dates(first, last):
+        one = batches.clean_batch(a, d)
+        union = one if union is None else union.unionByName(one)
+    got = as_multiset(batches.weekly_clean_batches(a, first, last).collect())
+    assert got == as_multiset(union.collect())
