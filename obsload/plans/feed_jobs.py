@@ -24,7 +24,7 @@ from obsload.sinks.target import TargetTable, stage
 from obsload.sources.feed import gate_reason, json_records, latest_fetch, record_flags, spread_bodies
 
 
-def fetch_outcomes(responses: DataFrame) -> DataFrame:
+def fetch_outcomes(responses: DataFrame, spread: bool = True) -> DataFrame:
     """Per fetch: ``fetch_id``, ``process_date`` (``yyyy-MM-dd``, or the raw text when it
     is not a date), ``_date`` (date or NULL), ``reason`` (NULL on success) and
     ``n_loaded`` (clean batch size, NULL on failure).
@@ -32,14 +32,15 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     Bodies are decoded once.  Record checks are combined per (fetch, event-time text),
     where a key with any complete in-window row passing the filters is one clean row,
     then per fetch."""
-    responses = spread_bodies(responses)
+    if spread:
+        responses = spread_bodies(responses)
     fetches = responses.select(
         "fetch_id",
         "process_date",
         parse_date_text("process_date").alias("_date"),
         gate_reason(F.col("status"), F.col("body")).alias("_gate"),
     )
-    records = json_records(responses).withColumn("_d", F.to_date("process_date"))
+    records = json_records(responses, spread=False).withColumn("_d", F.to_date("process_date"))
     flags = record_flags()
     in_batch = (
         F.col("_d").isNotNull()
@@ -148,8 +149,8 @@ def feed_backfill_reload(responses: DataFrame, target: TargetTable, runs_locatio
     clean = clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"]).drop("fetch_id")
     base = target.max_id()
     staged = stage(with_new_ids(clean, base), spark, "feed-backfill")
-    validate_new_rows(staged)
-    target.replace_batches(staged, ok_dates, staged=True)
+    written = validate_new_rows(staged)
+    target.replace_batches(staged, ok_dates, staged=True, written=written)
     append_rows(_run_rows(chosen), runs_location, RUNS_SCHEMA)
 
 
@@ -182,7 +183,7 @@ def weekly_cme_etl(
         if latest:
             fetch_id = latest[0]["fetch_id"]
             one = stage(responses.where(F.col("fetch_id") == F.lit(fetch_id)), spark, "weekly-response")
-            outcome = fetch_outcomes(one).collect()[0]
+            outcome = fetch_outcomes(one, spread=False).collect()[0]
             summary = {
                 "status": "ok" if outcome["reason"] is None else "error",
                 "fetch_id": fetch_id,
@@ -191,7 +192,7 @@ def weekly_cme_etl(
             }
         if summary["status"] == "ok":
             rule_list = load_profile(rules, profile)
-            records = json_records(one)
+            records = json_records(one, spread=False)
             clean = stage(
                 clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"]).drop("fetch_id"),
                 spark,

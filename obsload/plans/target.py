@@ -26,12 +26,15 @@ def with_new_ids(clean: DataFrame, base: int) -> DataFrame:
     return assign_dense_ids(clean, ["process_date", "datetime_event"], base).select(*spec.TARGET_COLUMNS)
 
 
-def validate_new_rows(rows: DataFrame) -> None:
-    """Refuse rows that would break the target's NOT NULL columns."""
-    nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.TARGET_NOT_NULL]).collect()[0]
-    bad = {c: nulls[c] for c in spec.TARGET_NOT_NULL if nulls[c]}
+def validate_new_rows(rows: DataFrame) -> set[str]:
+    """Refuse rows that would break the target's NOT NULL columns; return the batch keys
+    the rows hold (one per batch, so a bounded set)."""
+    per_batch = rows.groupBy("process_date").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.TARGET_NOT_NULL]).collect()
+    bad = {c: sum(r[c] for r in per_batch) for c in spec.TARGET_NOT_NULL}
+    bad = {c: n for c, n in bad.items() if n}
     if bad:
         raise ValueError(f"new rows violate NOT NULL columns: {bad}")
+    return {r["process_date"] for r in per_batch}
 
 
 def range_dates(first: str | dt.date, last: str | dt.date) -> list[str]:
@@ -49,16 +52,16 @@ def reload_batch(target: TargetTable, clean: DataFrame, process_date: str | dt.d
     d = spec.date_text(process_date)
     base = target.max_id()
     staged = stage(with_new_ids(clean, base), target.spark, "reload")
-    validate_new_rows(staged)
-    target.replace_batches(staged, [d], staged=True)
+    written = validate_new_rows(staged)
+    target.replace_batches(staged, [d], staged=True, written=written)
 
 
 def backfill_reload(target: TargetTable, clean: DataFrame, first: str | dt.date, last: str | dt.date) -> None:
     """Replace every weekly batch of ``[first, last]`` with its rows of ``clean`` in one job."""
     base = target.max_id()
     staged = stage(with_new_ids(clean, base), target.spark, "backfill")
-    validate_new_rows(staged)
-    target.replace_batches(staged, range_dates(first, last), staged=True)
+    written = validate_new_rows(staged)
+    target.replace_batches(staged, range_dates(first, last), staged=True, written=written)
 
 
 def append_batch(target: TargetTable, clean: DataFrame) -> None:
@@ -88,8 +91,8 @@ def upsert_batch(target: TargetTable, clean: DataFrame, process_date: str | dt.d
     d = spec.date_text(process_date)
     base = target.max_id()
     merged = stage(upsert_rows(target.read(), clean, d, base), target.spark, "upsert")
-    validate_new_rows(merged)
-    target.replace_batches(merged, [d], staged=True)
+    written = validate_new_rows(merged)
+    target.replace_batches(merged, [d], staged=True, written=written)
 
 
 def _padded_key(col: str = "process_date"):

@@ -139,17 +139,22 @@ class TargetTable:
         stored as other date-like text, such as ``2019-7-14``."""
         self.clear_batches([str(process_date) if exact else spec.date_text(process_date)])
 
-    def replace_batches(self, new_rows: DataFrame, dates: list[str], staged: bool = False) -> None:
+    def replace_batches(
+        self, new_rows: DataFrame, dates: list[str], staged: bool = False, written: set[str] | None = None
+    ) -> None:
         """Make each batch of ``dates`` (texts ``yyyy-MM-dd``) hold exactly its rows of
         ``new_rows``; every other batch is left alone.
 
         ``new_rows`` is staged first (unless ``staged``), so it may be computed from this
-        very table; only then are partitions overwritten."""
+        very table; only then are partitions overwritten.  ``written``, when the caller
+        already knows it, is the set of batch keys that ``new_rows`` holds."""
         dates = sorted({spec.date_text(d) for d in dates})
         if not staged:
             new_rows = stage(new_rows, self.spark, "replace")
         new_rows = new_rows.where(F.col("process_date").isin(*dates))
-        written = {r[0] for r in new_rows.select("process_date").distinct().collect()}
+        if written is None:
+            written = {r[0] for r in new_rows.select("process_date").distinct().collect()}
+        written = {w for w in written if w in dates}
         if written:
             self.overwrite_partitions(new_rows)
         self.clear_batches([d for d in dates if d not in written])

@@ -112,12 +112,13 @@ def typed_fields(elem: Column) -> list[Column]:
     return [rec[f].alias(f) for f in spec.FEED_FIELDS]
 
 
-def json_records(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
+def json_records(responses: DataFrame, keep_raw: bool = False, spread: bool = True) -> DataFrame:
     """One typed row per record of every accepted response.
 
     Columns: fetch_id, process_date (``yyyy-MM-dd`` or NULL), src_seq, the 11 fields
-    (and ``_elem``, the raw record, with ``keep_raw``)."""
-    ok = spread_bodies(responses).where(gate_reason(F.col("status"), F.col("body")).isNull())
+    (and ``_elem``, the raw record, with ``keep_raw``).  ``spread`` spreads the bodies
+    over the cluster first (see :func:`spread_bodies`)."""
+    ok = (spread_bodies(responses) if spread else responses).where(gate_reason(F.col("status"), F.col("body")).isNull())
     rows = explode_elements(ok.select("fetch_id", "process_date", "body")).drop("body")
     cols = [
         "fetch_id",
