@@ -54,6 +54,19 @@ def event_time_parts(c: Column | str) -> dict[str, Column]:
     }
 
 
+def year_prefix_condition(first_day: dt.date, last_day: dt.date, col: str = "time21_5") -> Column:
+    """``col`` starts with one of the years from ``first_day`` to ``last_day``.
+
+    Every parsable event time starts with its four-digit year, so adding this to a window
+    test never drops a row of the window; unlike the parse it is pushed into the Parquet
+    scan, where row-group statistics let Spark skip data of other years."""
+    cond = None
+    for year in range(first_day.year, last_day.year + 1):
+        c = F.col(col).startswith(f"{year:04d}-")
+        cond = c if cond is None else cond | c
+    return cond
+
+
 def event_timestamp(c: Column | str) -> Column:
     """Event time as ``timestamp_ntz``; NULL when it does not parse."""
     return event_time_parts(c)["ts"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from obsload import spec
 from obsload.functions.rules import python_limit
-from obsload.functions.times import event_date
+from obsload.functions.times import event_date, year_prefix_condition
 
 
 def window_condition(time_col: str, process_date: str | dt.date, lookback: int = spec.LOOKBACK_DAYS) -> Column:
@@ -24,11 +24,7 @@ def window_condition(time_col: str, process_date: str | dt.date, lookback: int =
     years is added first: it changes no result and is pushed into the Parquet scan."""
     d = spec.as_date(process_date)
     start = d - dt.timedelta(days=lookback)
-    years = None
-    for year in range(start.year, d.year + 1):
-        c = F.col(time_col).startswith(f"{year:04d}-")
-        years = c if years is None else years | c
-    return years & event_date(time_col).between(F.lit(start), F.lit(d))
+    return year_prefix_condition(start, d, time_col) & event_date(time_col).between(F.lit(start), F.lit(d))
 
 
 def filter_window(

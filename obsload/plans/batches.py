@@ -14,34 +14,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsload import spec
 from obsload.functions.times import event_date, event_timestamp, process_dates_for, sunday_on_or_after
 from obsload.operators.dedup import keep_first
-from obsload.operators.filters import complete_condition, request_condition
+from obsload.operators.filters import complete_condition, request_condition, window_condition
 from obsload.operators.project import clean_projection
 
 
-def year_prefix_condition(first_day: dt.date, last_day: dt.date, col: str = "time21_5") -> Column:
-    """``col`` starts with one of the years from ``first_day`` to ``last_day``.
-
-    Every parsable event time starts with its four-digit year, so this never drops a row
-    of the window; unlike the parse itself it is pushed into the Parquet scan, where
-    row-group statistics let Spark skip data of other years."""
-    cond = None
-    for year in range(first_day.year, last_day.year + 1):
-        c = F.col(col).startswith(f"{year:04d}-")
-        cond = c if cond is None else cond | c
-    return cond
-
-
 def _with_single_window(df: DataFrame, process_date: str | dt.date, lookback: int) -> DataFrame:
     d = spec.as_date(process_date)
-    start = d - dt.timedelta(days=lookback)
-    ev = event_date("time21_5")
-    return df.where(year_prefix_condition(start, d) & ev.between(F.lit(start), F.lit(d))).withColumn("_pd", F.lit(d))
+    return df.where(window_condition("time21_5", d, lookback)).withColumn("_pd", F.lit(d))
 
 
 def _with_weekly_windows(df: DataFrame, first: str | dt.date, last: str | dt.date, lookback: int) -> DataFrame:
