@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ def limit_value(text: Column | str) -> Column:
 
 def python_limit(text: str | None) -> float:
     """Validate one limit given as a Python value, the same way as :func:`limit_value`."""
-    import re
-
     if text is None or not re.fullmatch(NUMBER_BODY, str(text).strip(" ")):
         raise ValueError(f"threshold limit is not a number: {text!r}")
     return float(str(text).strip(" "))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsload import spec
@@ -41,9 +42,7 @@ def read_rows(spark: SparkSession, location: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(location)
 
 
-def status_texts(ok):
+def status_texts(ok: Column) -> tuple[Column, Column]:
     """Subject and body of a run status row, from a boolean column."""
-    from pyspark.sql import functions as F
-
     subject = F.when(ok, F.lit(spec.STATUS_OK_SUBJECT)).otherwise(F.lit(spec.STATUS_ERROR_SUBJECT))
     return subject, F.concat(F.lit(spec.STATUS_BODY_PREFIX), subject)

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -39,9 +41,6 @@ def urllib_transport(timeout: float = 30.0, retries: int = 2, backoff: float = 2
     """A transport over ``urllib``: retries 429 and 5xx answers, NULLs when nothing answers."""
 
     def send(url: str):
-        import urllib.error
-        import urllib.request
-
         for attempt in range(retries + 1):
             try:
                 with urllib.request.urlopen(url, timeout=timeout) as r:
