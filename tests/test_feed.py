@@ -162,3 +162,19 @@ def read_responses_rows(spark, tables):
     from obsload.sources.tables import read_responses
 
     return read_responses(spark, tables).collect()
+
+
+def test_feed_data_source_reads_one_partition_per_window(spark):
+    from obsload.sources.feed_source import feed_data_source
+
+    # Made-up answers: a body for one window, an error for the other.
+    def transport(url):
+        return (200, "[]") if "endDate=2019-07-14" in url else (429, "slow down")
+
+    spark.dataSource.register(feed_data_source(transport, api_key="made-up-key", name="cme_feed_test"))
+    df = spark.read.format("cme_feed_test").option("dates", "2019-07-14,2019-7-21").load()
+    rows = sorted(df.collect(), key=lambda r: r["process_date"])
+    assert [(r["process_date"], r["status"], r["body"]) for r in rows] == [("2019-07-14", 200, "[]"), ("2019-07-21", 429, "slow down")]
+    assert rows[0]["url"].endswith("startDate=2019-07-07&endDate=2019-07-14&mostAccurateOnly=true&speed=500&halfAngle=30&catalog=ALL")
+    assert all("made-up-key" not in r["url"] for r in rows)
+    assert df.rdd.getNumPartitions() == 2
