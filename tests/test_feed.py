@@ -178,3 +178,23 @@ def test_feed_data_source_reads_one_partition_per_window(spark):
     assert rows[0]["url"].endswith("startDate=2019-07-07&endDate=2019-07-14&mostAccurateOnly=true&speed=500&halfAngle=30&catalog=ALL")
     assert all("made-up-key" not in r["url"] for r in rows)
     assert df.rdd.getNumPartitions() == 2
+
+
+def test_weekly_run_on_empty_array_succeeds_and_empties_the_batch(spark, scratch_dir):
+    tables = data_dir("sf0.001")
+    t = import_target(spark, read_loaded(spark, tables), os.path.join(scratch_dir, "target"))
+    runs, alerts = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "alerts")
+    summary = feed_jobs.weekly_cme_etl(responses(spark, [("2019-07-14", 200, "[]")]), read_rules(spark, tables), t, "2019-07-14", runs, alerts)
+    assert summary == {"status": "ok", "fetch_id": 0, "reason": None, "n_loaded": 0}
+    assert t.read().where(F.col("process_date") == "2019-07-14").count() == 0
+    assert read_rows(spark, alerts, ALERTS_SCHEMA).count() == 0
+
+
+def test_malformed_body_fails_and_keeps_the_old_batch(spark, scratch_dir):
+    tables = data_dir("sf0.001")
+    t = import_target(spark, read_loaded(spark, tables), os.path.join(scratch_dir, "target"))
+    before = as_multiset(t.read().collect())
+    runs, alerts = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "alerts")
+    summary = feed_jobs.weekly_cme_etl(responses(spark, [("2019-07-14", 200, "[" + RECORD)]), read_rules(spark, tables), t, "2019-07-14", runs, alerts)
+    assert summary["reason"] == "malformed_json"
+    assert as_multiset(t.read().collect()) == before

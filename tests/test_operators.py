@@ -139,3 +139,20 @@ def test_running_aggregates_match_brute_force(spark):
         before = [v for kk, v in vals if kk < k]
         assert s[k] == sum(before)
         assert m[k] == (max(before) if before else None)
+
+
+def test_width_checks_in_characters_and_bytes(spark):
+    from obsload import spec
+    from obsload.operators.quality import constraint_violations
+
+    # Made-up target rows: a 257-character link, and a note of 255 two-byte characters.
+    base = {c: None for c in spec.TARGET_COLUMNS}
+    base.update(datetime_event="2024-01-10T03:07Z", type_event="C", isMostAccurate=True, latitude=1.0, longitude=1.0, halfAngle=35.0, speed=650.0, id=1, process_date="2024-01-14")
+    long_link = dict(base, link="h" * 257)
+    wide_note = dict(base, id=2, note="é" * 255)
+    no_id = dict(base, id=None)
+    df = spark.createDataFrame([tuple(r[c] for c in spec.TARGET_COLUMNS) for r in (long_link, wide_note, no_id)], spec.TARGET_SCHEMA)
+    chars = {r["column_name"]: (r["n_null"], r["n_too_long"]) for r in constraint_violations(df, "chars").collect()}
+    octets = {r["column_name"]: (r["n_null"], r["n_too_long"]) for r in constraint_violations(df, "bytes").collect()}
+    assert chars == {"link": (0, 1), "id": (1, 0)}
+    assert octets == {"link": (0, 1), "note": (0, 1), "id": (1, 0)}
