@@ -89,7 +89,7 @@ def restart_backfill(
         rows.write.mode("errorifexists").partitionBy("process_date").parquet(staged_at)
         progress.record("staged", [None], staged_at)
     staged = spark.read.schema(spec.TARGET_SCHEMA).parquet(staged_at).select(*spec.TARGET_COLUMNS)
-    validate_new_rows(staged)
+    written = validate_new_rows(staged)
 
     done = progress.done_dates()
     todo = [d for d in range_dates(first, last) if d not in done]
@@ -97,5 +97,5 @@ def restart_backfill(
     for n, chunk in enumerate(chunks):
         if stop_after_chunks is not None and n >= stop_after_chunks:
             return
-        target.replace_batches(staged.where(F.col("process_date").isin(*chunk)), chunk, staged=True)
+        target.replace_batches(staged.where(F.col("process_date").isin(*chunk)), chunk, staged=True, written=written)
         progress.record("done", chunk)
