@@ -1,6 +1,6 @@
 """Jobs over recorded feed responses: run outcomes, per-date batches and weekly loads.
 
-Every fetch is judged on its own: the gate (status and body shape), then its records
+Every fetch is checked on its own: the gate (status and body shape), then its records
 (a missing required field, or a complete record whose time does not parse, fails the
 run).  A run for process date D uses D's latest fetch.  Records keep their position in
 the body as ``src_seq``.

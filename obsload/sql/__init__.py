@@ -7,7 +7,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text for query ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 

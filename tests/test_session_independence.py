@@ -7,7 +7,7 @@ import pytest
 
 from obsload import jobs, spec
 from obsload.sources.tables import read_analyses
-from obsload.sql import reference_sql
+from obsload.sql import expected_sql
 from obsload.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.rows import as_multiset, diff, duck_rows, spark_rows
@@ -39,7 +39,7 @@ def new_york(spark):
 def test_same_rows_in_new_york_without_ansi(new_york, name):
     d = data_dir("sf0.01")
     got = as_multiset(spark_rows(getattr(jobs, name)(new_york, d)))
-    want = as_multiset(duck_rows(reference_sql(name), d)[1])
+    want = as_multiset(duck_rows(expected_sql(name), d)[1])
     assert got == want, diff(got, want)
 
 
@@ -51,5 +51,5 @@ def test_late_stream_over_many_batches_in_new_york(new_york, scratch_dir):
     stream = streams.read_stream(new_york, landing, spec.ANALYSES_SCHEMA, max_files_per_trigger=1)
     streams.start_late_analyses(stream, out, state, ckpt, 14).awaitTermination()
     got = as_multiset(streams.read_late(new_york, out).collect())
-    want = as_multiset(duck_rows(reference_sql("stream_late_analyses"), d)[1])
+    want = as_multiset(duck_rows(expected_sql("stream_late_analyses"), d)[1])
     assert got == want, diff(got, want)

@@ -14,7 +14,7 @@ from obsload.sources.tables import read_analyses, read_responses, read_rules
 from obsload.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.rows import as_multiset, diff, duck_rows
-from obsload.sql import reference_sql
+from obsload.sql import expected_sql
 
 N_FILES = 6
 
@@ -52,7 +52,7 @@ def test_clean_load_and_counts_match_batch_after_restart(spark, tables, scratch_
     got = as_multiset(streams.read_clean_table(spark, out).collect())
     want = as_multiset(batches.weekly_clean_batches(a).collect())
     assert got == want, diff(got, want)
-    cols, rows = duck_rows(reference_sql("stream_threshold_counts"), tables)
+    cols, rows = duck_rows(expected_sql("stream_threshold_counts"), tables)
     got_counts = as_multiset(streams.read_counts(spark, counts).collect())
     assert got_counts == as_multiset(rows), diff(got_counts, as_multiset(rows))
 
@@ -79,7 +79,7 @@ def test_late_analyses_match_sql_over_many_batches(spark, tables, scratch_dir):
     stream = streams.read_stream(spark, landing, spec.ANALYSES_SCHEMA, max_files_per_trigger=1)
     streams.start_late_analyses(stream, out, state, ckpt, 14).awaitTermination()
     got = as_multiset(streams.read_late(spark, out).collect())
-    cols, rows = duck_rows(reference_sql("stream_late_analyses"), tables)
+    cols, rows = duck_rows(expected_sql("stream_late_analyses"), tables)
     assert got == as_multiset(rows), diff(got, as_multiset(rows))
 
 
