@@ -19,10 +19,15 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsload import spec
+from obsload.operators.ids import assign_dense_ids
+from obsload.sinks.target import stage
+
 FETCHED_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -96,3 +101,23 @@ def replay_responses(requests: DataFrame, recorded: DataFrame) -> DataFrame:
         F.col("_r.fetched_at").alias("fetched_at"),
         F.col("_r.body").alias("body"),
     )
+
+
+def store_responses(fetched: DataFrame, location: str) -> DataFrame:
+    """Append fetched responses to the responses table at ``location`` and return what
+    was stored.
+
+    Every action on a fetching DataFrame sends its requests again, so responses are
+    written once and read back; each gets a ``fetch_id`` above the largest stored one,
+    in order of ``fetched_at``, then process date and URL."""
+    spark = fetched.sparkSession
+    try:
+        base = int(spark.read.schema(spec.RESPONSES_SCHEMA).parquet(location).agg(F.max("fetch_id")).collect()[0][0] or 0)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
+        base = 0
+    rows = stage(fetched.select("process_date", "url", "status", "fetched_at", "body"), spark, "fetched")
+    numbered = assign_dense_ids(rows, ["fetched_at", "process_date", "url"], base, id_col="fetch_id")
+    numbered.select(*spec.RESPONSES_SCHEMA.fieldNames()).write.mode("append").parquet(location)
+    return spark.read.schema(spec.RESPONSES_SCHEMA).parquet(location).where(F.col("fetch_id") > F.lit(base))

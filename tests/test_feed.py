@@ -198,3 +198,25 @@ def test_malformed_body_fails_and_keeps_the_old_batch(spark, scratch_dir):
     summary = feed_jobs.weekly_cme_etl(responses(spark, [("2019-07-14", 200, "[" + RECORD)]), read_rules(spark, tables), t, "2019-07-14", runs, alerts)
     assert summary["reason"] == "malformed_json"
     assert as_multiset(t.read().collect()) == before
+
+
+def test_fetched_responses_are_stored_once_and_decode(spark, scratch_dir):
+    from obsload.sources.feed_source import feed_data_source
+    from obsload.sources.http import store_responses
+
+    calls = []
+
+    # Made-up answers: one record for every window.
+    def transport(url):
+        calls.append(url)
+        return 200, "[" + RECORD.replace("2024-01-10T03:07Z", "2019-07-10T03:07Z") + "}]"
+
+    spark.dataSource.register(feed_data_source(transport, name="cme_feed_store_test"))
+    fetched = spark.read.format("cme_feed_store_test").option("dates", "2019-07-14,2019-07-21").load()
+    location = os.path.join(scratch_dir, "responses")
+    stored = store_responses(fetched, location)
+    again = store_responses(fetched, location)
+    ids = sorted(r[0] for r in spark.read.parquet(location).select("fetch_id").collect())
+    assert ids == [1, 2, 3, 4] and stored.count() == 2 and again.count() == 2
+    records = feed.json_records(stored).collect()
+    assert sorted(r["process_date"] for r in records) == ["2019-07-14", "2019-07-21"]
