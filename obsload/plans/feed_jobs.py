@@ -148,7 +148,7 @@ def feed_backfill_reload(responses: DataFrame, target: TargetTable, runs_locatio
     records = json_records(responses).join(good.select("fetch_id"), "fetch_id", "left_semi")
     clean = clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"]).drop("fetch_id")
     base = target.max_id()
-    staged = stage(with_new_ids(clean, base), spark, "feed-backfill")
+    staged = with_new_ids(clean, base)
     written = validate_new_rows(staged)
     target.replace_batches(staged, ok_dates, staged=True, written=written)
     append_rows(_run_rows(chosen), runs_location, RUNS_SCHEMA)

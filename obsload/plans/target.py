@@ -22,7 +22,10 @@ DATA_COLUMNS = [c for c in spec.TARGET_COLUMNS if c not in ("datetime_event", "i
 
 
 def with_new_ids(clean: DataFrame, base: int) -> DataFrame:
-    """Clean rows as target rows, numbered ``base+1 ..`` by (process_date, datetime_event)."""
+    """Clean rows as target rows, numbered ``base+1 ..`` by (process_date, datetime_event).
+
+    The numbering checkpoints its rows, so the result no longer depends on its inputs and
+    may be written over the table it was computed from."""
     return assign_dense_ids(clean, ["process_date", "datetime_event"], base).select(*spec.TARGET_COLUMNS)
 
 
@@ -51,7 +54,7 @@ def reload_batch(target: TargetTable, clean: DataFrame, process_date: str | dt.d
     An empty ``clean`` leaves batch D empty; other batches never change."""
     d = spec.date_text(process_date)
     base = target.max_id()
-    staged = stage(with_new_ids(clean, base), target.spark, "reload")
+    staged = with_new_ids(clean, base)
     written = validate_new_rows(staged)
     target.replace_batches(staged, [d], staged=True, written=written)
 
@@ -59,7 +62,7 @@ def reload_batch(target: TargetTable, clean: DataFrame, process_date: str | dt.d
 def backfill_reload(target: TargetTable, clean: DataFrame, first: str | dt.date, last: str | dt.date) -> None:
     """Replace every weekly batch of ``[first, last]`` with its rows of ``clean`` in one job."""
     base = target.max_id()
-    staged = stage(with_new_ids(clean, base), target.spark, "backfill")
+    staged = with_new_ids(clean, base)
     written = validate_new_rows(staged)
     target.replace_batches(staged, range_dates(first, last), staged=True, written=written)
 
@@ -67,7 +70,7 @@ def backfill_reload(target: TargetTable, clean: DataFrame, first: str | dt.date,
 def append_batch(target: TargetTable, clean: DataFrame) -> None:
     """Append clean rows with new ids above the largest stored id; stored rows stay."""
     base = target.max_id()
-    staged = stage(with_new_ids(clean, base), target.spark, "append")
+    staged = with_new_ids(clean, base)
     validate_new_rows(staged)
     target.append(staged)
 
