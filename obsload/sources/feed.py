@@ -62,13 +62,17 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
-def gate_reason(status: Column, body: Column) -> Column:
+def gate_reason(status: Column, body: Column, elements: Column | None = None) -> Column:
     """NULL when the response is usable: status 200 and a body that is a JSON array whose
     elements are all objects.  Otherwise the first reason that applies: no_response,
-    http_<status>, empty_body, malformed_json, not_array."""
+    http_<status>, empty_body, malformed_json, not_array.
+
+    ``elements`` is the body already parsed as an array of raw JSON texts, when the caller
+    has it, so the body is not parsed for it again."""
     stripped = _strip(body)
     bracketed = stripped.startswith("[") & stripped.endswith("]")
-    elements = F.from_json(body, _ELEMENTS)
+    if elements is None:
+        elements = F.from_json(body, _ELEMENTS)
     objects = F.from_json(body, _OBJECTS)
     return (
         F.when(status.isNull(), F.lit("no_response"))
@@ -99,17 +103,22 @@ def spread_bodies(responses: DataFrame) -> DataFrame:
     return responses.repartition(cores, "fetch_id")
 
 
-def explode_elements(df: DataFrame, body: str = "body") -> DataFrame:
-    """One row per array element: ``src_seq`` (position from 1) and its raw JSON ``_elem``."""
-    return df.select("*", F.posexplode(F.from_json(F.col(body), _ELEMENTS)).alias("_pos", "_elem")).withColumn(
-        "src_seq", (F.col("_pos") + 1).cast("long")
-    ).drop("_pos")
+def typed_records(elements: DataFrame, elem: str = "_elem") -> DataFrame:
+    """Add the 11 declared fields of each raw JSON object in column ``elem``, parsing each
+    record once into a struct and reading the fields from it."""
+    typed = elements.withColumn("_rec", F.from_json(F.col(elem), spec.FEED_SCHEMA))
+    return typed.select("*", *[F.col("_rec")[f].alias(f) for f in spec.FEED_FIELDS]).drop("_rec")
 
 
-def typed_fields(elem: Column) -> list[Column]:
-    """The 11 declared fields of one JSON object, by name."""
-    rec = F.from_json(elem, spec.FEED_SCHEMA)
-    return [rec[f].alias(f) for f in spec.FEED_FIELDS]
+def accepted_elements(df: DataFrame, status: Column, keep: list[str]) -> DataFrame:
+    """One row per element of every accepted body in ``df`` (column ``body``): ``keep``,
+    ``src_seq`` (position from 1) and ``_elem`` (the raw JSON object).  Each body is
+    parsed into its elements once, for the gate and the explode alike."""
+    parsed = df.select(*keep, status.alias("_status"), "body", F.from_json(F.col("body"), _ELEMENTS).alias("_elements"))
+    accepted = gate_reason(F.col("_status"), F.col("body"), F.col("_elements")).isNull()
+    return parsed.select(*keep, F.posexplode(F.when(accepted, F.col("_elements"))).alias("_pos", "_elem")).select(
+        *keep, (F.col("_pos") + 1).cast("long").alias("src_seq"), "_elem"
+    )
 
 
 def json_records(responses: DataFrame, keep_raw: bool = False, spread: bool = True) -> DataFrame:
@@ -117,14 +126,15 @@ def json_records(responses: DataFrame, keep_raw: bool = False, spread: bool = Tr
 
     Columns: fetch_id, process_date (``yyyy-MM-dd`` or NULL), src_seq, the 11 fields
     (and ``_elem``, the raw record, with ``keep_raw``).  ``spread`` spreads the bodies
-    over the cluster first (see :func:`spread_bodies`)."""
-    ok = (spread_bodies(responses) if spread else responses).where(gate_reason(F.col("status"), F.col("body")).isNull())
-    rows = explode_elements(ok.select("fetch_id", "process_date", "body")).drop("body")
+    over the cluster first (see :func:`spread_bodies`).  Each body is parsed into its
+    elements once; the gate and the explode both use that parse."""
+    src = spread_bodies(responses) if spread else responses
+    rows = typed_records(accepted_elements(src, F.col("status"), ["fetch_id", "process_date"]))
     cols = [
         "fetch_id",
         parse_date_text("process_date").cast("string").alias("process_date"),
         "src_seq",
-        *typed_fields(F.col("_elem")),
+        *spec.FEED_FIELDS,
     ]
     if keep_raw:
         cols.append("_elem")

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsload.sources.feed import explode_elements, gate_reason, typed_fields
+from obsload import spec
+from obsload.sources.feed import accepted_elements, gate_reason, typed_records
 
 _ID_FROM_PATH = r"(?:fetch_id=|/)([0-9]+)(?:\.json)?(?:/[^/]*)?$"
 
@@ -34,11 +35,12 @@ def landed_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     records: fetch_id, src_seq (position from 1), the 11 declared fields.
     quarantine: fetch_id, path, reason, for files that cannot be read."""
-    reason = gate_reason(F.lit(200), F.col("body"))
-    checked = files.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull())
-    records = explode_elements(good.select("fetch_id", "body")).select("fetch_id", "src_seq", *typed_fields(F.col("_elem")))
-    quarantine = checked.where(F.col("reason").isNotNull()).select("fetch_id", "path", "reason")
+    records = typed_records(accepted_elements(files, F.lit(200), ["fetch_id"])).select("fetch_id", "src_seq", *spec.FEED_FIELDS)
+    quarantine = (
+        files.withColumn("reason", gate_reason(F.lit(200), F.col("body")))
+        .where(F.col("reason").isNotNull())
+        .select("fetch_id", "path", "reason")
+    )
     return records, quarantine
 
 
