@@ -191,21 +191,26 @@ def target_audit(stored: DataFrame) -> DataFrame:
         | ~F.col("date_event").eqNullSafe(parts["date_event"])
         | ~F.col("time_event").eqNullSafe(parts["time_event"])
     )
-    row_checks = stored.agg(
-        F.count_if(null_required).alias("null_required"),
-        F.count_if(F.col("process_date").isNull()).alias("null_batch"),
-        F.count_if(unpadded).alias("unpadded_batch"),
-        F.count_if(too_long_chars).alias("too_long_chars"),
-        F.count_if(too_long_bytes).alias("too_long_bytes"),
-        F.count_if(mismatch).alias("date_mismatch"),
-    )
-    dup_ids = (
-        stored.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("duplicate_id"))
+    # Row checks ride along with the per-id counts: one scan and one shuffle for both,
+    # partially aggregated before the shuffle.
+    flags = {
+        "null_required": null_required,
+        "null_batch": F.col("process_date").isNull(),
+        "unpadded_batch": unpadded,
+        "too_long_chars": too_long_chars,
+        "too_long_bytes": too_long_bytes,
+        "date_mismatch": mismatch,
+    }
+    per_id = stored.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(k) for k, c in flags.items()])
+    row_checks = per_id.agg(
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("duplicate_id"),
+        *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in flags],
     )
     others = [c for c in spec.TARGET_COLUMNS if c != "id"]
     double = (
         stored.groupBy(*others).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("double_loaded"))
     )
+
     def as_rows(agg: DataFrame) -> DataFrame:
         return agg.select(
             F.explode(
@@ -213,7 +218,7 @@ def target_audit(stored: DataFrame) -> DataFrame:
             ).alias("_c")
         ).select("_c.*")
 
-    return as_rows(row_checks).unionByName(as_rows(dup_ids)).unionByName(as_rows(double))
+    return as_rows(row_checks).unionByName(as_rows(double))
 
 
 def missing_batches(stored: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
