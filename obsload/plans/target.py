@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsload import spec
-from obsload.functions.times import DATE_TEXT_PATTERN, event_time_parts, parse_date_text
+from obsload.functions.times import event_time_parts, parse_date_text
 from obsload.operators.dedup import keep_first
 from obsload.operators.ids import assign_dense_ids
 from obsload.plans.batches import date_spine
