@@ -78,7 +78,7 @@ def gate_reason(status: Column, body: Column, elements: Column | None = None) ->
         F.when(status.isNull(), F.lit("no_response"))
         .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
         .when(body.isNull() | (stripped == ""), F.lit("empty_body"))
-        .when(bracketed & objects.isNotNull(), F.lit(None).cast("string"))
+        .when(bracketed & F.forall(objects, lambda o: o.isNotNull()), F.lit(None).cast("string"))
         .when(bracketed & elements.isNotNull(), F.lit("not_array"))
         .when(bracketed, F.lit("malformed_json"))
         .when(F.try_parse_json(body).isNotNull(), F.lit("not_array"))

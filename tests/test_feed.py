@@ -45,6 +45,8 @@ def test_gate_reasons(spark):
             ("2024-01-14", 200, RECORD + "}"),
             ("2024-01-14", 200, "[1, 2]"),
             ("2024-01-14", 200, "<html>oops</html>"),
+            ("2024-01-14", 200, "[null]"),
+            ("2024-01-14", 200, "[" + RECORD + "}, 5]"),
         ],
     )
     got = [(r["ok"], r["reason"]) for r in feed.response_gate(df).orderBy("fetch_id").collect()]
@@ -58,6 +60,8 @@ def test_gate_reasons(spark):
         (False, "not_array"),
         (False, "not_array"),
         (False, "malformed_json"),
+        (False, "not_array"),
+        (False, "not_array"),
     ]
 
 
