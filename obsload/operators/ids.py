@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsload.session import scratch_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -26,6 +28,7 @@ def assign_dense_ids(
 
     The order columns must identify a row uniquely for the numbering to be repeatable."""
     spark = df.sparkSession
+    scratch_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(n, *order_cols)
@@ -75,6 +78,7 @@ def running_aggregate(
     single-task window over the whole input.  ``sum`` starts at 0, ``max`` at NULL."""
     agg = {"sum": F.sum, "max": F.max}[how]
     spark = df.sparkSession
+    scratch_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(n, *order_cols)

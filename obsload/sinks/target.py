@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from obsload import spec
 from obsload.functions.times import DATE_TEXT_PATTERN
-from obsload.session import new_work_dir
+from obsload.session import scratch_root
 
 # How many partition clears run at once; each is a small Spark job.
 CLEAR_PARALLELISM = 8
@@ -161,10 +161,12 @@ class TargetTable:
 
 
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` under the checkpoint folder and read it back, cutting its lineage."""
-    path = new_work_dir(spark, f"stage-{name}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Materialise ``df`` with a reliable checkpoint under the session's checkpoint folder,
+    cutting its lineage: the result no longer reads its inputs, so it may be written over
+    a table it was computed from, and a lost executor does not recompute it.  Spark can
+    remove these files itself (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
+    scratch_root(spark)
+    return df.checkpoint(eager=True)
 
 
 def import_target(spark: SparkSession, rows: DataFrame, location: str, schema: T.StructType = spec.TARGET_SCHEMA) -> TargetTable:
