@@ -89,3 +89,42 @@ def test_limit_values(spark):
     for bad in ["fast", None, "", "1e3"]:
         with pytest.raises(ValueError):
             python_limit(bad)
+
+
+def _python_parse(text):
+    """The rule in plain Python: exactly yyyy-M-dTH:mZ naming a real date and time."""
+    import re
+
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2})Z", text or "")
+    if not m:
+        return (None, None)
+    y, mo, d, h, mi = (int(g) for g in m.groups())
+    try:
+        dt.datetime(y, mo, d, h, mi)
+    except ValueError:
+        return (None, None)
+    return (f"{y:04d}-{mo:02d}-{d:02d}", f"{h:02d}:{mi:02d}:00")
+
+
+def _field(lo, hi):
+    """A number in [lo, hi] written padded or unpadded, or a few random digits."""
+    n = st.integers(lo, hi)
+    return st.one_of(n.map(str), n.map(lambda v: f"{v:02d}"), st.text(alphabet="0123456789", min_size=0, max_size=3))
+
+
+times = st.builds(
+    lambda y, mo, d, h, mi, sep, end: f"{y}-{mo}-{d}{sep}{h}:{mi}{end}",
+    st.one_of(st.integers(1999, 2030).map(str), st.text(alphabet="0123456789", min_size=3, max_size=5)),
+    _field(0, 13),
+    _field(0, 32),
+    _field(0, 25),
+    _field(0, 61),
+    st.sampled_from(["T", "T", "T", " ", "t"]),
+    st.sampled_from(["Z", "Z", "Z", "", "Z ", ":00Z"]),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(times, min_size=1, max_size=60))
+def test_event_time_parsing_matches_the_rule(spark, texts):
+    assert _parse(spark, texts) == [_python_parse(t) for t in texts]
