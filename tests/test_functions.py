@@ -128,3 +128,56 @@ times = st.builds(
 @given(st.lists(times, min_size=1, max_size=60))
 def test_event_time_parsing_matches_the_rule(spark, texts):
     assert _parse(spark, texts) == [_python_parse(t) for t in texts]
+
+
+def _python_date(text, trim):
+    import re
+
+    t = text.strip() if (trim and text is not None) else text
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", t or "")
+    if not m:
+        return None
+    try:
+        return dt.date(*(int(g) for g in m.groups())).isoformat()
+    except ValueError:
+        return None
+
+
+dates_text = st.builds(
+    lambda pre, y, mo, d, post: f"{pre}{y}-{mo}-{d}{post}",
+    st.sampled_from(["", "", "", " ", "\t"]),
+    st.one_of(st.integers(1999, 2030).map(str), st.text(alphabet="0123456789", min_size=3, max_size=5)),
+    _field(0, 13),
+    _field(0, 32),
+    st.sampled_from(["", "", "", " ", "x"]),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(dates_text, min_size=1, max_size=60))
+def test_date_text_parsing_matches_the_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(parse_date_text("t").cast("string"), parse_date_text("t", trim=True).cast("string")).collect()
+    assert [tuple(r) for r in got] == [(_python_date(t, False), _python_date(t, True)) for t in texts]
+
+
+limits_text = st.one_of(
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False).map(lambda v: f"{v:.3f}"),
+    st.integers(-5000, 5000).map(lambda v: f" {v} "),
+    st.text(alphabet="0123456789.+-e fast", min_size=0, max_size=6),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(limits_text, min_size=1, max_size=40))
+def test_limit_parsing_agrees_in_spark_and_python(spark, texts):
+    import numpy as np
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(limit_value("t")).collect()]
+    for text, value in zip(texts, got):
+        try:
+            want = float(np.float32(python_limit(text)))
+        except ValueError:
+            want = None
+        assert value == want, text
