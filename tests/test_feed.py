@@ -224,3 +224,14 @@ def test_fetched_responses_are_stored_once_and_decode(spark, scratch_dir):
     assert ids == [1, 2, 3, 4] and stored.count() == 2 and again.count() == 2
     records = feed.json_records(stored).collect()
     assert sorted(r["process_date"] for r in records) == ["2019-07-14", "2019-07-21"]
+
+
+def test_decoding_does_not_depend_on_spreading(spark):
+    from obsload.sources.tables import read_responses
+
+    r = read_responses(spark, data_dir("sf0.01")).coalesce(1)
+    spread = feed.spread_bodies(r)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    a = as_multiset(feed.json_records(r, spread=False).collect())
+    b = as_multiset(feed.json_records(r).collect())
+    assert a == b and sum(a.values()) > 0
