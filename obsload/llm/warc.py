@@ -48,11 +48,12 @@ def write_archive(
         .where(F.col("checked").isNull())
         .drop("checked")
     )
-    is_owner = (keyed["address"] == owners["address"]) & keyed["record_id"].eqNullSafe(owners["owner_id"])
+    # Joined and made distinct on the same two columns, so that payloads are shuffled once.
+    name = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("\0")).alias("name")
     (
-        keyed.join(owners, is_owner, "left_semi")
-        .select("address", "record_id", "payload")
-        .dropDuplicates(["address", "record_id"])
+        keyed.select("address", name("record_id"), "payload")
+        .join(owners.select("address", name("owner_id")), ["address", "name"], "left_semi")
+        .dropDuplicates(["address", "name"])
         .select("address", "payload")
         .write.option("compression", "zstd")
         .parquet(f"{path}/payloads")
