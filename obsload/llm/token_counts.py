@@ -30,6 +30,8 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 BLOCK_WORDS = 500_000
+# A text's pre-tokens take some thirty times its bytes while they are counted.
+SLICE_BYTES = 2 << 20
 
 
 def load(path: str) -> Tokenizer:
@@ -63,7 +65,7 @@ def _frequencies(path: str):
             columns |= {"uses": pa.nulls(n, pa.binary()), "word": pa.array(numbers, pa.string()), "number": pa.array(range(n), pa.int32())}
             return pa.RecordBatch.from_pydict(columns)
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             id_type = batch.schema.field("doc_id").type
             lists = [pre_tokens(text, special) for text in strings(batch)]
             flat = np.empty(sum(map(len, lists)), object)
