@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,7 @@ BLOCK_WORDS = 500_000
 SLICE_BYTES = 2 << 20
 
 
+@cache
 def load(path: str) -> Tokenizer:
     """The vocabulary at ``path``, without the truncation and padding it may ask for."""
     tokenizer = Tokenizer.from_file(path)
@@ -50,13 +52,12 @@ def pre_tokens(text: str, special: list[str]) -> list[str]:
     return [token for i, part in enumerate(parts) for token in ([part] if i % 2 else PRE_TOKEN.findall(part))]
 
 
-def _frequencies(path: str):
+def _frequencies(special: list[str]):
     """Rows of two kinds.  For each text its ``doc_id`` and ``n_bytes``, in order of ``row``;
     the first text of a slice carries ``uses``, the packed (row, word number, times) of all
     texts in the slice.  For each distinct pre-token of a block, ``word`` and its number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special = [token.content for token in load(path).get_added_tokens_decoder().values()]
         block, numbers, row = uuid.uuid4().int >> 65, {}, 0
 
         def words() -> pa.RecordBatch:
@@ -151,9 +152,10 @@ def count_tokens(docs: DataFrame, path: str | None = None, id_col: str = "doc_id
     path = path or tokenizer_path()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    special = [token.content for token in load(path).get_added_tokens_decoder().values()]
     kind = texts.schema["doc_id"].dataType.simpleString()
     schema = f"block long, row long, doc_id {kind}, n_bytes long, uses binary, word string, number int"
-    both = staged(texts.mapInArrow(_frequencies(path), schema), "pre-tokens")
+    both = staged(texts.mapInArrow(_frequencies(special), schema), "pre-tokens")
     words = both.where("word is not null").select("block", "word", "number")
     pieces = words.repartition("word").sortWithinPartitions("word").mapInArrow(_count_pieces(path), "block long, number int, pieces long")
     counted = both.where("word is null").select("block", "row", "doc_id", "n_bytes", "uses")
