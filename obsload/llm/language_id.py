@@ -22,6 +22,8 @@ from obsload.llm.batches import strings, sums_between, text_slices, utf8_bytes
 from obsload.llm.grams import hashed_grams
 
 BUCKETS = 1 << 16
+# Every word use takes some hundred bytes per language while shares are estimated.
+SLICE_BYTES = 1 << 20
 TRIGRAM = 3
 ROUNDS = 8
 UNKNOWN = "und"
@@ -55,7 +57,7 @@ def train(docs: DataFrame, text_col: str, lang_col: str) -> tuple[list[str], np.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             names = np.array(batch.column("lang").to_pylist(), object)
             words, text, word, times = distinct_words(strings(batch))
             if not words:
@@ -140,7 +142,7 @@ def identify_languages(docs: DataFrame, labelled: Column, id_col: str = "doc_id"
     names, table = train(docs.where(labelled), text_col, lang_col)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             words, text, word, times = distinct_words(strings(batch))
             predicted, scores, shares_of = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
             if words and names:
