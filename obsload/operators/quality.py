@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from obsload import spec
 from obsload.functions.rules import limit_value, python_limit
 
-# A profile is a handful of configured rules; refuse to pull an unbounded table.
-MAX_RULES_PER_PROFILE = 1000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,9 +36,7 @@ def rule_validation(rules: DataFrame) -> DataFrame:
 
 def load_profile(rules: DataFrame, profile: str = spec.DEFAULT_PROFILE) -> list[Rule]:
     """Validate every rule of ``profile`` and return them; any invalid rule raises."""
-    rows = rules.where(F.col("profile") == F.lit(profile)).dropDuplicates(["profile", "rule_name"]).limit(MAX_RULES_PER_PROFILE + 1).collect()
-    if len(rows) > MAX_RULES_PER_PROFILE:
-        raise ValueError(f"profile {profile!r} has more than {MAX_RULES_PER_PROFILE} rules")
+    rows = rules.where(F.col("profile") == F.lit(profile)).dropDuplicates(["profile", "rule_name"]).collect()
     out = []
     for r in sorted(rows, key=lambda r: r["rule_name"]):
         if r["column_name"] not in spec.RULE_COLUMNS:

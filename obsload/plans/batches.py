@@ -203,8 +203,8 @@ def late_arrivals(analyses: DataFrame, min_days: int = 8) -> DataFrame:
     """Distinct analyses that landed at least ``min_days`` after their event time."""
     ts = event_timestamp("time21_5")
     rows = analyses.select("src_seq", "time21_5", "landed_at", ts.alias("_ts"))
-    # Whole days between two zone-free timestamps, rounded down.
-    lag = F.timestamp_diff("DAY", F.col("_ts"), F.col("landed_at"))
+    # Whole days between two zone-free timestamps, whatever the session's time zone.
+    lag = F.extract(F.lit("DAY"), F.col("landed_at") - F.col("_ts"))
     return (
         rows.where(F.col("_ts").isNotNull() & (F.col("landed_at") >= F.col("_ts") + F.make_dt_interval(F.lit(min_days))))
         .select(

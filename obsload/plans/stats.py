@@ -30,11 +30,12 @@ def approx_speed_quantiles(analyses: DataFrame, first: str | dt.date = spec.DEFA
     return speed_quantiles(weekly_clean_batches(analyses, first, last))
 
 
-def distinct_cmes(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per batch: exact row count and a HyperLogLog++ estimate of distinct CME ids."""
+def distinct_cmes(clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per batch: exact row count and an estimate of distinct CME ids
+    from a HyperLogLog sketch of 2^``lg_k`` cells, nearly exact for small batches."""
     return clean.groupBy("process_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("associatedCMEID", rsd).cast("double").alias("n_cmes_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("associatedCMEID", lg_k)).cast("double").alias("n_cmes_est"),
     )
 
 

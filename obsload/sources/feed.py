@@ -62,6 +62,15 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
+def _is_one_value(body: Column) -> Column:
+    """Whether all of ``body`` is one JSON value.  A parser stops after the first value, so
+    text after it only shows as an error, or as a second value, inside a larger one."""
+    strict = {"allowSingleQuotes": "false"}
+    inside = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "b string", strict)["b"]
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    return F.coalesce(inside.isNotNull() & (F.size(values) == 1), F.lit(False))
+
+
 def gate_reason(status: Column, body: Column, elements: Column | None = None) -> Column:
     """NULL when the response is usable: status 200 and a body that is a JSON array whose
     elements are all objects.  Otherwise the first reason that applies: no_response,
@@ -78,6 +87,7 @@ def gate_reason(status: Column, body: Column, elements: Column | None = None) ->
         F.when(status.isNull(), F.lit("no_response"))
         .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
         .when(body.isNull() | (stripped == ""), F.lit("empty_body"))
+        .when(~_is_one_value(body), F.lit("malformed_json"))
         .when(bracketed & F.forall(objects, lambda o: o.isNotNull()), F.lit(None).cast("string"))
         .when(bracketed & elements.isNotNull(), F.lit("not_array"))
         .when(bracketed, F.lit("malformed_json"))
@@ -94,13 +104,9 @@ def response_gate(responses: DataFrame) -> DataFrame:
 
 # -- records ----------------------------------------------------------------------------
 def spread_bodies(responses: DataFrame) -> DataFrame:
-    """Spread responses over the cluster before decoding when they arrive in fewer
-    partitions than there are cores (a few large bodies in one file would otherwise be
-    decoded by one task).  ``fetch_id`` is unique, so the hash split has no hot key."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores, "fetch_id")
+    """Spread responses over the cluster before decoding, as a few large bodies in one file
+    would otherwise be decoded by one task.  ``fetch_id`` is unique, so no key is hot."""
+    return responses.repartition(responses.sparkSession.sparkContext.defaultParallelism, "fetch_id")
 
 
 def typed_records(elements: DataFrame, elem: str = "_elem") -> DataFrame:

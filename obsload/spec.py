@@ -170,12 +170,12 @@ STATUS_BODY_PREFIX = "DAG finished with status: "
 
 
 def as_date(value: str | dt.date) -> dt.date:
-    """Return ``value`` as a date; text must be ``yyyy-M-d`` with a four-digit year."""
+    """Return ``value`` as a date; text must be ``yyyy-M-d``, the month and day of one or two digits."""
     if isinstance(value, dt.date):
         return value
     text = str(value).strip()
     parts = text.split("-")
-    if len(parts) != 3 or len(parts[0]) != 4 or not all(p.isdigit() and 1 <= len(p) <= 4 for p in parts):
+    if len(parts) != 3 or len(parts[0]) != 4 or not all(p.isdigit() for p in parts) or max(map(len, parts[1:])) > 2:
         raise ValueError(f"not a process date: {value!r}")
     return dt.date(int(parts[0]), int(parts[1]), int(parts[2]))
 
