@@ -30,6 +30,9 @@ MIN_RATIO = 1.0
 # Observations that a model's prior counts for.
 PRIOR = 50.0
 
+# Code points of a text in which secrets are blotted out together.
+BLOCK = 4096
+
 MARK, OTHER = "\x01", "\x02"
 SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
@@ -69,6 +72,31 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
+def free_spans(base: Column, candidates: Column) -> Column:
+    """The ``candidates`` that overlap no ``base`` span, found in one walk over both by start.
+    Neither two candidates nor two base spans of one kind overlap."""
+    spans = F.sort_array(F.concat(base, candidates))
+    none = F.lit(None).cast(SPANS.removeprefix("array<")[:-1])
+    keep = lambda state: F.when(state["held"].isNull(), state["free"]).otherwise(F.array_append(state["free"], state["held"]))
+
+    def step(state: Column, span: Column) -> Column:
+        is_candidate = span["kind"] == KINDS.index("random")
+        is_cut = state["held"]["end"] > span["start"]
+        return F.struct(
+            F.when(is_candidate, state["reach"]).otherwise(F.greatest(state["reach"], span["end"])).alias("reach"),
+            F.when(is_candidate, F.when(span["start"] >= state["reach"], span)).when(~is_cut, state["held"]).otherwise(none).alias("held"),
+            F.when(is_candidate, keep(state)).otherwise(state["free"]).alias("free"),
+        )
+
+    begin = F.struct(F.lit(0).alias("reach"), none.alias("held"), F.array().cast(SPANS).alias("free"))
+    return F.aggregate(spans, begin, step, keep)
+
+
+def character_pairs(value: Column) -> Column:
+    """Every two neighbouring characters of a string."""
+    return F.regexp_extract_all(value, F.lit("(?s)(?=(..))"), F.lit(1))
+
+
 def character_ratios(texts: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of characters, random over ordinary.
 
@@ -81,7 +109,7 @@ def character_ratios(texts: DataFrame) -> list[float]:
     secret = F.transform("base", lambda span: F.struct(F.lit(True).alias("secret"), span["value"].alias("value")))
     ordinary = F.transform(F.regexp_extract_all(around, F.lit(IDENTIFIER), F.lit(0)), lambda word: F.struct(F.lit(False).alias("secret"), word.alias("value")))
     samples = texts.select(F.explode(F.concat(secret, ordinary)).alias("sample")).select("sample.*").where(F.length("value") > 1)
-    pairs = samples.select("secret", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substr("value", i, F.lit(2)))).alias("pair"))
+    pairs = samples.select("secret", F.explode(character_pairs(F.col("value"))).alias("pair"))
     counts = np.zeros((2, WIDTH, WIDTH))
     for row in pairs.groupBy("secret", "pair").count().collect():  # at most 2 x 68^2 rows
         counts[int(row["secret"]), ALPHABET.find(row["pair"][0]) + 1, ALPHABET.find(row["pair"][1]) + 1] = row["count"]
@@ -96,9 +124,9 @@ def mean_ratio(value: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio over the character pairs of a string of two or more."""
     # One literal, which Spark evaluates once, not thousands of expressions.
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substr(value, i, F.lit(1)))
-    add = lambda total, i: total + F.element_at(table, place(i) * WIDTH + place(i + 1) + 1)
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), add) / (F.length(value) - 1)
+    place = lambda pair, i: F.instr(F.lit(ALPHABET), F.substring(pair, i, 1))
+    add = lambda total, pair: total + F.element_at(table, place(pair, 1) * WIDTH + place(pair, 2) + 1)
+    return F.aggregate(character_pairs(value), F.lit(0.0), add) / (F.length(value) - 1)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,10 +138,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = texts.withColumn("base", base_spans(F.col("text")))
     ratios = character_ratios(texts)
     candidates = pattern_spans(F.col("text"), "random", "", CANDIDATE)
-    is_new = lambda span: ~F.exists("base", lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
     # Strings without letters are numbers and dates.
-    is_random = lambda span: is_new(span) & span["value"].rlike("[A-Za-z]") & (mean_ratio(span["value"], ratios) >= MIN_RATIO)
-    return texts.withColumn("random", F.filter(candidates, is_random)).select(
+    is_random = lambda span: span["value"].rlike("[A-Za-z]") & (mean_ratio(span["value"], ratios) >= MIN_RATIO)
+    return texts.withColumn("random", F.filter(free_spans(F.col("base"), candidates), is_random)).select(
         "doc_id", "base", F.sort_array(F.concat("base", "random")).alias("spans"), "row"
     )
 
@@ -127,6 +154,19 @@ def span_list(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every secret's characters replaced by as many asterisks."""
     found = find_secrets(docs, id_col, text_col)
-    hide = lambda text, span: F.overlay(text, F.repeat(F.lit("*"), span["end"] - span["start"]), span["start"] + 1)
-    clean = F.aggregate("spans", F.col(f"row.{text_col}"), hide)
+    text = F.col(f"row.{text_col}")
+
+    def hide(block: Column, number: Column) -> Column:
+        first = number * BLOCK
+        inside = F.filter("spans", lambda span: (span["start"] < first + BLOCK) & (span["end"] > first))
+
+        def blot(rest: Column, span: Column) -> Column:
+            start, end = F.greatest(span["start"] - first, F.lit(0)), F.least(span["end"] - first, F.length(rest))
+            return F.overlay(rest, F.repeat(F.lit("*"), end - start), start + 1)
+
+        return F.aggregate(inside, block, blot)
+
+    # Block by block, as every blot copies what it is made in.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    clean = F.when(F.size("spans") > 0, F.array_join(F.transform(blocks, hide), "")).otherwise(text)
     return found.select(*(clean.alias(name) if name == text_col else F.col(f"row.`{name}`") for name in docs.columns))
