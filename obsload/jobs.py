@@ -274,10 +274,11 @@ def backfill_reload(spark: SparkSession, tables_dir: str, first: str = FIRST, la
     return t.read()
 
 
-def restart_backfill(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
-    """backfill_reload run as a resumable job that records its progress."""
+def restart_backfill(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST, job_location: str | None = None) -> DataFrame:
+    """backfill_reload run as a resumable job that records its progress in ``job_location``,
+    by default a new folder."""
     t = _target(spark, tables_dir)
-    restart.restart_backfill(read_analyses(spark, tables_dir), t, first, last, new_work_dir(spark, "restart-backfill"))
+    restart.restart_backfill(read_analyses(spark, tables_dir), t, first, last, job_location or new_work_dir(spark, "restart-backfill"))
     return t.read()
 
 

@@ -19,7 +19,7 @@ from obsload.operators.filters import complete_condition
 
 _ELEMENTS = T.ArrayType(T.StringType())
 _OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
-_FIELDS = T.MapType(T.StringType(), T.StringType())
+_FIELDS = T.MapType(T.StringType(), T.VariantType())
 
 
 # -- run requests ---------------------------------------------------------------------
@@ -183,14 +183,14 @@ def enforce_schema(responses: DataFrame) -> DataFrame:
 def schema_drift_report(responses: DataFrame) -> DataFrame:
     """Field names and value kinds that accepted records carry, against the declared schema."""
     spark = responses.sparkSession
-    records = json_records(responses, keep_raw=True).select("_elem", F.from_json("_elem", _FIELDS).alias("_m"))
-    entries = records.select("_elem", F.explode("_m").alias("field", "value"))
-    # A value written as a JSON number without fraction or exponent, read from the raw record.
-    is_integer = F.expr(r"""_elem RLIKE concat('"\\Q', field, '\\E"\\s*:\\s*-?[0-9]+\\s*[,}]')""")
+    records = json_records(responses, keep_raw=True)
+    entries = records.select(F.explode(F.from_json("_elem", _FIELDS)).alias("field", "value"))
+    # Numbers with a fraction or an exponent become decimals or doubles.
+    is_integer = F.schema_of_variant("value") == "BIGINT"
     per_field = entries.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_present"),
-        F.count_if(F.col("value").isNull()).alias("n_null_present"),
-        F.count_if(F.col("value").isNotNull() & is_integer).alias("n_integer"),
+        F.count_if(F.is_variant_null("value")).alias("n_null_present"),
+        F.count_if(is_integer).alias("n_integer"),
     )
     total = records.count()
     declared = spark.createDataFrame([(f,) for f in spec.FEED_FIELDS], "field string")

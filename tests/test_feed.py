@@ -235,3 +235,12 @@ def test_decoding_does_not_depend_on_spreading(spark):
     a = as_multiset(feed.json_records(r, spread=False).collect())
     b = as_multiset(feed.json_records(r).collect())
     assert a == b and sum(a.values()) > 0
+
+
+def test_drift_report_reads_kinds_of_top_level_values(spark):
+    body = '[{"extra": {"speed": 5}, "speed": 5.5, "latitude": 7}, {"speed": 6, "latitude": null, "link": "8"}, {"speed": 5.0, "halfAngle": 3e1}]'
+    responses = spark.createDataFrame([(1, "2019-07-14", 200, body)], "fetch_id long, process_date string, status int, body string")
+    found = {r["field"]: (r["declared"], r["n_present"], r["n_null"], r["n_integer"]) for r in feed.schema_drift_report(responses).collect()}
+    assert found["speed"] == (True, 3, 0, 1) and found["extra"] == (False, 1, 2, 0)
+    assert found["latitude"] == (True, 2, 2, 1) and found["halfAngle"] == (True, 1, 2, 0)
+    assert found["link"] == (True, 1, 2, 0) and found["note"] == (True, 0, 3, 0)

@@ -113,6 +113,19 @@ def test_restart_after_stop_finishes_the_same_work(spark, small, scratch_dir):
     assert kept == outside
 
 
+def test_backfill_again_loads_new_data_and_other_targets(spark, small, scratch_dir):
+    a = read_analyses(spark, small)
+    first, last, job = "2019-07-07", "2019-07-21", os.path.join(scratch_dir, "job")
+    one, two = (TargetTable(spark, os.path.join(scratch_dir, name)).ensure() for name in ("one", "two"))
+    early = a.where(F.col("time21_5") < "2019-07-12")
+    restart.restart_backfill(early, one, first, last, job)
+    before = one.read().count()
+    restart.restart_backfill(a, one, first, last, job)
+    restart.restart_backfill(a, two, first, last, job)
+    wanted = batches.weekly_clean_batches(a, first, last).count()
+    assert before < one.read().count() == two.read().count() == wanted
+
+
 def test_replay_equals_sequential_reloads(spark, small, scratch_dir):
     tables = data_dir("sf0.01")
     requests = read_run_requests(spark, tables)
