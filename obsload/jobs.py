@@ -110,6 +110,16 @@ def weekly_backfill(spark: SparkSession, tables_dir: str, first: str = FIRST, la
     return batches.weekly_clean_batches(read_analyses(spark, tables_dir), first, last)
 
 
+def batch_measure_summary(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Rows, speeds and half angles of every weekly clean batch, for trend dashboards."""
+    return batches.measure_summary(weekly_backfill(spark, tables_dir, first, last), first, last)
+
+
+def catalog_mix(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Analyses per catalog in every weekly clean batch, however the name was typed."""
+    return batches.catalog_mix(weekly_backfill(spark, tables_dir, first, last))
+
+
 def stage_counts(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
     """Rows surviving each cleaning stage, per weekly batch, zeros included."""
     return batches.stage_counts(read_analyses(spark, tables_dir), first, last)
@@ -313,6 +323,11 @@ def boundary_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target_jobs.boundary_overlap(read_loaded(spark, tables_dir))
 
 
+def cme_batch_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first and last stored batch that holds each CME, and how many batches do."""
+    return target_jobs.cme_batch_span(read_loaded(spark, tables_dir))
+
+
 def distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current stored row per event: latest batch, then highest id."""
     return target_jobs.distinct_events(read_loaded(spark, tables_dir))

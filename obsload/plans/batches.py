@@ -92,6 +92,27 @@ def date_spine(spark, first: str | dt.date, last: str | dt.date, step_days: int
     )
 
 
+def measure_summary(clean: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """Rows and the smallest, mean and largest speed and half angle of every weekly batch of
+    ``[first, last]``; an empty batch has 0 rows and null measures."""
+    measures = {"speed": "speed", "half_angle": "halfAngle"}
+    per_batch = clean.groupBy("process_date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[f(column).alias(f"{kind}_{name}") for name, column in measures.items() for kind, f in (("min", F.min), ("mean", F.avg), ("max", F.max))],
+    )
+    spine = date_spine(clean.sparkSession, first, last).select(F.col("process_date").cast("string").alias("process_date"))
+    return spine.join(per_batch, "process_date", "left").select(
+        "process_date", F.coalesce("_n", F.lit(0)).cast("long").alias("n_rows"), *[f"{kind}_{name}" for name in measures for kind in ("min", "mean", "max")]
+    )
+
+
+def catalog_mix(clean: DataFrame) -> DataFrame:
+    """Analyses per batch and catalog; the case of a name and white space around it, Unicode
+    spaces included, make no difference."""
+    name = F.upper(F.regexp_replace("catalog_event", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+    return clean.groupBy("process_date", name.alias("catalog")).agg(F.count(F.lit(1)).alias("n_analyses"))
+
+
 def stage_counts(
     analyses: DataFrame,
     first: str | dt.date = spec.DEFAULT_FIRST_DATE,

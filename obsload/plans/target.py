@@ -168,6 +168,15 @@ def boundary_overlap(stored: DataFrame) -> DataFrame:
     )
 
 
+def cme_batch_span(stored: DataFrame) -> DataFrame:
+    """First and last batch date and number of batch dates that hold each CME id.  Spellings
+    of one date are one batch; rows without an id or a real batch date do not count."""
+    dated = stored.select("associatedCMEID", parse_date_text("process_date").cast("string").alias("_batch")).dropna()
+    return dated.groupBy("associatedCMEID").agg(
+        F.min("_batch").alias("first_batch"), F.max("_batch").alias("last_batch"), F.count_distinct("_batch").alias("n_batches")
+    )
+
+
 def distinct_events(stored: DataFrame) -> DataFrame:
     """One current row per event-time text: latest batch by date, then highest id."""
     rank = parse_date_text("process_date")
