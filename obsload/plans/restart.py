@@ -11,9 +11,9 @@ The job keeps its progress in a folder that is the same for every attempt:
 An attempt first looks for a completed staging of its own target and range that is not
 closed; if there is none, as on a first run or after new data landed, it computes one (the
 target is still untouched at that point, so the ids come out the same).  It then swaps
-in the batches of the range chunk by chunk, skipping dates already marked done.  Each
-batch is replaced by a partition overwrite, so between attempts a batch is either as it
-was or as its final content.
+in the batches of the range chunk by chunk, skipping dates already marked done.  A chunk
+is committed to the target as a whole, so between attempts a batch is either as it was or
+as its final content.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from obsload import spec
 from obsload.plans.batches import weekly_clean_batches
 from obsload.plans.target import range_dates, validate_new_rows, with_new_ids
-from obsload.sinks.target import TargetTable
+from obsload.sinks.target import TargetTable, is_missing_path
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -54,7 +54,7 @@ class Progress:
         try:
             return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.location)
         except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            if is_missing_path(e):
                 return self.spark.createDataFrame([], PROGRESS_SCHEMA)
             raise
 
@@ -98,7 +98,7 @@ def restart_backfill(
         rows.write.mode("errorifexists").partitionBy("process_date").parquet(staged_at)
         progress.record("staged", [None], staged_at)
     staged = spark.read.schema(spec.TARGET_SCHEMA).parquet(staged_at).select(*spec.TARGET_COLUMNS)
-    written = validate_new_rows(staged)
+    validate_new_rows(staged)
 
     done = progress.done_dates(staged_at)
     todo = [d for d in range_dates(first, last) if d not in done]
@@ -106,6 +106,6 @@ def restart_backfill(
     for n, chunk in enumerate(chunks):
         if stop_after_chunks is not None and n >= stop_after_chunks:
             return
-        target.replace_batches(staged.where(F.col("process_date").isin(*chunk)), chunk, staged=True, written=written)
+        target.replace_batches(staged, chunk)
         progress.record("done", chunk, staged_at)
     progress.record("closed", [None], staged_at)

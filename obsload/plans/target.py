@@ -24,20 +24,16 @@ DATA_COLUMNS = [c for c in spec.TARGET_COLUMNS if c not in ("datetime_event", "i
 def with_new_ids(clean: DataFrame, base: int) -> DataFrame:
     """Clean rows as target rows, numbered ``base+1 ..`` by (process_date, datetime_event).
 
-    The numbering checkpoints its rows, so the result no longer depends on its inputs and
-    may be written over the table it was computed from."""
+    The rows lie in partitions ordered by batch, ready to be written."""
     return assign_dense_ids(clean, ["process_date", "datetime_event"], base).select(*spec.TARGET_COLUMNS)
 
 
-def validate_new_rows(rows: DataFrame) -> set[str]:
-    """Refuse rows that would break the target's NOT NULL columns; return the batch keys
-    the rows hold (one per batch, so a bounded set)."""
-    per_batch = rows.groupBy("process_date").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.TARGET_NOT_NULL]).collect()
-    bad = {c: sum(r[c] for r in per_batch) for c in spec.TARGET_NOT_NULL}
-    bad = {c: n for c, n in bad.items() if n}
+def validate_new_rows(rows: DataFrame) -> None:
+    """Refuse rows that would break the target's NOT NULL columns."""
+    nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.TARGET_NOT_NULL]).collect()[0].asDict()
+    bad = {c: n for c, n in nulls.items() if n}
     if bad:
         raise ValueError(f"new rows violate NOT NULL columns: {bad}")
-    return {r["process_date"] for r in per_batch}
 
 
 def range_dates(first: str | dt.date, last: str | dt.date) -> list[str]:
@@ -50,21 +46,21 @@ def range_dates(first: str | dt.date, last: str | dt.date) -> list[str]:
 
 
 def reload_batch(target: TargetTable, clean: DataFrame, process_date: str | dt.date) -> None:
-    """Replace batch D with ``clean``: stage and validate first, then swap the partition.
+    """Replace batch D with ``clean``: number and validate first, then replace it.
     An empty ``clean`` leaves batch D empty; other batches never change."""
     d = spec.date_text(process_date)
     base = target.max_id()
     staged = with_new_ids(clean, base)
-    written = validate_new_rows(staged)
-    target.replace_batches(staged, [d], staged=True, written=written)
+    validate_new_rows(staged)
+    target.replace_batches(staged, [d], arranged=True)
 
 
 def backfill_reload(target: TargetTable, clean: DataFrame, first: str | dt.date, last: str | dt.date) -> None:
     """Replace every weekly batch of ``[first, last]`` with its rows of ``clean`` in one job."""
     base = target.max_id()
     staged = with_new_ids(clean, base)
-    written = validate_new_rows(staged)
-    target.replace_batches(staged, range_dates(first, last), staged=True, written=written)
+    validate_new_rows(staged)
+    target.replace_batches(staged, range_dates(first, last), arranged=True)
 
 
 def append_batch(target: TargetTable, clean: DataFrame) -> None:
@@ -72,7 +68,7 @@ def append_batch(target: TargetTable, clean: DataFrame) -> None:
     base = target.max_id()
     staged = with_new_ids(clean, base)
     validate_new_rows(staged)
-    target.append(staged)
+    target.append(staged, arranged=True)
 
 
 def upsert_rows(stored: DataFrame, clean: DataFrame, process_date: str | dt.date, base: int) -> DataFrame:
@@ -90,12 +86,12 @@ def upsert_rows(stored: DataFrame, clean: DataFrame, process_date: str | dt.date
 
 
 def upsert_batch(target: TargetTable, clean: DataFrame, process_date: str | dt.date) -> None:
-    """Merge a clean batch into its stored batch and write the merged partition."""
+    """Merge a clean batch into its stored batch."""
     d = spec.date_text(process_date)
     base = target.max_id()
     merged = stage(upsert_rows(target.read(), clean, d, base), target.spark, "upsert")
-    written = validate_new_rows(merged)
-    target.replace_batches(merged, [d], staged=True, written=written)
+    validate_new_rows(merged)
+    target.replace_batches(merged, [d])
 
 
 def _padded_key(col: str = "process_date"):
@@ -117,8 +113,8 @@ def normalize_keys(rows: DataFrame) -> DataFrame:
 
 
 def normalize_batch_keys(target: TargetTable) -> None:
-    """Repair unpadded batch keys in place: rewrite the affected padded partitions and
-    clear the unpadded ones; untouched partitions are not rewritten."""
+    """Repair unpadded batch keys: rewrite the affected padded batches and remove the
+    unpadded ones, all at once; other batches are not rewritten."""
     stored = target.read()
     parsed, unpadded = _padded_key()
     bad_keys = [r[0] for r in stored.where(unpadded).select("process_date").distinct().collect()]
@@ -126,9 +122,7 @@ def normalize_batch_keys(target: TargetTable) -> None:
         return
     fixed_keys = sorted({spec.date_text(k) for k in bad_keys})
     affected = stored.where(F.col("process_date").isin(*bad_keys, *fixed_keys))
-    repaired = stage(normalize_keys(affected), target.spark, "normalize")
-    target.overwrite_partitions(repaired)
-    target.clear_batches(bad_keys)
+    target.replace_batches(normalize_keys(affected), [*bad_keys, *fixed_keys])
 
 
 def batch_diff(stored: DataFrame, clean: DataFrame, process_date: str | dt.date) -> DataFrame:

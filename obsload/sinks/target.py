@@ -1,21 +1,26 @@
-"""The target table: a Parquet folder partitioned by ``process_date``.
-
-Every batch is one partition, so replacing a batch rewrites one folder and reading a
-batch lists one folder.  ``process_date`` is always read back as text with the declared
-schema (``2019-7-14`` stays ``2019-7-14``); rows with a null key live in Spark's
-default null partition.
-
-Batches are replaced, never deleted first: the new rows are staged and validated, then
-written with a dynamic partition overwrite, which swaps in only the partitions the new
-rows touch.  A batch whose new content is empty is cleared by overwriting its partition
-folder with no rows.  Writes are range-partitioned on ``(process_date, <row key>)``, so
-each task writes a contiguous run of batches (few files) and a hot batch is split over
-several tasks.  A single writer per table is assumed.
+"""The target table: batches of rows keyed by the text ``process_date``.
+
+A table is a folder with two Parquet tables in it:
+
+* ``rows/version=<name>/process_date=<key>`` - stored rows.  Every write makes a version of
+  its own and leaves the files of earlier ones alone.
+* ``commits`` - for each write, the batches that it changed and the versions that together
+  hold such a batch from then on; none for a batch that was removed.
+
+Readers see only committed versions.  One commit is one small file, which appears when it is
+complete, so a job that stops at any moment leaves each batch as it was or as it should be.
+Versions that no batch uses any more stay on disk until :meth:`TargetTable.unused_versions`
+is cleared by whoever looks after the storage.
+
+Keys are read back as the text they were written as (``2019-7-14`` stays ``2019-7-14``).
+Writes are range-partitioned on ``(process_date, <row key>)``, so each task writes a
+contiguous run of batches (few files) and a hot batch is split over several tasks.  A single
+writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +31,15 @@ from obsload import spec
 from obsload.functions.times import DATE_TEXT_PATTERN
 from obsload.session import scratch_root
 
-# How many partition clears run at once; each is a small Spark job.
-CLEAR_PARALLELISM = 8
+COMMITS_SCHEMA = "commit long, process_date string, versions array<string>"
 
 
-def _is_missing_path(e: AnalysisException) -> bool:
+def is_missing_path(e: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e)
 
 
 class TargetTable:
-    """A table at ``location`` partitioned by ``process_date``.
+    """A table at ``location`` kept in batches of ``process_date``.
 
     The schema defaults to the 15 target columns; the streaming jobs keep clean batches
     and counts in the same layout.  ``row_key`` orders rows inside a batch when written."""
@@ -56,29 +60,80 @@ class TargetTable:
     # -- existence ---------------------------------------------------------------------
     def exists(self) -> bool:
         try:
-            self.spark.read.schema(self.schema).parquet(self.location).limit(0).collect()
+            self._commits()
             return True
         except AnalysisException as e:
-            if _is_missing_path(e):
+            if is_missing_path(e):
                 return False
             raise
 
     def ensure(self) -> "TargetTable":
-        """Create the table with its declared columns, partitioned by process_date,
-        unless it already exists; an existing table keeps its rows."""
+        """Create the table without rows unless it exists; an existing one keeps its rows."""
         if not self.exists():
-            self.spark.createDataFrame([], self.schema).write.mode("errorifexists").partitionBy("process_date").parquet(self.location)
+            self.spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(f"{self.location}/commits")
         return self
 
+    # -- versions ----------------------------------------------------------------------
+    def _commits(self) -> DataFrame:
+        return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.location}/commits")
+
+    def _batches(self) -> tuple[int, dict[str | None, list[str]]]:
+        """The number of the last commit, and the versions that hold each batch (one entry per
+        batch ever stored, so a bounded set)."""
+        last = self._commits().groupBy("process_date").agg(F.max("commit").alias("commit"), F.max_by("versions", "commit").alias("versions"))
+        found = last.collect()
+        return max((r["commit"] for r in found), default=0), {r["process_date"]: r["versions"] for r in found}
+
+    def _commit(self, number: int, batches: dict[str | None, list[str]]) -> None:
+        if batches:
+            rows = [(number, key, versions) for key, versions in batches.items()]
+            self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.location}/commits")
+
+    def _write(self, rows: DataFrame, arranged: bool) -> str:
+        """Store ``rows`` as a new version, which nobody reads before it is committed.
+
+        An explicit partition count keeps the write spread over tasks: left to adaptive
+        coalescing, a small write of many batches would create every file in one task."""
+        rows = rows.select(*self.columns)
+        if not arranged:
+            order = ["process_date"] + ([self.row_key] if self.row_key else [])
+            rows = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *order)
+        version = uuid.uuid4().hex
+        rows.write.partitionBy("process_date").parquet(f"{self.location}/rows/version={version}")
+        return version
+
+    def _stored(self) -> DataFrame:
+        """The rows of all versions, committed or not, with their ``version``."""
+        schema = T.StructType([*self.schema.fields, T.StructField("version", T.StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.location}/rows")
+        except AnalysisException as e:
+            if is_missing_path(e):  # nothing has been written yet
+                return self.spark.createDataFrame([], schema)
+            raise
+
+    def unused_versions(self) -> DataFrame:
+        """``version`` and ``process_date`` of stored batches that no reader will read again,
+        such as replaced ones and those of writes that stopped."""
+        used = [(v, key) for key, versions in self._batches()[1].items() for v in versions]
+        live = self.spark.createDataFrame(used, "version string, key string")
+        stored = self._stored().select("version", "process_date").distinct()
+        same = (stored["version"] == live["version"]) & stored["process_date"].eqNullSafe(live["key"])
+        return stored.join(live, same, "left_anti")
+
     # -- reads -------------------------------------------------------------------------
     def read(self) -> DataFrame:
-        """All stored rows, columns in declared order."""
-        return self.spark.read.schema(self.schema).parquet(self.location).select(*self.columns)
+        """All rows committed by now, columns in declared order.
+
+        The condition names only partition columns, so Spark reads no replaced files."""
+        live = [f"{key or ''}/{v}" for key, versions in self._batches()[1].items() for v in versions]
+        place = F.concat(F.coalesce("process_date", F.lit("")), F.lit("/"), "version")
+        return self._stored().where(place.isin(live)).select(*self.columns)
 
     def read_batches(self, first: str, last: str) -> DataFrame:
         """Stored rows whose batch key, read as a date (unpadded allowed), lies in
         ``[first, last]``.  The predicate touches only the partition column, so Spark
-        lists and reads only the partitions of the range."""
+        reads only the partitions of the range."""
         f, l = spec.as_date(first), spec.as_date(last)
         key = F.col("process_date")
         as_date = F.when(key.rlike(DATE_TEXT_PATTERN), F.try_to_date(key, "yyyy-M-d"))
@@ -89,48 +144,35 @@ class TargetTable:
         row = self.read().agg(F.max("id").alias("m")).collect()[0]
         return int(row["m"] or 0)
 
-    def stored_keys(self, keys: list[str]) -> list[str]:
-        """Those of ``keys`` (exact texts) that have stored rows; at most ``len(keys)``."""
-        if not keys:
-            return []
-        rows = self.read().where(F.col("process_date").isin(*keys)).select("process_date").distinct().collect()
-        return sorted(r[0] for r in rows)
-
     # -- writes ------------------------------------------------------------------------
-    def _layout(self, rows: DataFrame) -> DataFrame:
-        # An explicit partition count keeps the write spread over tasks: left to adaptive
-        # coalescing, a small write of many batches would create every file in one task.
-        order = ["process_date"] + ([self.row_key] if self.row_key else [])
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.select(*self.columns).repartitionByRange(n, *order)
-
-    def append(self, rows: DataFrame) -> None:
-        """Append rows, matching columns by name."""
-        self._layout(rows).write.mode("append").partitionBy("process_date").parquet(self.location)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions that ``rows`` touch (dynamic overwrite)."""
-        (
-            self._layout(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("process_date")
-            .parquet(self.location)
-        )
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows to their batches, matching columns by name.  ``arranged`` rows already lie
+        in partitions ordered by batch and are written as they lie."""
+        number, batches = self._batches()
+        version = self._write(rows, arranged)
+        # An empty key is stored as null.
+        keys = [r[0] for r in rows.select(F.nullif("process_date", F.lit(""))).distinct().collect()]
+        self._commit(number + 1, {key: [*batches.get(key, []), version] for key in keys})
+
+    def replace_batches(self, new_rows: DataFrame, keys: list[str], arranged: bool = False) -> None:
+        """Make each batch of ``keys`` (date-like texts, matched exactly) hold exactly its rows
+        of ``new_rows``, all at once; every other batch is left alone.
+
+        ``new_rows`` may be computed from this very table.  For ``arranged`` see
+        :meth:`append`."""
+        for key in keys:
+            spec.as_date(key)
+        number, _ = self._batches()
+        version = self._write(new_rows.where(F.col("process_date").isin(list(keys))), arranged)
+        self._commit(number + 1, {key: [version] for key in keys})
 
     def clear_batches(self, keys: list[str]) -> None:
         """Remove every row of the given batch keys (date-like texts, matched exactly);
-        other batches stay.  Each key's partition folder is overwritten with no rows."""
-        for k in keys:
-            spec.as_date(k)
-        data_schema = T.StructType([f for f in self.schema.fields if f.name != "process_date"])
-
-        def clear(key: str) -> None:
-            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{self.location}/process_date={key}")
-
-        present = self.stored_keys(list(keys))
-        with ThreadPoolExecutor(max_workers=CLEAR_PARALLELISM) as pool:
-            list(pool.map(clear, present))
+        other batches stay."""
+        for key in keys:
+            spec.as_date(key)
+        number, batches = self._batches()
+        self._commit(number + 1, {key: [] for key in keys if batches.get(key)})
 
     def clear_batch(self, process_date: str, exact: bool = False) -> None:
         """Remove every row of one batch key; other batches stay.
@@ -139,38 +181,20 @@ class TargetTable:
         stored as other date-like text, such as ``2019-7-14``."""
         self.clear_batches([str(process_date) if exact else spec.date_text(process_date)])
 
-    def replace_batches(
-        self, new_rows: DataFrame, dates: list[str], staged: bool = False, written: set[str] | None = None
-    ) -> None:
-        """Make each batch of ``dates`` (texts ``yyyy-MM-dd``) hold exactly its rows of
-        ``new_rows``; every other batch is left alone.
-
-        ``new_rows`` is staged first (unless ``staged``), so it may be computed from this
-        very table; only then are partitions overwritten.  ``written``, when the caller
-        already knows it, is the set of batch keys that ``new_rows`` holds."""
-        dates = sorted({spec.date_text(d) for d in dates})
-        if not staged:
-            new_rows = stage(new_rows, self.spark, "replace")
-        new_rows = new_rows.where(F.col("process_date").isin(*dates))
-        if written is None:
-            written = {r[0] for r in new_rows.select("process_date").distinct().collect()}
-        written = {w for w in written if w in dates}
-        if written:
-            self.overwrite_partitions(new_rows)
-        self.clear_batches([d for d in dates if d not in written])
-
 
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint under the session's checkpoint folder,
-    cutting its lineage: the result no longer reads its inputs, so it may be written over
-    a table it was computed from, and a lost executor does not recompute it.  Spark can
-    remove these files itself (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
+    cutting its lineage, so that it is computed once and a lost executor does not recompute
+    it.  Spark can remove these files itself
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
     scratch_root(spark)
     return df.checkpoint(eager=True)
 
 
 def import_target(spark: SparkSession, rows: DataFrame, location: str, schema: T.StructType = spec.TARGET_SCHEMA) -> TargetTable:
-    """Store existing rows as a new partitioned table at ``location``."""
+    """Store existing rows as a new table at ``location``."""
     table = TargetTable(spark, location, schema=schema)
-    table._layout(rows).write.mode("errorifexists").partitionBy("process_date").parquet(location)
+    if table.exists():
+        raise ValueError(f"a table already exists at {location}")
+    table.ensure().append(rows)
     return table

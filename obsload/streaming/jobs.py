@@ -5,7 +5,7 @@ Deduplication state lives in Spark's state store: a streaming aggregation keeps,
 the minimum of ``struct(src_seq, ...)``, so the winner is the lowest ``src_seq`` however
 rows are split into micro-batches or ordered within them, and a redelivered identical
 row changes nothing.  Each micro-batch's changes are written by ``foreachBatch`` in an
-idempotent way (a partition overwrite, or a folder per batch id), so a micro-batch
+idempotent way (whole batches replaced at once, or a folder per batch id), so a micro-batch
 replayed after a restart from the checkpoint neither loses nor repeats rows.
 """
 
@@ -110,8 +110,7 @@ def merge_clean_updates(updates: DataFrame, table: TargetTable) -> list[str]:
     kept = table.read().where(F.col("process_date").isin(*touched)).join(
         fresh.select("process_date", "datetime_event"), ["process_date", "datetime_event"], "left_anti"
     )
-    merged = stage(kept.unionByName(fresh.select(*CLEAN_SCHEMA.fieldNames())), spark, "stream-merged")
-    table.overwrite_partitions(merged)
+    table.replace_batches(kept.unionByName(fresh.select(*CLEAN_SCHEMA.fieldNames())), touched)
     return touched
 
 
@@ -137,8 +136,7 @@ def start_clean_load(
         if counts is not None and touched:
             batches = table.read().where(F.col("process_date").isin(*touched))
             c = rule_counts(batches, rules or []).select(F.col("rule_name").alias("rule"), "n_records", "process_date")
-            counts.ensure()
-            counts.overwrite_partitions(stage(c, spark, "stream-counts"))
+            counts.ensure().replace_batches(c, touched)
 
     writer = batch_winners(stream, first, last).writeStream.outputMode("update").foreachBatch(each_batch)
     return _run(writer, checkpoint, available_now)

@@ -40,6 +40,7 @@ def test_read_batches_prunes_partitions(spark, small, scratch_dir):
     t = fresh_target(spark, small, scratch_dir)
     plan = t.read_batches("2019-06-30", "2019-07-28")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "process_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "PushedFilters: []" in plan
 
 
 def test_reload_replaces_only_its_batch_and_is_idempotent(spark, small, scratch_dir):
@@ -64,6 +65,29 @@ def test_reload_with_empty_batch_clears_it(spark, small, scratch_dir):
     assert t.read().where(F.col("process_date") == "2019-07-14").count() == 0
 
 
+def test_stop_before_the_commit_keeps_the_old_batch(spark, scratch_dir, monkeypatch):
+    """A write that stops once its rows are stored changes nothing, and a restart completes it."""
+
+    # Made-up rows.
+    def rows(*numbered):
+        return spark.createDataFrame([(f"event-{i}", i, d) for i, d in numbered], "datetime_event string, id long, process_date string")
+
+    t = TargetTable(spark, os.path.join(scratch_dir, "t"), schema=rows((1, "")).schema).ensure()
+    assert t.read().count() == 0
+    t.append(rows((1, "2019-07-14"), (2, "2019-07-21"), (3, None)))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TargetTable, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            t.replace_batches(rows((4, "2019-07-14")), ["2019-07-14", "2019-07-21"])
+    assert sorted(r.id for r in t.read().collect()) == [1, 2, 3]
+    t.replace_batches(t.read().withColumn("id", F.col("id") + 10), ["2019-07-14"])
+    t.append(rows((5, "2019-07-14"), (6, "2019-07-28")))
+    t.clear_batch("2019-07-21")
+    assert sorted(r.id for r in t.read().collect()) == [3, 5, 6, 11]
+    unused = sorted(r.process_date for r in t.unused_versions().collect())
+    assert unused == ["2019-07-14", "2019-07-14", "2019-07-21"]
+
+
 def test_invalid_new_rows_leave_target_unchanged(spark, small, scratch_dir):
     t = fresh_target(spark, small, scratch_dir)
     before = as_multiset(t.read().collect())
