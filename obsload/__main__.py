@@ -5,6 +5,9 @@
     spark-submit obsload/__main__.py backfill --tables DIR --target DIR [--first D --last D] [--job DIR]
 
 ``--tables`` holds the landed tables as ``<name>.parquet``.  ``--date`` defaults to today.
+``weekly --responses DIR`` first requests the week from the feed API, with the access key in
+the environment variable ``CME_FEED_API_KEY`` if it is set, and keeps the answer in DIR;
+without it, the job reads the week from the landed ``feed_responses``.
 Staging and progress go under the session's ``spark.checkpoint.dir``.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import json
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -36,6 +40,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     weekly.add_argument("--runs", required=True)
     weekly.add_argument("--alerts", required=True)
     weekly.add_argument("--profile", default=spec.DEFAULT_PROFILE)
+    weekly.add_argument("--responses", default=None, help="fetch the week and keep the answer in this folder")
     sub.choices["reload"].add_argument("--date", default=None)
     backfill = sub.choices["backfill"]
     backfill.add_argument("--first", default=spec.DEFAULT_FIRST_DATE)
@@ -49,7 +54,12 @@ def main(argv: list[str] | None = None) -> dict:
     spark = SparkSession.builder.appName(f"obsload-{args.command}").getOrCreate()
     table = TargetTable(spark, args.target).ensure()
     date = spec.date_text(args.date) if getattr(args, "date", None) else dt.date.today().isoformat()
-    if args.command == "weekly":
+    if args.command == "weekly" and args.responses:
+        result = feed_jobs.fetch_and_load(
+            read_rules(spark, args.tables), table, date, args.responses, args.runs, args.alerts, args.profile,
+            api_key=os.environ.get("CME_FEED_API_KEY"),
+        )
+    elif args.command == "weekly":
         result = feed_jobs.weekly_cme_etl(
             read_responses(spark, args.tables), read_rules(spark, args.tables), table, date, args.runs, args.alerts, args.profile
         )

@@ -21,42 +21,43 @@ from obsload.plans.batches import clean_batches_by_row_date
 from obsload.plans.target import reload_batch, validate_new_rows, with_new_ids
 from obsload.sinks.side_tables import ALERTS_SCHEMA, RUNS_SCHEMA, append_rows, status_texts
 from obsload.sinks.target import TargetTable, stage
-from obsload.sources.feed import gate_reason, json_records, latest_fetch, record_flags, spread_bodies
+from obsload.sources.feed import decode_responses, explode_records, latest_fetch, record_flags, request_url
+from obsload.sources.http import Transport, fetch_feed, store_responses
 
 
-def fetch_outcomes(responses: DataFrame, spread: bool = True) -> DataFrame:
-    """Per fetch: ``fetch_id``, ``process_date`` (``yyyy-MM-dd``, or the raw text when it
-    is not a date), ``_date`` (date or NULL), ``reason`` (NULL on success) and
-    ``n_loaded`` (clean batch size, NULL on failure).
+def decode_once(responses: DataFrame) -> DataFrame:
+    """Decoded responses, kept so that their outcome and their records share one decoding."""
+    return stage(decode_responses(responses), responses.sparkSession, "decoded-responses")
 
-    Bodies are decoded once.  Record checks are combined per (fetch, event-time text),
-    where a key with any complete in-window row passing the filters is one clean row,
-    then per fetch."""
-    if spread:
-        responses = spread_bodies(responses)
-    fetches = responses.select(
-        "fetch_id",
-        "process_date",
-        parse_date_text("process_date").alias("_date"),
-        gate_reason(F.col("status"), F.col("body")).alias("_gate"),
-    )
-    records = json_records(responses, spread=False).withColumn("_d", F.to_date("process_date"))
+
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """The responses that runs use: the latest fetch of each process date, chosen without
+    reading a body."""
+    return responses.join(latest_fetch(responses).select("fetch_id"), "fetch_id", "left_semi")
+
+
+def fetch_outcomes(decoded: DataFrame) -> DataFrame:
+    """Per decoded fetch: ``fetch_id``, ``process_date`` (``yyyy-MM-dd``, or the raw text when
+    it is not a date), ``_date`` (date or NULL), ``reason`` (NULL on success), ``n_loaded``
+    (clean batch size, NULL on failure), and how many records it has, in the window, passing
+    the request filters, and complete.
+
+    Record checks are combined per (fetch, event-time text), where a key with any complete
+    in-window row passing the filters is one clean row, then per fetch."""
+    fetches = decoded.select("fetch_id", "process_date", "_date", F.col("gate").alias("_gate"))
+    records = explode_records(decoded, ["fetch_id", "_date"])
     flags = record_flags()
-    in_batch = (
-        F.col("_d").isNotNull()
-        & event_date("time21_5").between(F.date_sub("_d", spec.LOOKBACK_DAYS), F.col("_d"))
-        & request_condition()
-        & complete_condition()
-    )
-    per_key = records.groupBy("fetch_id", "time21_5").agg(
-        F.count_if(flags["missing_required"]).alias("_n_missing"),
-        F.count_if(flags["bad_time"]).alias("_n_bad_time"),
-        F.count_if(in_batch).alias("_n_in_batch"),
-    )
+    in_window = event_date("time21_5").between(F.date_sub("_date", spec.LOOKBACK_DAYS), F.col("_date"))
+    stages = {
+        "n_records": F.lit(True),
+        "n_window": in_window,
+        "n_filtered": in_window & request_condition(),
+        "n_complete": in_window & request_condition() & complete_condition(),
+    }
+    counted = {"_n_missing": flags["missing_required"], "_n_bad_time": flags["bad_time"], **stages}
+    per_key = records.groupBy("fetch_id", "time21_5").agg(*[F.count_if(c).alias(n) for n, c in counted.items()])
     checks = per_key.groupBy("fetch_id").agg(
-        F.sum("_n_missing").alias("_n_missing"),
-        F.sum("_n_bad_time").alias("_n_bad_time"),
-        F.count_if(F.col("_n_in_batch") > 0).alias("_n_clean"),
+        F.count_if(F.col("n_complete") > 0).alias("_n_clean"), *[F.sum(n).alias(n) for n in counted]
     )
     joined = fetches.join(checks, "fetch_id", "left")
     reason = (
@@ -67,10 +68,11 @@ def fetch_outcomes(responses: DataFrame, spread: bool = True) -> DataFrame:
     )
     return joined.select(
         "fetch_id",
-        F.coalesce(F.col("_date").cast("string"), F.col("process_date")).alias("process_date"),
+        "process_date",
         "_date",
         reason.alias("reason"),
         F.when(reason.isNull(), F.coalesce(F.col("_n_clean"), F.lit(0))).cast("long").alias("n_loaded"),
+        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in stages],
     )
 
 
@@ -91,49 +93,39 @@ def _run_rows(outcomes: DataFrame) -> DataFrame:
 def run_status(responses: DataFrame) -> DataFrame:
     """One run status row per fetch: would the weekly run on it succeed, and how many rows
     would it load."""
-    return _run_rows(fetch_outcomes(responses))
+    return _run_rows(fetch_outcomes(decode_once(responses)))
 
 
-def chosen_fetches(responses: DataFrame) -> DataFrame:
-    """Per process date: the latest fetch with its outcome (``reason`` NULL on success)."""
-    latest = latest_fetch(responses)
-    outcomes = fetch_outcomes(responses).select("fetch_id", "reason", "n_loaded")
-    return latest.join(outcomes, "fetch_id", "left")
+def chosen_fetches(responses: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per process date: the latest fetch with its outcome (``reason`` NULL on success).
+    ``decoded`` holds these fetches."""
+    outcomes = fetch_outcomes(decoded).select("fetch_id", "reason", "n_loaded")
+    return latest_fetch(responses).join(outcomes, "fetch_id", "left")
 
 
 def failed_dates(responses: DataFrame) -> DataFrame:
     """Process dates whose latest fetch cannot be loaded, with the reason."""
-    return chosen_fetches(responses).where(F.col("reason").isNotNull()).select(
-        "process_date", "fetch_id", "reason", F.col("n_fetches").cast("long")
-    )
+    chosen = chosen_fetches(responses, decode_once(latest_responses(responses)))
+    return chosen.where(F.col("reason").isNotNull()).select("process_date", "fetch_id", "reason", F.col("n_fetches").cast("long"))
+
+
+def clean_fetches(decoded: DataFrame, good: DataFrame) -> DataFrame:
+    """The clean batches of the decoded fetches that ``good`` names by ``fetch_id``."""
+    records = explode_records(decoded.join(good.select("fetch_id"), "fetch_id", "left_semi"), ["fetch_id", "_date"])
+    return clean_batches_by_row_date(records, "_date", ["fetch_id"]).drop("fetch_id")
 
 
 def feed_batches(responses: DataFrame) -> DataFrame:
     """The clean batch of every process date whose latest fetch succeeds, in one pass."""
-    good = chosen_fetches(responses).where(F.col("reason").isNull()).select("fetch_id")
-    records = json_records(responses).join(good, "fetch_id", "left_semi")
-    clean = clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"])
-    return clean.drop("fetch_id")
+    decoded = decode_once(latest_responses(responses))
+    return clean_fetches(decoded, fetch_outcomes(decoded).where(F.col("reason").isNull()))
 
 
 def feed_stage_counts(responses: DataFrame) -> DataFrame:
     """Per successful fetch: records, in window, passing the request filters, complete, clean."""
-    good = fetch_outcomes(responses).where(F.col("reason").isNull()).select("fetch_id", "_date", "n_loaded")
-    records = json_records(responses).join(good.select("fetch_id", "_date"), "fetch_id")
-    in_window = event_date("time21_5").between(F.date_sub("_date", spec.LOOKBACK_DAYS), F.col("_date"))
-    filtered = in_window & request_condition()
-    complete = filtered & complete_condition()
-    counts = records.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(in_window).alias("n_window"),
-        F.count_if(filtered).alias("n_filtered"),
-        F.count_if(complete).alias("n_complete"),
-    )
-    return good.join(counts, "fetch_id", "left").select(
-        "fetch_id",
-        F.col("_date").cast("string").alias("process_date"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_records", "n_window", "n_filtered", "n_complete")],
-        F.col("n_loaded").alias("n_clean"),
+    good = fetch_outcomes(decode_once(responses)).where(F.col("reason").isNull())
+    return good.select(
+        "fetch_id", "process_date", "n_records", "n_window", "n_filtered", "n_complete", F.col("n_loaded").alias("n_clean")
     )
 
 
@@ -141,16 +133,13 @@ def feed_backfill_reload(responses: DataFrame, target: TargetTable, runs_locatio
     """Load every successfully fetched week into the target in one job: batches of dates
     whose latest fetch succeeded are replaced; failed dates keep their stored rows.  One
     run status row per date is appended to the runs table."""
-    spark = responses.sparkSession
-    chosen = stage(chosen_fetches(responses), spark, "chosen-fetches")
+    decoded = decode_once(latest_responses(responses))
+    chosen = stage(chosen_fetches(responses, decoded), responses.sparkSession, "chosen-fetches")
     good = chosen.where(F.col("reason").isNull())
     ok_dates = [r[0] for r in good.select("process_date").collect()]
-    records = json_records(responses).join(good.select("fetch_id"), "fetch_id", "left_semi")
-    clean = clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"]).drop("fetch_id")
-    base = target.max_id()
-    staged = with_new_ids(clean, base)
-    written = validate_new_rows(staged)
-    target.replace_batches(staged, ok_dates, staged=True, written=written)
+    staged = with_new_ids(clean_fetches(decoded, good), target.max_id())
+    validate_new_rows(staged)
+    target.replace_batches(staged, ok_dates, arranged=True)
     append_rows(_run_rows(chosen), runs_location, RUNS_SCHEMA)
 
 
@@ -182,8 +171,8 @@ def weekly_cme_etl(
         latest = latest_fetch(mine.drop("body")).collect()
         if latest:
             fetch_id = latest[0]["fetch_id"]
-            one = stage(responses.where(F.col("fetch_id") == F.lit(fetch_id)), spark, "weekly-response")
-            outcome = fetch_outcomes(one, spread=False).collect()[0]
+            decoded = decode_once(responses.where(F.col("fetch_id") == F.lit(fetch_id)))
+            outcome = fetch_outcomes(decoded).collect()[0]
             summary = {
                 "status": "ok" if outcome["reason"] is None else "error",
                 "fetch_id": fetch_id,
@@ -192,12 +181,7 @@ def weekly_cme_etl(
             }
         if summary["status"] == "ok":
             rule_list = load_profile(rules, profile)
-            records = json_records(one, spread=False)
-            clean = stage(
-                clean_batches_by_row_date(records.withColumn("_date", F.to_date("process_date")), "_date", ["fetch_id"]).drop("fetch_id"),
-                spark,
-                "weekly-clean",
-            )
+            clean = stage(clean_fetches(decoded, decoded), spark, "weekly-clean")
             append_rows(alert_rows(rule_counts(clean, rule_list)), alerts_location, ALERTS_SCHEMA)
             reload_batch(target, clean, d)
     except Exception as e:
@@ -208,6 +192,29 @@ def weekly_cme_etl(
     return summary
 
 
+def fetch_and_load(
+    rules: DataFrame,
+    target: TargetTable,
+    process_date: str | dt.date,
+    responses_location: str,
+    runs_location: str,
+    alerts_location: str,
+    profile: str = spec.DEFAULT_PROFILE,
+    transport: Transport | None = None,
+    api_key: str | None = None,
+    endpoint: str = spec.DEFAULT_ENDPOINT,
+) -> dict:
+    """Request the week of process date D from the feed API, keep the answer in the responses
+    table at ``responses_location``, and run :func:`weekly_cme_etl` on exactly that answer."""
+    d = spec.date_text(process_date)
+    day = F.to_date("process_date")
+    request = rules.sparkSession.createDataFrame([(0, d)], "request_id long, process_date string").withColumn(
+        "url", request_url(F.date_sub(day, spec.LOOKBACK_DAYS), day, endpoint)
+    )
+    answer = store_responses(fetch_feed(request, transport, api_key), responses_location)
+    return weekly_cme_etl(answer, rules, target, d, runs_location, alerts_location, profile)
+
+
 def _append_run(spark, summary: dict, process_date: str, runs_location: str) -> None:
     subject = spec.STATUS_OK_SUBJECT if summary["status"] == "ok" else spec.STATUS_ERROR_SUBJECT
     n_loaded = summary["n_loaded"] if summary["status"] == "ok" else None

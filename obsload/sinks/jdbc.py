@@ -37,8 +37,8 @@ def jdbc_append(
     writer.save()
 
 
-def read_jdbc_table(spark, url: str, table: str, properties: dict[str, str] | None = None, max_connections: int = 8) -> DataFrame:
-    """The table read back in target column order; reads are split on ``id`` ranges."""
+def read_jdbc_table(spark, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """The table read back in target column order, through one connection."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from obsload import spec
 from obsload.functions.times import event_timestamp, parse_date_text
 from obsload.operators.filters import complete_condition
+from obsload.sinks.target import stage
 
 _ELEMENTS = T.ArrayType(T.StringType())
 _OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
@@ -109,42 +110,49 @@ def spread_bodies(responses: DataFrame) -> DataFrame:
     return responses.repartition(responses.sparkSession.sparkContext.defaultParallelism, "fetch_id")
 
 
-def typed_records(elements: DataFrame, elem: str = "_elem") -> DataFrame:
-    """Add the 11 declared fields of each raw JSON object in column ``elem``, parsing each
-    record once into a struct and reading the fields from it."""
-    typed = elements.withColumn("_rec", F.from_json(F.col(elem), spec.FEED_SCHEMA))
-    return typed.select("*", *[F.col("_rec")[f].alias(f) for f in spec.FEED_FIELDS]).drop("_rec")
+def decode_bodies(df: DataFrame, status: Column, keep: list[str], keep_raw: bool = False) -> DataFrame:
+    """One row per row of ``df`` (column ``body``): ``keep``, ``gate`` (see
+    :func:`gate_reason`) and ``records``, an array of structs with the declared fields (and
+    ``_elem``, the raw record, with ``keep_raw``); null for rejected bodies.
 
-
-def accepted_elements(df: DataFrame, status: Column, keep: list[str]) -> DataFrame:
-    """One row per element of every accepted body in ``df`` (column ``body``): ``keep``,
-    ``src_seq`` (position from 1) and ``_elem`` (the raw JSON object).  Each body is
-    parsed into its elements once, for the gate and the explode alike."""
+    Each body is split into its elements once and each element parsed once."""
     parsed = df.select(*keep, status.alias("_status"), "body", F.from_json(F.col("body"), _ELEMENTS).alias("_elements"))
-    accepted = gate_reason(F.col("_status"), F.col("body"), F.col("_elements")).isNull()
-    return parsed.select(*keep, F.posexplode(F.when(accepted, F.col("_elements"))).alias("_pos", "_elem")).select(
-        *keep, (F.col("_pos") + 1).cast("long").alias("src_seq"), "_elem"
-    )
+    gated = parsed.select(*keep, "_elements", gate_reason(F.col("_status"), F.col("body"), F.col("_elements")).alias("gate"))
+
+    def record(element: Column) -> Column:
+        fields = F.from_json(element, spec.FEED_SCHEMA).alias("fields")
+        return F.struct(fields, element.alias("_elem")) if keep_raw else F.struct(fields)
+
+    return gated.select(*keep, "gate", F.when(F.col("gate").isNull(), F.transform("_elements", record)).alias("records"))
+
+
+def explode_records(decoded: DataFrame, keep: list[str], keep_raw: bool = False) -> DataFrame:
+    """One row per decoded record: ``keep``, ``src_seq`` (position from 1) and its fields.
+
+    The array is guarded by a condition, as Spark would otherwise decode every body once
+    more to filter out the empty arrays."""
+    accepted = F.when(F.col("gate").isNull(), F.col("records"))
+    rows = decoded.select(*keep, F.posexplode(accepted).alias("_pos", "_record"))
+    fields = [F.col("_record.fields")[f].alias(f) for f in spec.FEED_FIELDS]
+    return rows.select(*keep, (F.col("_pos") + 1).cast("long").alias("src_seq"), *fields, *(["_record._elem"] if keep_raw else []))
+
+
+def decode_responses(responses: DataFrame, keep_raw: bool = False, spread: bool = True) -> DataFrame:
+    """Every response decoded: fetch_id, process_date (``yyyy-MM-dd``, or the raw text when it
+    is not a date), ``_date`` (date or NULL), gate and records.  ``spread`` spreads the bodies
+    over the cluster first (see :func:`spread_bodies`)."""
+    decoded = decode_bodies(spread_bodies(responses) if spread else responses, F.col("status"), ["fetch_id", "process_date"], keep_raw)
+    date = parse_date_text("process_date")
+    return decoded.withColumns({"_date": date, "process_date": F.coalesce(date.cast("string"), F.col("process_date"))})
 
 
 def json_records(responses: DataFrame, keep_raw: bool = False, spread: bool = True) -> DataFrame:
     """One typed row per record of every accepted response.
 
     Columns: fetch_id, process_date (``yyyy-MM-dd`` or NULL), src_seq, the 11 fields
-    (and ``_elem``, the raw record, with ``keep_raw``).  ``spread`` spreads the bodies
-    over the cluster first (see :func:`spread_bodies`).  Each body is parsed into its
-    elements once; the gate and the explode both use that parse."""
-    src = spread_bodies(responses) if spread else responses
-    rows = typed_records(accepted_elements(src, F.col("status"), ["fetch_id", "process_date"]))
-    cols = [
-        "fetch_id",
-        parse_date_text("process_date").cast("string").alias("process_date"),
-        "src_seq",
-        *spec.FEED_FIELDS,
-    ]
-    if keep_raw:
-        cols.append("_elem")
-    return rows.select(*cols)
+    (and ``_elem``, the raw record, with ``keep_raw``)."""
+    rows = explode_records(decode_responses(responses, keep_raw, spread), ["fetch_id", "_date"], keep_raw)
+    return rows.withColumn("_date", F.col("_date").cast("string")).withColumnRenamed("_date", "process_date")
 
 
 def record_flags() -> dict[str, Column]:
@@ -183,7 +191,7 @@ def enforce_schema(responses: DataFrame) -> DataFrame:
 def schema_drift_report(responses: DataFrame) -> DataFrame:
     """Field names and value kinds that accepted records carry, against the declared schema."""
     spark = responses.sparkSession
-    records = json_records(responses, keep_raw=True)
+    records = stage(json_records(responses, keep_raw=True).select("_elem"), spark, "drift-records")
     entries = records.select(F.explode(F.from_json("_elem", _FIELDS)).alias("field", "value"))
     # Numbers with a fraction or an exponent become decimals or doubles.
     is_integer = F.schema_of_variant("value") == "BIGINT"

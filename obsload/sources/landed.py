@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsload import spec
-from obsload.sources.feed import accepted_elements, gate_reason, typed_records
+from obsload.sources.feed import decode_bodies, explode_records, gate_reason
 
 _ID_FROM_PATH = r"(?:fetch_id=|/)([0-9]+)(?:\.json)?(?:/[^/]*)?$"
 
@@ -35,7 +34,7 @@ def landed_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     records: fetch_id, src_seq (position from 1), the 11 declared fields.
     quarantine: fetch_id, path, reason, for files that cannot be read."""
-    records = typed_records(accepted_elements(files, F.lit(200), ["fetch_id"])).select("fetch_id", "src_seq", *spec.FEED_FIELDS)
+    records = explode_records(decode_bodies(files, F.lit(200), ["fetch_id"]), ["fetch_id"])
     quarantine = (
         files.withColumn("reason", gate_reason(F.lit(200), F.col("body")))
         .where(F.col("reason").isNotNull())

@@ -24,7 +24,7 @@ from obsload.functions.times import event_date, event_timestamp, process_dates_f
 from obsload.operators.dedup import keep_first
 from obsload.operators.filters import complete_condition, request_condition
 from obsload.operators.ids import running_aggregate
-from obsload.operators.project import clean_projection
+from obsload.operators.project import clean_projection, truncate_note
 from obsload.operators.quality import Rule, rule_counts
 from obsload.plans.feed_jobs import run_status
 from obsload.sinks.side_tables import RUNS_SCHEMA
@@ -86,11 +86,13 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # -- clean batches ----------------------------------------------------------------------
 def batch_winners(stream: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
-    """Per (process date, event-time text): the row with the lowest ``src_seq`` so far."""
-    rows = stream.where(request_condition() & complete_condition()).withColumn(
+    """Per (process date, event-time text): the row with the lowest ``src_seq`` so far.
+
+    The state holds what a clean batch needs: the feed's fields, with notes as stored."""
+    rows = truncate_note(stream.where(request_condition() & complete_condition())).withColumn(
         "_pd", F.explode(process_dates_for(event_date("time21_5"), first, last))
     )
-    return rows.groupBy("_pd", "time21_5").agg(F.min(F.struct("src_seq", *[c for c in _FIELDS_AFTER_SEQ if c != "time21_5"])).alias("_w"))
+    return rows.groupBy("_pd", "time21_5").agg(F.min(F.struct("src_seq", *[c for c in spec.FEED_FIELDS if c != "time21_5"])).alias("_w"))
 
 
 def _winners_as_clean(updates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obsload import spec
 from obsload.plans import feed_jobs
 from obsload.sinks.side_tables import ALERTS_SCHEMA, RUNS_SCHEMA, read_rows
-from obsload.sinks.target import import_target
+from obsload.sinks.target import TargetTable, import_target
 from obsload.sources import feed, http
 from obsload.sources.landed import load_landed_json
 from obsload.sources.tables import read_loaded, read_rules
@@ -194,6 +194,29 @@ def test_weekly_run_on_empty_array_succeeds_and_empties_the_batch(spark, scratch
     assert read_rows(spark, alerts, ALERTS_SCHEMA).count() == 0
 
 
+def test_fetched_week_reaches_the_target(spark, scratch_dir):
+    # Made-up answers: one record for the requested week, nothing usable for another.
+    def transport(url):
+        known = "startDate=2019-07-07&endDate=2019-07-14&mostAccurateOnly=true" in url and url.endswith("&api_key=made-up-key")
+        return (200, "[" + RECORD.replace("2024-01-10T03:07Z", "2019-07-10T03:07Z") + "}]") if known else (503, "busy")
+
+    t = TargetTable(spark, os.path.join(scratch_dir, "target")).ensure()
+    places = [os.path.join(scratch_dir, n) for n in ("responses", "runs", "alerts")]
+    rules = read_rules(spark, data_dir("sf0.001"))
+    for date, status, reason in [("2019-07-14", "ok", None), ("2019-07-21", "error", "http_503")]:
+        done = feed_jobs.fetch_and_load(rules, t, date, *places, transport=transport, api_key="made-up-key")
+        assert (done["status"], done["reason"]) == (status, reason)
+    assert [(r.datetime_event, r.process_date, r.id) for r in t.read().collect()] == [("2019-07-10T03:07Z", "2019-07-14", 1)]
+    assert sorted(r.fetch_id for r in spark.read.parquet(places[0]).collect()) == [1, 2]
+    assert spark.read.parquet(places[1]).count() == 2
+
+
+def test_filters_on_records_do_not_decode_again(spark):
+    r = responses(spark, [("2019-07-14", 200, "[" + RECORD + "}]")])
+    plan = feed.json_records(r).where("speed > 500 and latitude is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
 def test_malformed_body_fails_and_keeps_the_old_batch(spark, scratch_dir):
     tables = data_dir("sf0.001")
     t = import_target(spark, read_loaded(spark, tables), os.path.join(scratch_dir, "target"))
