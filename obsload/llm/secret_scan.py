@@ -17,7 +17,10 @@ VALUE = r"[A-Za-z0-9+/_.=-]+"
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 # The look-behinds only save the search from trying again within a run.
-IDENTIFIER = r"(?<![A-Za-z_/-])[A-Za-z_/-]{12,}"
+IDENTIFIER = r"(?<![A-Za-z0-9_/-])[A-Za-z0-9_/-]{12,}"
+# Names and paths hold whole words between numbers and capitals.  Keys, which are not to count
+# as ordinary, nearly always have a place with few letters between two.
+SCATTERED = "[0-9][A-Za-z]{1,3}[0-9]|[a-z][A-Z]{1,2}[a-z]{1,2}[A-Z]"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 MIN_ASSIGNED = 8
 KINDS = ["assign", "access", "hex", "random"]
@@ -29,6 +32,9 @@ MIN_RATIO = 1.0
 
 # Observations that a model's prior counts for.
 PRIOR = 50.0
+# Shares of the two models that are uniform.  They bound what a pair that no sample shows can
+# add, however many samples there are.
+EVEN_SECRET, EVEN_ORDINARY = 0.5, 0.02
 
 # Code points of a text in which secrets are blotted out together.
 BLOCK = 4096
@@ -101,23 +107,32 @@ def character_ratios(texts: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of characters, random over ordinary.
 
     ``texts`` has ``text`` and its ``base`` spans.  The labelled samples are the values that
-    the patterns caught, and the long identifiers in the text around them.  A random string
-    may use any alphabet, so half of its model is uniform.  Pairs that identifiers rarely
-    show are as likely there as their second character.  Without samples every ratio is 0."""
+    the patterns caught, and the long identifiers and numbers in the text around them."""
     without = F.regexp_replace("text", f"{ASSIGN_HEAD}{VALUE}|{ACCESS}|{HEX}", " ")
     around = F.when(F.size("base") > 0, without).otherwise(F.col("text"))
     secret = F.transform("base", lambda span: F.struct(F.lit(True).alias("secret"), span["value"].alias("value")))
-    ordinary = F.transform(F.regexp_extract_all(around, F.lit(IDENTIFIER), F.lit(0)), lambda word: F.struct(F.lit(False).alias("secret"), word.alias("value")))
+    identifiers = F.filter(F.regexp_extract_all(around, F.lit(IDENTIFIER), F.lit(0)), lambda word: ~word.rlike(SCATTERED))
+    ordinary = F.transform(identifiers, lambda word: F.struct(F.lit(False).alias("secret"), word.alias("value")))
     samples = texts.select(F.explode(F.concat(secret, ordinary)).alias("sample")).select("sample.*").where(F.length("value") > 1)
     pairs = samples.select("secret", F.explode(character_pairs(F.col("value"))).alias("pair"))
     counts = np.zeros((2, WIDTH, WIDTH))
     for row in pairs.groupBy("secret", "pair").count().collect():  # at most 2 x 68^2 rows
         counts[int(row["secret"]), ALPHABET.find(row["pair"][0]) + 1, ALPHABET.find(row["pair"][1]) + 1] = row["count"]
-    ordinary_pairs, secret_pairs = counts
+    return ratios_of(*counts).ravel().tolist()
+
+
+def ratios_of(ordinary_pairs: np.ndarray, secret_pairs: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratios from the counts of each pair in both kinds of samples.
+
+    A random string may use any alphabet, so half of its model is uniform.  Pairs that
+    identifiers rarely show are about as likely there as their second character.  Without
+    samples every ratio is 0."""
     single = (ordinary_pairs.sum(axis=0) + 1) / (ordinary_pairs.sum() + WIDTH)
-    in_ordinary = (ordinary_pairs + PRIOR * single) / (ordinary_pairs.sum(axis=1, keepdims=True) + PRIOR)
-    in_secrets = 0.5 / WIDTH + 0.5 * (secret_pairs + PRIOR / WIDTH) / (secret_pairs.sum(axis=1, keepdims=True) + PRIOR)
-    return np.log(in_secrets / in_ordinary).ravel().tolist()
+    after_ordinary = (ordinary_pairs + PRIOR * single) / (ordinary_pairs.sum(axis=1, keepdims=True) + PRIOR)
+    after_secret = (secret_pairs + PRIOR / WIDTH) / (secret_pairs.sum(axis=1, keepdims=True) + PRIOR)
+    in_ordinary = EVEN_ORDINARY / WIDTH + (1 - EVEN_ORDINARY) * after_ordinary
+    in_secrets = EVEN_SECRET / WIDTH + (1 - EVEN_SECRET) * after_secret
+    return np.log(in_secrets / in_ordinary)
 
 
 def mean_ratio(value: Column, ratios: list[float]) -> Column:
