@@ -78,24 +78,22 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def free_spans(base: Column, candidates: Column) -> Column:
-    """The ``candidates`` that overlap no ``base`` span, found in one walk over both by start.
-    Neither two candidates nor two base spans of one kind overlap."""
-    spans = F.sort_array(F.concat(base, candidates))
-    none = F.lit(None).cast(SPANS.removeprefix("array<")[:-1])
-    keep = lambda state: F.when(state["held"].isNull(), state["free"]).otherwise(F.array_append(state["free"], state["held"]))
-
-    def step(state: Column, span: Column) -> Column:
-        is_candidate = span["kind"] == KINDS.index("random")
-        is_cut = state["held"]["end"] > span["start"]
-        return F.struct(
-            F.when(is_candidate, state["reach"]).otherwise(F.greatest(state["reach"], span["end"])).alias("reach"),
-            F.when(is_candidate, F.when(span["start"] >= state["reach"], span)).when(~is_cut, state["held"]).otherwise(none).alias("held"),
-            F.when(is_candidate, keep(state)).otherwise(state["free"]).alias("free"),
-        )
+def hide_spans(text: Column, spans: Column) -> Column:
+    """``text`` with as many asterisks in place of the characters of all ``spans``."""
 
-    begin = F.struct(F.lit(0).alias("reach"), none.alias("held"), F.array().cast(SPANS).alias("free"))
-    return F.aggregate(spans, begin, step, keep)
+    def hide(block: Column, number: Column) -> Column:
+        first = number * BLOCK
+        inside = F.filter(spans, lambda span: (span["start"] < first + BLOCK) & (span["end"] > first))
+
+        def blot(rest: Column, span: Column) -> Column:
+            start, end = F.greatest(span["start"] - first, F.lit(0)), F.least(span["end"] - first, F.length(rest))
+            return F.overlay(rest, F.repeat(F.lit("*"), end - start), start + 1)
+
+        return F.aggregate(inside, block, blot)
+
+    # Block by block, as every blot copies what it is made in.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(blocks, hide), "")).otherwise(text)
 
 
 def character_pairs(value: Column) -> Column:
@@ -152,10 +150,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.struct("*").alias("row"))
     texts = texts.withColumn("base", base_spans(F.col("text")))
     ratios = character_ratios(texts)
-    candidates = pattern_spans(F.col("text"), "random", "", CANDIDATE)
+    # No candidate reaches over an asterisk, so what stands beside a base span is judged alone.
+    texts = texts.withColumn("rest", hide_spans(F.col("text"), F.col("base")))
+    candidates = pattern_spans(F.col("rest"), "random", "", CANDIDATE)
     # Strings without letters are numbers and dates.
     is_random = lambda span: span["value"].rlike("[A-Za-z]") & (mean_ratio(span["value"], ratios) >= MIN_RATIO)
-    return texts.withColumn("random", F.filter(free_spans(F.col("base"), candidates), is_random)).select(
+    return texts.withColumn("random", F.filter(candidates, is_random)).select(
         "doc_id", "base", F.sort_array(F.concat("base", "random")).alias("spans"), "row"
     )
 
@@ -169,19 +169,5 @@ def span_list(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every secret's characters replaced by as many asterisks."""
     found = find_secrets(docs, id_col, text_col)
-    text = F.col(f"row.{text_col}")
-
-    def hide(block: Column, number: Column) -> Column:
-        first = number * BLOCK
-        inside = F.filter("spans", lambda span: (span["start"] < first + BLOCK) & (span["end"] > first))
-
-        def blot(rest: Column, span: Column) -> Column:
-            start, end = F.greatest(span["start"] - first, F.lit(0)), F.least(span["end"] - first, F.length(rest))
-            return F.overlay(rest, F.repeat(F.lit("*"), end - start), start + 1)
-
-        return F.aggregate(inside, block, blot)
-
-    # Block by block, as every blot copies what it is made in.
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
-    clean = F.when(F.size("spans") > 0, F.array_join(F.transform(blocks, hide), "")).otherwise(text)
+    clean = hide_spans(F.col(f"row.{text_col}"), F.col("spans"))
     return found.select(*(clean.alias(name) if name == text_col else F.col(f"row.`{name}`") for name in docs.columns))
