@@ -21,7 +21,11 @@ from obsload.llm.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is in a language that the corpus names."""
+    """Documents whose text is in a language that the corpus names, or, if it names none, all
+    that have letters."""
+    has_letters = F.col("text").rlike(r"\p{L}")
+    if docs.where(has_letters & F.col("lang").isNotNull()).isEmpty():
+        return docs.where(has_letters)
     found = identify_languages(docs, F.lit(True), carry=True)
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 

@@ -5,6 +5,9 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from obsload.llm import jobs, sharding, warc
 
@@ -57,3 +60,10 @@ def test_pipeline_runs_end_to_end(spark):
         assert docs.columns == before.columns and 0 < docs.count() <= before.count()
     packed = corpus_pipeline.run(spark, tables)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+@pytest.mark.parametrize("lang, kept", [(None, {1, 2}), ("de", {1, 2, 4})])
+def test_documents_stay_with_and_without_languages(documents, spark, lang, kept):
+    rows = [(1, "der Hund und die Katze"), (2, "東京"), (3, "12 !"), (None, None)] + [(4, "ein Haus")] * (lang is not None)
+    table = documents(rows).withColumn("lang", F.lit(lang).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == kept
