@@ -1,15 +1,31 @@
 """The operators of this package applied to a folder of tables, with production parameters.
 
-Every job is a function of ``(spark, tables_dir)`` over the whole ``documents`` or ``pages``
-table and returns a compact record of its result: ids, counts, spans and digests.
+Every job is a function of ``(spark, tables_dir)`` over the whole ``documents``, ``pages`` or
+``embeddings`` table and returns a compact record of its result: ids, counts, spans and digests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsload.llm import encoding, exact_dedup, language_id, packing, quality, secret_scan, sharding, simhash, token_counts, warc
+from obsload.llm import (
+    encoding,
+    exact_dedup,
+    language_id,
+    packing,
+    quality,
+    ranked_search,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from obsload.session import new_work_dir
 from obsload.sources.tables import table_path
 
@@ -22,6 +38,11 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def is_held_out(id_col: str = "doc_id") -> Column:
+    """Whether a row belongs to the fifth that no model learns from."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % FOLDS == 0
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents as token pieces packed into sequences of 1024, with each piece's place."""
     pieces = packing.cut_pieces(read_documents(spark, tables_dir)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -62,9 +83,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from four fifths of them."""
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % FOLDS == 0
-    found = language_id.identify_languages(read_documents(spark, tables_dir), ~held_out)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "shares")
+    found = language_id.identify_languages(read_documents(spark, tables_dir), ~is_held_out())
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "shares")
 
 
 def mark_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +116,22 @@ def round_trip_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def score_toxic_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of them."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(~is_held_out())
+    scored = toxicity.score_toxicity(read_documents(spark, tables_dir), labels)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def encode_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every usable embedding, what it loses, and a digest of the codebooks."""
+    coded, books = vector_codes.encode_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.add_label_error(coded).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to every benchmark item."""
+    return ranked_search.rank_documents(read_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
