@@ -1,10 +1,11 @@
 """Command line: run one load job with spark-submit or ``python -m obsload``.
 
-    spark-submit obsload/__main__.py weekly   --tables DIR --target DIR --runs DIR --alerts DIR [--date D]
-    spark-submit obsload/__main__.py reload   --tables DIR --target DIR --date D
-    spark-submit obsload/__main__.py backfill --tables DIR --target DIR [--first D --last D] [--job DIR]
+    spark-submit obsload/__main__.py weekly   --tables DIR --target TABLE --location DIR --runs DIR --alerts DIR [--date D]
+    spark-submit obsload/__main__.py reload   --tables DIR --target TABLE --location DIR --date D
+    spark-submit obsload/__main__.py backfill --tables DIR --target TABLE --location DIR [--first D --last D] [--job DIR]
 
-``--tables`` holds the landed tables as ``<name>.parquet``.  ``--date`` defaults to today.
+``--tables`` holds the landed tables as ``<name>.parquet``.  ``--target`` names the catalog
+table to load and ``--location`` the folder for its files.  ``--date`` defaults to today.
 ``weekly --responses DIR`` first requests the week from the feed API, with the access key in
 the environment variable ``CME_FEED_API_KEY`` if it is set, and keeps the answer in DIR;
 without it, the job reads the week from the landed ``feed_responses``.
@@ -34,7 +35,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     for name in ("weekly", "reload", "backfill"):
         s = sub.add_parser(name)
         s.add_argument("--tables", required=True)
-        s.add_argument("--target", required=True)
+        s.add_argument("--target", required=True, help="name of the table in the session's catalog")
+        s.add_argument("--location", required=True, help="folder below which the table's batches are stored")
     weekly = sub.choices["weekly"]
     weekly.add_argument("--date", default=None)
     weekly.add_argument("--runs", required=True)
@@ -52,7 +54,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 def main(argv: list[str] | None = None) -> dict:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"obsload-{args.command}").getOrCreate()
-    table = TargetTable(spark, args.target).ensure()
+    table = TargetTable(spark, args.target, args.location).ensure()
     date = spec.date_text(args.date) if getattr(args, "date", None) else dt.date.today().isoformat()
     if args.command == "weekly" and args.responses:
         result = feed_jobs.fetch_and_load(

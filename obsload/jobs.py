@@ -2,12 +2,14 @@
 
 ``tables_dir`` is a folder holding the landed tables as ``<name>.parquet``.  Jobs that
 write (the target, side tables, streams) work in fresh folders under the session's
-checkpoint folder: the existing target ``cme_loaded`` is first stored there as a
-partitioned table, and the job's result is read back from what it wrote.
+checkpoint folder: the existing target ``cme_loaded`` is first stored there as a new table
+of the catalog, and the job's result is read back from what it wrote.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,14 @@ FIRST = spec.DEFAULT_FIRST_DATE
 LAST = spec.DEFAULT_LAST_DATE
 
 
-def _target(spark: SparkSession, tables_dir: str) -> TargetTable:
-    """A writable copy of the existing target, partitioned by process date."""
-    return import_target(spark, read_loaded(spark, tables_dir), new_work_dir(spark, "target"))
+def _new_name(kind: str) -> str:
+    """A table name that the catalog does not have yet."""
+    return f"{kind}_{uuid.uuid4().hex[:12]}"
+
+
+def _target(spark: SparkSession, tables_dir: str, name: str | None = None) -> TargetTable:
+    """A writable copy of the existing target, as a new table of the catalog."""
+    return import_target(spark, read_loaded(spark, tables_dir), name or _new_name("cme_target"), new_work_dir(spark, "target"))
 
 
 # -- filters and projections over landed analyses ---------------------------------------
@@ -238,6 +245,11 @@ def heavy_cme_ids(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
 
 
 # -- the accumulated target -------------------------------------------------------------
+def select_target(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """The loaded table, read by its name with plain SQL."""
+    return spark.sql(f"SELECT * FROM {_target(spark, tables_dir, name).name}")
+
+
 def ensure_target_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target after creating it if missing; an existing target is left as it is."""
     t = _target(spark, tables_dir)
@@ -443,17 +455,19 @@ def _analyses_stream(spark: SparkSession, tables_dir: str):
 
 def stream_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly clean batches kept current while landed analyses stream in."""
-    out, ckpt = new_work_dir(spark, "stream-clean"), new_work_dir(spark, "stream-clean-ckpt")
-    streams.start_clean_load(_analyses_stream(spark, tables_dir), out, ckpt).awaitTermination()
-    return streams.read_clean_table(spark, out)
+    table = streams.clean_table(spark, _new_name("clean_batches"), new_work_dir(spark, "stream-clean"))
+    streams.start_clean_load(_analyses_stream(spark, tables_dir), table, new_work_dir(spark, "stream-clean-ckpt")).awaitTermination()
+    return table.read()
 
 
 def stream_threshold_counts(spark: SparkSession, tables_dir: str, profile: str = spec.DEFAULT_PROFILE) -> DataFrame:
     """Running alert counts per weekly batch and rule while analyses stream in."""
     rules = quality.load_profile(read_rules(spark, tables_dir), profile)
-    out, counts, ckpt = (new_work_dir(spark, n) for n in ("stream-batches", "stream-counts", "stream-counts-ckpt"))
-    streams.start_clean_load(_analyses_stream(spark, tables_dir), out, ckpt, rules=rules, counts_location=counts).awaitTermination()
-    return streams.read_counts(spark, counts)
+    table = streams.clean_table(spark, _new_name("clean_batches"), new_work_dir(spark, "stream-batches"))
+    counts = streams.counts_table(spark, _new_name("rule_counts"), new_work_dir(spark, "stream-counts"))
+    checkpoint = new_work_dir(spark, "stream-counts-ckpt")
+    streams.start_clean_load(_analyses_stream(spark, tables_dir), table, checkpoint, rules=rules, counts=counts).awaitTermination()
+    return streams.read_counts(counts)
 
 
 def stream_dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

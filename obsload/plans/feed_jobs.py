@@ -18,7 +18,7 @@ from obsload.functions.times import event_date, parse_date_text
 from obsload.operators.filters import complete_condition, request_condition
 from obsload.operators.quality import alert_rows, load_profile, rule_counts
 from obsload.plans.batches import clean_batches_by_row_date
-from obsload.plans.target import reload_batch, validate_new_rows, with_new_ids
+from obsload.plans.target import reload_batch, with_new_ids
 from obsload.sinks.side_tables import ALERTS_SCHEMA, RUNS_SCHEMA, append_rows, status_texts
 from obsload.sinks.target import TargetTable, stage
 from obsload.sources.feed import decode_responses, explode_records, latest_fetch, record_flags, request_url
@@ -137,9 +137,7 @@ def feed_backfill_reload(responses: DataFrame, target: TargetTable, runs_locatio
     chosen = stage(chosen_fetches(responses, decoded), responses.sparkSession, "chosen-fetches")
     good = chosen.where(F.col("reason").isNull())
     ok_dates = [r[0] for r in good.select("process_date").collect()]
-    staged = with_new_ids(clean_fetches(decoded, good), target.max_id())
-    validate_new_rows(staged)
-    target.replace_batches(staged, ok_dates, arranged=True)
+    target.replace_batches(with_new_ids(clean_fetches(decoded, good), target.max_id()), ok_dates, arranged=True)
     append_rows(_run_rows(chosen), runs_location, RUNS_SCHEMA)
 
 

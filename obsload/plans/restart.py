@@ -11,9 +11,8 @@ The job keeps its progress in a folder that is the same for every attempt:
 An attempt first looks for a completed staging of its own target and range that is not
 closed; if there is none, as on a first run or after new data landed, it computes one (the
 target is still untouched at that point, so the ids come out the same).  It then swaps
-in the batches of the range chunk by chunk, skipping dates already marked done.  A chunk
-is committed to the target as a whole, so between attempts a batch is either as it was or
-as its final content.
+in the batches of the range chunk by chunk, skipping dates already marked done.  Between
+attempts a batch is either as it was or as its final content.
 """
 
 from __future__ import annotations
@@ -28,8 +27,9 @@ from pyspark.sql import types as T
 
 from obsload import spec
 from obsload.plans.batches import weekly_clean_batches
-from obsload.plans.target import range_dates, validate_new_rows, with_new_ids
-from obsload.sinks.target import TargetTable, is_missing_path
+from obsload.plans.target import range_dates, with_new_ids
+from obsload.sinks.side_tables import is_missing_path
+from obsload.sinks.target import TargetTable
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -90,7 +90,7 @@ def restart_backfill(
     targets or ranges may share it, and a run after a completed one starts afresh.
     ``stop_after_chunks`` stops the attempt early, as an interruption would."""
     spark = analyses.sparkSession
-    progress = Progress(spark, f"{job_location}/progress", f"{target.location} {spec.date_text(first)} {spec.date_text(last)}")
+    progress = Progress(spark, f"{job_location}/progress", f"{target.name} {spec.date_text(first)} {spec.date_text(last)}")
     staged_at = progress.open_staging()
     if staged_at is None:
         staged_at = f"{job_location}/staged-{uuid.uuid4().hex[:12]}"
@@ -98,7 +98,6 @@ def restart_backfill(
         rows.write.mode("errorifexists").partitionBy("process_date").parquet(staged_at)
         progress.record("staged", [None], staged_at)
     staged = spark.read.schema(spec.TARGET_SCHEMA).parquet(staged_at).select(*spec.TARGET_COLUMNS)
-    validate_new_rows(staged)
 
     done = progress.done_dates(staged_at)
     todo = [d for d in range_dates(first, last) if d not in done]

@@ -16,7 +16,7 @@ from obsload.functions.times import event_time_parts, parse_date_text
 from obsload.operators.dedup import keep_first
 from obsload.operators.ids import assign_dense_ids
 from obsload.plans.batches import date_spine
-from obsload.sinks.target import TargetTable, stage
+from obsload.sinks.target import TargetTable
 
 DATA_COLUMNS = [c for c in spec.TARGET_COLUMNS if c not in ("datetime_event", "id", "process_date")]
 
@@ -28,14 +28,6 @@ def with_new_ids(clean: DataFrame, base: int) -> DataFrame:
     return assign_dense_ids(clean, ["process_date", "datetime_event"], base).select(*spec.TARGET_COLUMNS)
 
 
-def validate_new_rows(rows: DataFrame) -> None:
-    """Refuse rows that would break the target's NOT NULL columns."""
-    nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.TARGET_NOT_NULL]).collect()[0].asDict()
-    bad = {c: n for c, n in nulls.items() if n}
-    if bad:
-        raise ValueError(f"new rows violate NOT NULL columns: {bad}")
-
-
 def range_dates(first: str | dt.date, last: str | dt.date) -> list[str]:
     f, l = spec.as_date(first), spec.as_date(last)
     out = []
@@ -46,29 +38,19 @@ def range_dates(first: str | dt.date, last: str | dt.date) -> list[str]:
 
 
 def reload_batch(target: TargetTable, clean: DataFrame, process_date: str | dt.date) -> None:
-    """Replace batch D with ``clean``: number and validate first, then replace it.
+    """Replace batch D with ``clean`` under new ids.
     An empty ``clean`` leaves batch D empty; other batches never change."""
-    d = spec.date_text(process_date)
-    base = target.max_id()
-    staged = with_new_ids(clean, base)
-    validate_new_rows(staged)
-    target.replace_batches(staged, [d], arranged=True)
+    target.replace_batches(with_new_ids(clean, target.max_id()), [spec.date_text(process_date)], arranged=True)
 
 
 def backfill_reload(target: TargetTable, clean: DataFrame, first: str | dt.date, last: str | dt.date) -> None:
     """Replace every weekly batch of ``[first, last]`` with its rows of ``clean`` in one job."""
-    base = target.max_id()
-    staged = with_new_ids(clean, base)
-    validate_new_rows(staged)
-    target.replace_batches(staged, range_dates(first, last), arranged=True)
+    target.replace_batches(with_new_ids(clean, target.max_id()), range_dates(first, last), arranged=True)
 
 
 def append_batch(target: TargetTable, clean: DataFrame) -> None:
     """Append clean rows with new ids above the largest stored id; stored rows stay."""
-    base = target.max_id()
-    staged = with_new_ids(clean, base)
-    validate_new_rows(staged)
-    target.append(staged, arranged=True)
+    target.append(with_new_ids(clean, target.max_id()), arranged=True)
 
 
 def upsert_rows(stored: DataFrame, clean: DataFrame, process_date: str | dt.date, base: int) -> DataFrame:
@@ -88,10 +70,7 @@ def upsert_rows(stored: DataFrame, clean: DataFrame, process_date: str | dt.date
 def upsert_batch(target: TargetTable, clean: DataFrame, process_date: str | dt.date) -> None:
     """Merge a clean batch into its stored batch."""
     d = spec.date_text(process_date)
-    base = target.max_id()
-    merged = stage(upsert_rows(target.read(), clean, d, base), target.spark, "upsert")
-    validate_new_rows(merged)
-    target.replace_batches(merged, [d])
+    target.replace_batches(upsert_rows(target.read(), clean, d, target.max_id()), [d])
 
 
 def _padded_key(col: str = "process_date"):
@@ -114,15 +93,15 @@ def normalize_keys(rows: DataFrame) -> DataFrame:
 
 def normalize_batch_keys(target: TargetTable) -> None:
     """Repair unpadded batch keys: rewrite the affected padded batches and remove the
-    unpadded ones, all at once; other batches are not rewritten."""
+    unpadded ones; other batches are not rewritten."""
     stored = target.read()
-    parsed, unpadded = _padded_key()
-    bad_keys = [r[0] for r in stored.where(unpadded).select("process_date").distinct().collect()]
+    keys = target.spark.createDataFrame([(key,) for key in target.keys()], "process_date string")
+    bad_keys = [r[0] for r in keys.where(_padded_key()[1]).collect()]
     if not bad_keys:
         return
     fixed_keys = sorted({spec.date_text(k) for k in bad_keys})
     affected = stored.where(F.col("process_date").isin(*bad_keys, *fixed_keys))
-    target.replace_batches(normalize_keys(affected), [*bad_keys, *fixed_keys])
+    target.replace_batches(normalize_keys(affected), [*bad_keys, *fixed_keys], validate=False)
 
 
 def batch_diff(stored: DataFrame, clean: DataFrame, process_date: str | dt.date) -> DataFrame:

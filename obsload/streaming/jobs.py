@@ -108,7 +108,6 @@ def merge_clean_updates(updates: DataFrame, table: TargetTable) -> list[str]:
     touched = sorted(r[0] for r in fresh.select("process_date").distinct().collect())
     if not touched:
         return []
-    table.ensure()
     kept = table.read().where(F.col("process_date").isin(*touched)).join(
         fresh.select("process_date", "datetime_event"), ["process_date", "datetime_event"], "left_anti"
     )
@@ -118,40 +117,43 @@ def merge_clean_updates(updates: DataFrame, table: TargetTable) -> list[str]:
 
 def start_clean_load(
     stream: DataFrame,
-    table_location: str,
+    table: TargetTable,
     checkpoint: str,
     first: str | dt.date = spec.DEFAULT_FIRST_DATE,
     last: str | dt.date = spec.DEFAULT_LAST_DATE,
     rules: list[Rule] | None = None,
-    counts_location: str | None = None,
+    counts: TargetTable | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep every weekly clean batch of ``[first, last]`` current in the table at
-    ``table_location`` (partitioned by process date).  With ``rules``, also keep the
-    per-batch rule counts current in ``counts_location``."""
-    spark = stream.sparkSession
-    table = TargetTable(spark, table_location, schema=CLEAN_SCHEMA)
-    counts = TargetTable(spark, counts_location, schema=COUNTS_SCHEMA, row_key="rule") if counts_location else None
+    """Keep every weekly clean batch of ``[first, last]`` current in ``table`` (see
+    :func:`clean_table`).  With ``rules``, also keep the per-batch rule counts current in
+    ``counts`` (see :func:`counts_table`)."""
+    table.ensure()
 
     def each_batch(updates: DataFrame, batch_id: int) -> None:
         touched = merge_clean_updates(updates, table)
         if counts is not None and touched:
             batches = table.read().where(F.col("process_date").isin(*touched))
             c = rule_counts(batches, rules or []).select(F.col("rule_name").alias("rule"), "n_records", "process_date")
-            counts.ensure().replace_batches(c, touched)
+            counts.replace_batches(c, touched)
 
     writer = batch_winners(stream, first, last).writeStream.outputMode("update").foreachBatch(each_batch)
     return _run(writer, checkpoint, available_now)
 
 
-def read_clean_table(spark: SparkSession, table_location: str) -> DataFrame:
-    return TargetTable(spark, table_location, schema=CLEAN_SCHEMA).read()
+def clean_table(spark: SparkSession, name: str, location: str) -> TargetTable:
+    """The table of clean batches that a stream keeps current."""
+    return TargetTable(spark, name, location, schema=CLEAN_SCHEMA)
+
+
+def counts_table(spark: SparkSession, name: str, location: str) -> TargetTable:
+    """The table of rule counts that a stream keeps current."""
+    return TargetTable(spark, name, location, schema=COUNTS_SCHEMA, row_key="rule").ensure()
 
 
-def read_counts(spark: SparkSession, counts_location: str) -> DataFrame:
+def read_counts(counts: TargetTable) -> DataFrame:
     """Running counts above zero: process_date, rule, n_records."""
-    t = TargetTable(spark, counts_location, schema=COUNTS_SCHEMA, row_key="rule")
-    return t.read().where(F.col("n_records") > 0).select("process_date", "rule", "n_records")
+    return counts.read().where(F.col("n_records") > 0).select("process_date", "rule", "n_records")
 
 
 # -- deduplication by key ---------------------------------------------------------------

@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +13,11 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def new_name() -> str:
+    """A table name that no other test uses."""
+    return f"t_{uuid.uuid4().hex}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="obsload-tests-")

@@ -14,7 +14,7 @@ from obsload.sinks.target import TargetTable, import_target
 from obsload.sources import feed, http
 from obsload.sources.landed import load_landed_json
 from obsload.sources.tables import read_loaded, read_rules
-from tests.conftest import data_dir
+from tests.conftest import data_dir, new_name
 from tests.rows import as_multiset
 
 RECORD = (
@@ -87,7 +87,7 @@ def test_enforce_schema_counts(spark):
 
 def test_weekly_run_failure_leaves_target(spark, scratch_dir):
     tables = data_dir("sf0.001")
-    t = import_target(spark, read_loaded(spark, tables), os.path.join(scratch_dir, "target"))
+    t = import_target(spark, read_loaded(spark, tables), new_name(), os.path.join(scratch_dir, "target"))
     before = as_multiset(t.read().collect())
     bad = responses(spark, [("2019-07-14", 200, "[" + RECORD.replace('"speed": 650', '"speed": null') + "}]")])
     runs, alerts = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "alerts")
@@ -100,7 +100,7 @@ def test_weekly_run_failure_leaves_target(spark, scratch_dir):
 
 def test_weekly_run_success_loads_and_alerts(spark, scratch_dir):
     tables = data_dir("sf0.001")
-    t = import_target(spark, read_loaded(spark, tables), os.path.join(scratch_dir, "target"))
+    t = import_target(spark, read_loaded(spark, tables), new_name(), os.path.join(scratch_dir, "target"))
     fast = RECORD.replace("2024-01-10T03:07Z", "2019-07-10T03:07Z").replace('"speed": 650', '"speed": 1500')
     good = responses(spark, [("2019-07-14", 200, "[" + fast + "}]"), ("2019-7-14", 503, "busy")])
     runs, alerts = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "alerts")
@@ -186,7 +186,7 @@ def test_feed_data_source_reads_one_partition_per_window(spark):
 
 def test_weekly_run_on_empty_array_succeeds_and_empties_the_batch(spark, scratch_dir):
     tables = data_dir("sf0.001")
-    t = import_target(spark, read_loaded(spark, tables), os.path.join(scratch_dir, "target"))
+    t = import_target(spark, read_loaded(spark, tables), new_name(), os.path.join(scratch_dir, "target"))
     runs, alerts = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "alerts")
     summary = feed_jobs.weekly_cme_etl(responses(spark, [("2019-07-14", 200, "[]")]), read_rules(spark, tables), t, "2019-07-14", runs, alerts)
     assert summary == {"status": "ok", "fetch_id": 0, "reason": None, "n_loaded": 0}
@@ -200,7 +200,7 @@ def test_fetched_week_reaches_the_target(spark, scratch_dir):
         known = "startDate=2019-07-07&endDate=2019-07-14&mostAccurateOnly=true" in url and url.endswith("&api_key=made-up-key")
         return (200, "[" + RECORD.replace("2024-01-10T03:07Z", "2019-07-10T03:07Z") + "}]") if known else (503, "busy")
 
-    t = TargetTable(spark, os.path.join(scratch_dir, "target")).ensure()
+    t = TargetTable(spark, new_name(), os.path.join(scratch_dir, "target")).ensure()
     places = [os.path.join(scratch_dir, n) for n in ("responses", "runs", "alerts")]
     rules = read_rules(spark, data_dir("sf0.001"))
     for date, status, reason in [("2019-07-14", "ok", None), ("2019-07-21", "error", "http_503")]:
@@ -219,7 +219,7 @@ def test_filters_on_records_do_not_decode_again(spark):
 
 def test_malformed_body_fails_and_keeps_the_old_batch(spark, scratch_dir):
     tables = data_dir("sf0.001")
-    t = import_target(spark, read_loaded(spark, tables), os.path.join(scratch_dir, "target"))
+    t = import_target(spark, read_loaded(spark, tables), new_name(), os.path.join(scratch_dir, "target"))
     before = as_multiset(t.read().collect())
     runs, alerts = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "alerts")
     summary = feed_jobs.weekly_cme_etl(responses(spark, [("2019-07-14", 200, "[" + RECORD)]), read_rules(spark, tables), t, "2019-07-14", runs, alerts)

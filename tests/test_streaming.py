@@ -12,7 +12,7 @@ from obsload.plans import batches, feed_jobs
 from obsload.operators import dedup, quality
 from obsload.sources.tables import read_analyses, read_responses, read_rules
 from obsload.streaming import jobs as streams
-from tests.conftest import data_dir
+from tests.conftest import data_dir, new_name
 from tests.rows import as_multiset, diff, duck_rows
 from obsload.sql import expected_sql
 
@@ -43,17 +43,18 @@ def tables():
 def test_clean_load_and_counts_match_batch_after_restart(spark, tables, scratch_dir):
     a = read_analyses(spark, tables)
     staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
-    out, counts, ckpt = (os.path.join(scratch_dir, n) for n in ("out", "counts", "ckpt"))
+    out, counts = streams.clean_table(spark, new_name(), os.path.join(scratch_dir, "out")), streams.counts_table(spark, new_name(), os.path.join(scratch_dir, "counts"))
+    ckpt = os.path.join(scratch_dir, "ckpt")
     rules = quality.load_profile(read_rules(spark, tables))
     for part in (range(0, 3), range(3, N_FILES)):
         land_in_order(a, ["landed_at", "src_seq"], staging, landing, only=part)
         stream = streams.read_stream(spark, landing, spec.ANALYSES_SCHEMA, max_files_per_trigger=1)
-        streams.start_clean_load(stream, out, ckpt, rules=rules, counts_location=counts).awaitTermination()
-    got = as_multiset(streams.read_clean_table(spark, out).collect())
+        streams.start_clean_load(stream, out, ckpt, rules=rules, counts=counts).awaitTermination()
+    got = as_multiset(out.read().collect())
     want = as_multiset(batches.weekly_clean_batches(a).collect())
     assert got == want, diff(got, want)
     cols, rows = duck_rows(expected_sql("stream_threshold_counts"), tables)
-    got_counts = as_multiset(streams.read_counts(spark, counts).collect())
+    got_counts = as_multiset(streams.read_counts(counts).collect())
     assert got_counts == as_multiset(rows), diff(got_counts, as_multiset(rows))
 
 

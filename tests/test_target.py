@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from obsload import spec
 from obsload.plans import batches, replay, restart
 from obsload.plans import target as target_jobs
-from obsload.sinks.target import TargetTable, import_target
+from obsload.sinks.target import TargetTable, has_key, import_target
 from obsload.sources.feed import resolve_process_date
 from obsload.sources.tables import read_analyses, read_loaded, read_run_requests
-from tests.conftest import data_dir
+from tests.conftest import data_dir, new_name
 from tests.rows import as_multiset, diff
 
 
@@ -25,7 +25,7 @@ def small(spark):
 
 
 def fresh_target(spark, tables, scratch):
-    return import_target(spark, read_loaded(spark, tables), os.path.join(scratch, "target"))
+    return import_target(spark, read_loaded(spark, tables), new_name(), os.path.join(scratch, "target"))
 
 
 def test_partitioned_write_keeps_keys_as_text(spark, small, scratch_dir):
@@ -65,27 +65,57 @@ def test_reload_with_empty_batch_clears_it(spark, small, scratch_dir):
     assert t.read().where(F.col("process_date") == "2019-07-14").count() == 0
 
 
-def test_stop_before_the_commit_keeps_the_old_batch(spark, scratch_dir, monkeypatch):
-    """A write that stops once its rows are stored changes nothing, and a restart completes it."""
+@pytest.mark.parametrize("published", [0, 1])
+def test_a_stopped_replacement_leaves_whole_batches(spark, scratch_dir, monkeypatch, published):
+    """A stop before or between the swaps leaves old or new batches, and a rerun completes it."""
 
     # Made-up rows.
     def rows(*numbered):
         return spark.createDataFrame([(f"event-{i}", i, d) for i, d in numbered], "datetime_event string, id long, process_date string")
 
-    t = TargetTable(spark, os.path.join(scratch_dir, "t"), schema=rows((1, "")).schema).ensure()
-    assert t.read().count() == 0
-    t.append(rows((1, "2019-07-14"), (2, "2019-07-21"), (3, None)))
+    stored = lambda: {key: sorted(r.id for r in t.read().where(has_key([key])).collect()) for key in t.keys()}
+    t = TargetTable(spark, new_name(), os.path.join(scratch_dir, "t"), schema=rows((1, "")).schema).ensure()
+    assert t.read().count() == 0 and t.max_id() == 0
+    t.append(rows((1, "2019-07-14"), (2, "2019-07-14"), (3, "2019-07-21"), (4, None), (5, "it's \\ a/key=%")))
+    before = stored()
+    assert before == {"2019-07-14": [1, 2], "2019-07-21": [3], None: [4], "it's \\ a/key=%": [5]}
+    new = rows((16, "2019-07-14"), (17, "2019-07-14"), (18, "2019-07-21"))
+    run_sql, swaps = type(spark).sql, []
+
+    def stopping(session, text, *args, **kwargs):
+        if "SET LOCATION" in text:
+            if len(swaps) == published:
+                raise KeyboardInterrupt
+            swaps.append(text)
+        return run_sql(session, text, *args, **kwargs)
+
     with monkeypatch.context() as stopped:
-        stopped.setattr(TargetTable, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        stopped.setattr(type(spark), "sql", stopping)
         with pytest.raises(KeyboardInterrupt):
-            t.replace_batches(rows((4, "2019-07-14")), ["2019-07-14", "2019-07-21"])
-    assert sorted(r.id for r in t.read().collect()) == [1, 2, 3]
-    t.replace_batches(t.read().withColumn("id", F.col("id") + 10), ["2019-07-14"])
-    t.append(rows((5, "2019-07-14"), (6, "2019-07-28")))
-    t.clear_batch("2019-07-21")
-    assert sorted(r.id for r in t.read().collect()) == [3, 5, 6, 11]
-    unused = sorted(r.process_date for r in t.unused_versions().collect())
-    assert unused == ["2019-07-14", "2019-07-14", "2019-07-21"]
+            t.replace_batches(new, ["2019-07-14", "2019-07-21"])
+    after = {"2019-07-14": [16, 17], "2019-07-21": [18]}
+    assert sum(stored()[key] == after[key] for key in after) == published
+    assert all(ids in (before[key], after.get(key)) for key, ids in stored().items())
+    assert t.max_id() == max(i for ids in stored().values() for i in ids)
+    t.replace_batches(new, ["2019-07-14", "2019-07-21"])
+    assert stored() == before | after and t.max_id() == 18
+    t.append(rows((19, "2019-07-21"), (20, "2019-07-28"), (21, None)))
+    t.clear_batch("2019-07-14")
+    assert stored() == {"2019-07-21": [18, 19], "2019-07-28": [20], None: [4, 21], "it's \\ a/key=%": [5]}
+    t.clear_batches([None])
+    assert t.max_id() == 20
+
+
+def test_plain_sql_reads_the_table_by_name(spark, scratch_dir):
+    t = fresh_target(spark, data_dir("odd"), scratch_dir)
+    loaded = read_loaded(spark, data_dir("odd"))
+    select = lambda where="": as_multiset(spark.sql(f"SELECT * FROM {t.name} {where}").collect())
+    assert select() == as_multiset(loaded.collect())
+    for r in loaded.select("process_date").distinct().limit(5).collect():
+        where = "process_date IS NULL" if r[0] is None else f"process_date = '{r[0]}'"
+        assert select(f"WHERE {where}") == as_multiset(loaded.where(where).collect())
+    t.clear_batch("2019-07-14")
+    assert not select("WHERE process_date = '2019-07-14'")
 
 
 def test_invalid_new_rows_leave_target_unchanged(spark, small, scratch_dir):
@@ -140,7 +170,7 @@ def test_restart_after_stop_finishes_the_same_work(spark, small, scratch_dir):
 def test_backfill_again_loads_new_data_and_other_targets(spark, small, scratch_dir):
     a = read_analyses(spark, small)
     first, last, job = "2019-07-07", "2019-07-21", os.path.join(scratch_dir, "job")
-    one, two = (TargetTable(spark, os.path.join(scratch_dir, name)).ensure() for name in ("one", "two"))
+    one, two = (TargetTable(spark, new_name(), os.path.join(scratch_dir, name)).ensure() for name in ("one", "two"))
     early = a.where(F.col("time21_5") < "2019-07-12")
     restart.restart_backfill(early, one, first, last, job)
     before = one.read().count()
@@ -181,7 +211,7 @@ def test_upsert_keeps_smallest_stored_id(spark, small, scratch_dir):
 def test_target_columns_are_declared_order(spark, small, scratch_dir):
     t = fresh_target(spark, small, scratch_dir)
     assert t.read().columns == spec.TARGET_COLUMNS
-    t2 = TargetTable(spark, os.path.join(scratch_dir, "new")).ensure()
+    t2 = TargetTable(spark, new_name(), os.path.join(scratch_dir, "new")).ensure()
     assert t2.read().count() == 0 and t2.exists()
 
 
