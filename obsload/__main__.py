@@ -19,6 +19,7 @@ import datetime as dt
 import json
 import os
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,7 @@ from obsload import spec
 from obsload.plans import batches, feed_jobs, restart, target
 from obsload.session import job_dir
 from obsload.sinks.target import TargetTable
+from obsload.sources.http import fetch_feed
 from obsload.sources.tables import read_analyses, read_responses, read_rules
 
 
@@ -59,7 +61,7 @@ def main(argv: list[str] | None = None) -> dict:
     if args.command == "weekly" and args.responses:
         result = feed_jobs.fetch_and_load(
             read_rules(spark, args.tables), table, date, args.responses, args.runs, args.alerts, args.profile,
-            api_key=os.environ.get("CME_FEED_API_KEY"),
+            fetch=partial(fetch_feed, api_key=os.environ.get("CME_FEED_API_KEY")),
         )
     elif args.command == "weekly":
         result = feed_jobs.weekly_cme_etl(

@@ -296,6 +296,22 @@ def backfill_reload(spark: SparkSession, tables_dir: str, first: str = FIRST, la
     return t.read()
 
 
+def refresh_new_arrivals(
+    spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST, since: str = "2025-01-01T00:00"
+) -> DataFrame:
+    """The target after replacing the weekly batches that analyses landed since ``since`` change."""
+    t = _target(spark, tables_dir)
+    target_jobs.refresh_new_arrivals(t, read_analyses(spark, tables_dir), first, last, since)
+    return t.read()
+
+
+def repair_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target after repairing batch keys, double loads and event dates."""
+    t = _target(spark, tables_dir)
+    target_jobs.repair_target(t, new_work_dir(spark, "target-quarantine"))
+    return t.read()
+
+
 def restart_backfill(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST, job_location: str | None = None) -> DataFrame:
     """backfill_reload run as a resumable job that records its progress in ``job_location``,
     by default a new folder."""
@@ -441,6 +457,20 @@ def weekly_cme_etl(spark: SparkSession, tables_dir: str, process_date: str = D)
     return t.read()
 
 
+def fetch_weekly_load(spark: SparkSession, tables_dir: str, process_date: str = D) -> DataFrame:
+    """The target after requesting the week of ``process_date`` and loading the answer.
+    Without a network the recorded responses answer."""
+    t = _target(spark, tables_dir)
+    feed_jobs.fetch_and_load(
+        read_rules(spark, tables_dir),
+        t,
+        process_date,
+        *(new_work_dir(spark, place) for place in ("responses", "runs", "alerts")),
+        fetch=lambda requests: http.replay_responses(requests, read_responses(spark, tables_dir)),
+    )
+    return t.read()
+
+
 def replay_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target after applying every run request in order."""
     t = _target(spark, tables_dir)

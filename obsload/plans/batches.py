@@ -29,8 +29,8 @@ def _with_single_window(df: DataFrame, process_date: str | dt.date, lookback: in
     return df.where(window_condition("time21_5", d, lookback)).withColumn("_pd", F.lit(d))
 
 
-def _with_weekly_windows(df: DataFrame, first: str | dt.date, last: str | dt.date, lookback: int) -> DataFrame:
-    """One row per (row, process date whose window holds it)."""
+def rows_in_weekly_windows(df: DataFrame, first: str | dt.date, last: str | dt.date, lookback: int = spec.LOOKBACK_DAYS) -> DataFrame:
+    """One row per row and process date ``_pd`` whose window holds it."""
     dates = process_dates_for(event_date("time21_5"), first, last, lookback)
     return df.withColumn("_pd", F.explode(dates))
 
@@ -43,9 +43,9 @@ def _narrow(df: DataFrame, note_length: int, keep: list[str] = ()) -> DataFrame:
     return df.select(*keep, "_pd", "src_seq", *fields, F.substring("note", 1, note_length).alias("note"))
 
 
-def _dedup_and_project(df: DataFrame, note_length: int) -> DataFrame:
-    kept = keep_first(_narrow(df, note_length), ["_pd", "time21_5"])
-    return clean_projection(kept, F.col("_pd").cast("string"), note_length)
+def _dedup_and_project(df: DataFrame, note_length: int, keep: list[str] = ()) -> DataFrame:
+    kept = keep_first(_narrow(df, note_length, keep), ["_pd", "time21_5"])
+    return clean_projection(kept, F.col("_pd").cast("string"), note_length, keep)
 
 
 def clean_batch(
@@ -71,12 +71,15 @@ def weekly_clean_batches(
     min_half_angle: float = spec.MIN_HALF_ANGLE,
     catalog: str = spec.CATALOG_ALL,
     note_length: int = spec.NOTE_LENGTH,
+    keep: list[str] = (),
 ) -> DataFrame:
     """Every weekly clean batch from ``first`` to ``last`` (steps of 7 days), unioned.
 
-    Equals the union of :func:`clean_batch` over the dates; deduplication is per batch."""
+    Equals the union of :func:`clean_batch` over the dates; deduplication is per batch.
+    ``keep`` names columns of the analyses to put before the clean ones, such as when the
+    rows that survived had landed."""
     rows = analyses.where(request_condition(min_speed, min_half_angle, catalog) & complete_condition())
-    return _dedup_and_project(_with_weekly_windows(rows, first, last, lookback), note_length)
+    return _dedup_and_project(rows_in_weekly_windows(rows, first, last, lookback), note_length, keep)
 
 
 def batch_preview(clean: DataFrame, n: int = 20) -> DataFrame:
@@ -124,7 +127,7 @@ def stage_counts(
     One scan: counts are first combined per (batch, event-time text), which also tells
     whether the key survives into the clean batch, then summed per batch."""
     spark = analyses.sparkSession
-    windowed = _with_weekly_windows(analyses.select("time21_5", *[c for c in spec.FEED_FIELDS if c != "time21_5"]), first, last, lookback)
+    windowed = rows_in_weekly_windows(analyses.select("time21_5", *[c for c in spec.FEED_FIELDS if c != "time21_5"]), first, last, lookback)
     filtered = request_condition()
     complete = filtered & complete_condition()
     per_key = windowed.groupBy("_pd", "time21_5").agg(
@@ -153,7 +156,7 @@ def rows_reaching_dedup(
 ) -> DataFrame:
     """Rows, with their process date ``_pd``, that reach deduplication in some weekly batch."""
     rows = analyses.where(request_condition() & complete_condition())
-    return _with_weekly_windows(rows, first, last, lookback)
+    return rows_in_weekly_windows(rows, first, last, lookback)
 
 
 def duplicate_groups(

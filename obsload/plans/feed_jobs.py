@@ -9,6 +9,7 @@ the body as ``src_seq``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ from obsload import spec
 from obsload.functions.times import event_date, parse_date_text
 from obsload.operators.filters import complete_condition, request_condition
 from obsload.operators.quality import alert_rows, load_profile, rule_counts
-from obsload.plans.batches import clean_batches_by_row_date
+from obsload.plans.batches import clean_batches_by_row_date, date_spine
 from obsload.plans.target import reload_batch, with_new_ids
 from obsload.sinks.side_tables import ALERTS_SCHEMA, RUNS_SCHEMA, append_rows, status_texts
 from obsload.sinks.target import TargetTable, stage
 from obsload.sources.feed import decode_responses, explode_records, latest_fetch, record_flags, request_url
-from obsload.sources.http import Transport, fetch_feed, store_responses
+from obsload.sources.http import fetch_feed, store_responses
+
+# Answers requests (request_id, process_date, url) with status, fetched_at and body.
+Fetch = Callable[[DataFrame], DataFrame]
 
 
 def decode_once(responses: DataFrame) -> DataFrame:
@@ -198,19 +202,46 @@ def fetch_and_load(
     runs_location: str,
     alerts_location: str,
     profile: str = spec.DEFAULT_PROFILE,
-    transport: Transport | None = None,
-    api_key: str | None = None,
+    fetch: Fetch = fetch_feed,
     endpoint: str = spec.DEFAULT_ENDPOINT,
 ) -> dict:
     """Request the week of process date D from the feed API, keep the answer in the responses
     table at ``responses_location``, and run :func:`weekly_cme_etl` on exactly that answer."""
-    d = spec.date_text(process_date)
-    day = F.to_date("process_date")
-    request = rules.sparkSession.createDataFrame([(0, d)], "request_id long, process_date string").withColumn(
-        "url", request_url(F.date_sub(day, spec.LOOKBACK_DAYS), day, endpoint)
+    request = week_requests(date_spine(rules.sparkSession, process_date, process_date), endpoint)
+    answer = store_responses(fetch(request), responses_location)
+    return weekly_cme_etl(answer, rules, target, process_date, runs_location, alerts_location, profile)
+
+
+def week_requests(dates: DataFrame, endpoint: str = spec.DEFAULT_ENDPOINT) -> DataFrame:
+    """The feed request for the week of each ``process_date`` (a date)."""
+    day = F.col("process_date")
+    return dates.select(
+        F.datediff(day, F.lit(dt.date(1970, 1, 1))).cast("long").alias("request_id"),
+        day.cast("string").alias("process_date"),
+        request_url(F.date_sub(day, spec.LOOKBACK_DAYS), day, endpoint).alias("url"),
     )
-    answer = store_responses(fetch_feed(request, transport, api_key), responses_location)
-    return weekly_cme_etl(answer, rules, target, d, runs_location, alerts_location, profile)
+
+
+def catch_up_missing_weeks(
+    target: TargetTable,
+    first: str | dt.date,
+    last: str | dt.date,
+    responses_location: str,
+    runs_location: str,
+    fetch: Fetch = fetch_feed,
+    endpoint: str = spec.DEFAULT_ENDPOINT,
+    parallel_requests: int = 8,
+) -> None:
+    """Request every week of ``[first, last]`` that has no batch, and load those that succeed.
+
+    All weeks are requested and loaded in one job; one that fails leaves the others alone and
+    is requested again next time.  A batch stored under another spelling of its date counts.
+    The answers are kept in the responses table and each week gets a run status row."""
+    spark = target.spark
+    stored = spark.createDataFrame([(key,) for key in target.keys()], "key string").select(parse_date_text("key").alias("process_date"))
+    missing = date_spine(spark, first, last).join(stored, "process_date", "left_anti")
+    answers = store_responses(fetch(week_requests(missing, endpoint).repartition(parallel_requests)), responses_location)
+    feed_backfill_reload(answers, target, runs_location)
 
 
 def _append_run(spark, summary: dict, process_date: str, runs_location: str) -> None:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsload import spec
-from obsload.functions.times import event_time_parts, parse_date_text
+from obsload.functions.times import event_time_parts, parse_date_text, sunday_on_or_after
 from obsload.operators.dedup import keep_first
 from obsload.operators.ids import assign_dense_ids
-from obsload.plans.batches import date_spine
-from obsload.sinks.target import TargetTable
+from obsload.plans.batches import date_spine, weekly_clean_batches
+from obsload.sinks.target import TargetTable, has_key, stage
 
 DATA_COLUMNS = [c for c in spec.TARGET_COLUMNS if c not in ("datetime_event", "id", "process_date")]
 
@@ -48,6 +48,20 @@ def backfill_reload(target: TargetTable, clean: DataFrame, first: str | dt.date,
     target.replace_batches(with_new_ids(clean, target.max_id()), range_dates(first, last), arranged=True)
 
 
+def refresh_new_arrivals(target: TargetTable, analyses: DataFrame, first: str | dt.date, last: str | dt.date, since: str) -> None:
+    """Replace the weekly batches of ``[first, last]`` that analyses landed at or after ``since``
+    (a UTC time) have changed.
+
+    Arrivals that are filtered out, or lose deduplication to an earlier analysis, change
+    nothing, so a batch counts only if its clean rows include a new one."""
+    clean = stage(weekly_clean_batches(analyses, first, last, keep=["landed_at"]), target.spark, "refresh-clean")
+    is_new = F.col("landed_at") >= F.lit(since).cast("timestamp_ntz")
+    changed = [r[0] for r in clean.where(is_new).select("process_date").distinct().collect()]  # at most one per week
+    if changed:
+        rows = clean.drop("landed_at").where(F.col("process_date").isin(changed))
+        target.replace_batches(with_new_ids(rows, target.max_id()), changed, arranged=True)
+
+
 def append_batch(target: TargetTable, clean: DataFrame) -> None:
     """Append clean rows with new ids above the largest stored id; stored rows stay."""
     target.append(with_new_ids(clean, target.max_id()), arranged=True)
@@ -104,6 +118,50 @@ def normalize_batch_keys(target: TargetTable) -> None:
     target.replace_batches(normalize_keys(affected), [*bad_keys, *fixed_keys], validate=False)
 
 
+def repaired(stored: DataFrame) -> DataFrame:
+    """``stored`` with the batch key, date and time that each row should have; ``_old_key`` is
+    the key it has and ``_wrong`` tells whether anything changed.
+
+    A key that names a date is written ``yyyy-MM-dd``; any other becomes the first Sunday on or
+    after the event.  Rows whose event time does not parse keep everything and are wrong."""
+    parts = event_time_parts("datetime_event")
+    key = F.coalesce(parse_date_text("process_date"), sunday_on_or_after(parts["date"])).cast("string")
+    new = {"process_date": key, "date_event": parts["date_event"], "time_event": parts["time_event"]}
+    good = F.lit(True)
+    for name, value in new.items():
+        good = good & F.col(name).eqNullSafe(value)
+    readable = parts["date"].isNotNull()
+    return stored.select(
+        *[F.when(readable, new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in stored.columns],
+        F.col("process_date").alias("_old_key"),
+        (~(readable & good)).alias("_wrong"),
+        readable.alias("_readable"),
+    )
+
+
+def repair_target(target: TargetTable, quarantine_location: str) -> None:
+    """Repair broken batch keys, double loads and wrong event dates, and move rows whose event
+    time does not parse to the quarantine table, which gets them first.
+
+    Each batch then holds one row per event-time text, the one with the highest id.  Only
+    batches with something to repair are written; repairing again changes nothing."""
+    rows = repaired(target.read())
+    # Which batches are affected is found without their texts and measures.
+    per_event = rows.groupBy("_readable", "process_date", "datetime_event").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_wrong").alias("_n_wrong")
+    )
+    touched = per_event.where((F.col("_n_wrong") > 0) | (F.col("_n") > 1)).select("process_date")
+    moved = rows.where(~F.col("_old_key").eqNullSafe(F.col("process_date"))).select("_old_key")
+    keys = {r[0] for r in touched.union(moved).distinct().collect()}  # batches, old and new
+    if not keys:
+        return
+    affected = rows.where(has_key(keys))
+    unreadable = affected.where(~F.col("_readable")).select(*spec.TARGET_COLUMNS)
+    unreadable.write.mode("append").parquet(quarantine_location)
+    kept = keep_first(affected.where("_readable"), ["process_date", "datetime_event"], [F.col("id").desc()])
+    target.replace_batches(kept.select(*spec.TARGET_COLUMNS), keys, validate=False)
+
+
 def batch_diff(stored: DataFrame, clean: DataFrame, process_date: str | dt.date) -> DataFrame:
     """Per event-time text of batch D, stored or new: added, removed, changed or same."""
     d = spec.date_text(process_date)

@@ -116,7 +116,8 @@ class TargetTable:
 
         An explicit partition count keeps the write spread over tasks: left to adaptive
         coalescing, a small write of many batches would create every file in one task."""
-        rows = rows.select(*self.columns).withColumn("process_date", F.nullif("process_date", F.lit("")))
+        rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        rows = rows.withColumn("process_date", F.nullif("process_date", F.lit("")))
         if not arranged:
             order = ["process_date"] + ([self.row_key] if self.row_key else [])
             rows = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *order)

@@ -76,13 +76,14 @@ def fetch_feed(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for rid, pdate, url in zip(batch["request_id"], batch["process_date"], batch["url"]):
-                full = url if not api_key else f"{url}&api_key={api_key}"
-                status, body = send(full)
+                try:
+                    status, body = send(url if not api_key else f"{url}&api_key={api_key}")
+                except OSError:  # the network's errors; one request must not fail the others
+                    status, body = None, None
                 now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                out.append((rid, pdate, url, status, now, body))
-            yield pd.DataFrame(out, columns=[f.name for f in FETCHED_SCHEMA.fields]).astype({"status": "Int32"})
+                answer = (rid, pdate, url, status, now, body)
+                yield pd.DataFrame([answer], columns=[f.name for f in FETCHED_SCHEMA.fields]).astype({"status": "Int32"})
 
     if partitions:
         requests = requests.repartition(partitions)
@@ -92,15 +93,11 @@ def fetch_feed(
 def replay_responses(requests: DataFrame, recorded: DataFrame) -> DataFrame:
     """Answer requests from recorded responses: the latest recording of each URL, or a
     NULL status and body when the URL was never recorded."""
-    latest = recorded.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "status", "body")).alias("_r"))
-    return requests.join(latest, "url", "left").select(
-        "request_id",
-        "process_date",
-        "url",
-        F.col("_r.status").alias("status"),
-        F.col("_r.fetched_at").alias("fetched_at"),
-        F.col("_r.body").alias("body"),
-    )
+    latest = recorded.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_r")).select("url", "_r.fetch_id")
+    # Bodies take part only once it is known which ones answer.
+    answers = recorded.select("fetch_id", "status", "fetched_at", "body")
+    chosen = requests.join(latest, "url", "left").join(answers, "fetch_id", "left")
+    return chosen.select("request_id", "process_date", "url", "status", "fetched_at", "body")
 
 
 def store_responses(fetched: DataFrame, location: str) -> DataFrame:

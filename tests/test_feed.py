@@ -4,6 +4,7 @@ Every response body and URL below is made up for the test."""
 
 import datetime as dt
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -204,13 +205,34 @@ def test_fetched_week_reaches_the_target(spark, scratch_dir):
     places = [os.path.join(scratch_dir, n) for n in ("responses", "runs", "alerts")]
     rules = read_rules(spark, data_dir("sf0.001"))
     for date, status, reason in [("2019-07-14", "ok", None), ("2019-07-21", "error", "http_503")]:
-        done = feed_jobs.fetch_and_load(rules, t, date, *places, transport=transport, api_key="made-up-key")
+        done = feed_jobs.fetch_and_load(rules, t, date, *places, fetch=partial(http.fetch_feed, transport=transport, api_key="made-up-key"))
         assert (done["status"], done["reason"]) == (status, reason)
     assert [(r.datetime_event, r.process_date, r.id) for r in t.read().collect()] == [("2019-07-10T03:07Z", "2019-07-14", 1)]
     assert sorted(r.fetch_id for r in spark.read.parquet(places[0]).collect()) == [1, 2]
     assert spark.read.parquet(places[1]).count() == 2
 
 
+def test_missing_weeks_are_caught_up_apart(spark, scratch_dir):
+    # Made-up answers: the second week fails, and the connection for the third one breaks.
+    def transport(url):
+        if "endDate=2019-07-14" in url:
+            return 503, "busy"
+        if "endDate=2019-07-21" in url:
+            raise ConnectionResetError
+        return 200, "[" + ", ".join(RECORD.replace("2024-01-10", day) + "}" for day in ("2019-07-03", "2019-07-24")) + "]"
+
+    t = TargetTable(spark, new_name(), os.path.join(scratch_dir, "target")).ensure()
+    stored = spark.createDataFrame([("2019-06-30T00:00Z", 7, "2019-6-30")], "datetime_event string, id long, process_date string")
+    t.append(stored.select(*[F.col(c) if c in stored.columns else F.lit(None).alias(c) for c in t.columns]), validate=False)
+    places = [os.path.join(scratch_dir, n) for n in ("responses", "runs")]
+    for runs in (4, 6):
+        feed_jobs.catch_up_missing_weeks(t, "2019-06-30", "2019-07-28", *places, fetch=partial(http.fetch_feed, transport=transport))
+        assert sorted((r.process_date, r.id) for r in t.read().collect()) == [("2019-07-07", 8), ("2019-07-28", 9), ("2019-6-30", 7)]
+        assert spark.read.parquet(places[0]).count() == spark.read.parquet(places[1]).count() == runs
+    failed = spark.read.parquet(places[1]).where("status = 'error'").groupBy("process_date").count().collect()
+    assert sorted(map(tuple, failed)) == [("2019-07-14", 2), ("2019-07-21", 2)]
+
+
 def test_filters_on_records_do_not_decode_again(spark):
     r = responses(spark, [("2019-07-14", 200, "[" + RECORD + "}]")])
     plan = feed.json_records(r).where("speed > 500 and latitude is not null")._jdf.queryExecution().optimizedPlan().toString()

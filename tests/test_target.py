@@ -1,5 +1,6 @@
 """The partitioned target: replace, clear, append, restart and replay."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,6 +13,7 @@ from obsload.sinks.target import TargetTable, has_key, import_target
 from obsload.sources.feed import resolve_process_date
 from obsload.sources.tables import read_analyses, read_loaded, read_run_requests
 from tests.conftest import data_dir, new_name
+from tests.helpers import analyses_df, analysis
 from tests.rows import as_multiset, diff
 
 
@@ -224,3 +226,36 @@ def test_weekly_backfill_is_the_union_of_single_weeks(spark, small):
         union = one if union is None else union.unionByName(one)
     got = as_multiset(batches.weekly_clean_batches(a, first, last).collect())
     assert got == as_multiset(union.collect())
+
+
+def test_refresh_touches_changed_batches_only_and_repeats(spark, scratch_dir):
+    base = {"time21_5": "2019-07-10T03:07Z", "landed_at": dt.datetime(2019, 7, 11)}
+    late = {"landed_at": dt.datetime(2020, 1, 1)}
+    rows = [
+        analysis(src_seq=1, **base),
+        analysis(src_seq=2, **base | late),  # loses to the first
+        analysis(src_seq=3, **base | late | {"time21_5": "2019-07-11T00:00Z", "speed": 1.0}),  # filtered out
+        analysis(src_seq=4, **base | late | {"time21_5": "2019-07-17T00:00Z"}),
+    ]
+    t = TargetTable(spark, new_name(), os.path.join(scratch_dir, "t")).ensure()
+    old = batches.clean_batch(analyses_df(spark, rows[:1]), "2019-07-14").withColumn("note", F.lit("as loaded"))
+    target_jobs.append_batch(t, old)
+    for first_id in (2, 3):
+        target_jobs.refresh_new_arrivals(t, analyses_df(spark, rows), "2019-07-07", "2019-07-28", "2019-12-31T23:59")
+        found = sorted((r.process_date, r.datetime_event, r.note, r.id) for r in t.read().collect())
+        assert found == [("2019-07-14", "2019-07-10T03:07Z", "as loaded", 1), ("2019-07-21", "2019-07-17T00:00Z", "ok", first_id)]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_repair_is_complete_and_repeats(spark, scratch_dir, tables):
+    t = fresh_target(spark, data_dir(tables), scratch_dir)
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    unreadable = t.read().limit(1).withColumn("datetime_event", F.lit("2019-02-30T00:00Z")).withColumn("id", F.lit(-1).cast("long"))
+    t.append(unreadable)
+    target_jobs.repair_target(t, quarantine)
+    once = as_multiset(t.read().collect())
+    target_jobs.repair_target(t, quarantine)
+    assert as_multiset(t.read().collect()) == once
+    assert [r.id for r in spark.read.parquet(quarantine).where("id < 0").collect()] == [-1]
+    audit = {r.check_name: r.n_rows for r in target_jobs.target_audit(t.read()).collect()}
+    assert [audit[c] for c in ("null_batch", "unpadded_batch", "double_loaded", "date_mismatch")] == [0] * 4
