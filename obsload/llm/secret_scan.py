@@ -2,12 +2,15 @@
 
 Three patterns find assigned passwords and tokens, access key ids and long hexadecimal
 strings.  Other strings are compared under two first-order Markov models of characters, one
-trained on the values that the patterns caught and one on the corpus's long identifiers; a
-string that looks much more like the former is reported as ``random``.
+trained on the values that the patterns caught and one on the corpus's words; a string that
+looks much more like the former is reported as ``random``.
+Capitals count as small letters, so that prose tells what is usual in names of any style.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +19,29 @@ ASSIGN_HEAD = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 VALUE = r"[A-Za-z0-9+/_.=-]+"
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-# The look-behinds only save the search from trying again within a run.
-IDENTIFIER = r"(?<![A-Za-z0-9_/-])[A-Za-z0-9_/-]{12,}"
-# Names and paths hold whole words between numbers and capitals.  Keys, which are not to count
-# as ordinary, nearly always have a place with few letters between two.
-SCATTERED = "[0-9][A-Za-z]{1,3}[0-9]|[a-z][A-Z]{1,2}[a-z]{1,2}[A-Z]"
+# Words, alone or inside identifiers.  Keys hardly ever hold so many small letters in a row.
+ORDINARY = "[A-Za-z][a-z]{4,}"
+# The look-behind only saves the search from trying again within a run.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 MIN_ASSIGNED = 8
 KINDS = ["assign", "access", "hex", "random"]
 
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
 WIDTH = len(ALPHABET) + 1
 # Least mean log-likelihood ratio per pair of characters, in nats, for a random string.
-MIN_RATIO = 1.0
+MIN_RATIO = 0.75
 
 # Observations that a model's prior counts for.
 PRIOR = 50.0
 # Shares of the two models that are uniform.  They bound what a pair that no sample shows can
 # add, however many samples there are.
-EVEN_SECRET, EVEN_ORDINARY = 0.5, 0.02
+EVEN_SECRET, EVEN_ORDINARY = 0.5, 0.01
 
-# Code points of a text in which secrets are blotted out together.
-BLOCK = 4096
+# Code points of a text in which secrets are blotted out together, and blocks that first share
+# a selection of the secrets there.
+BLOCK, REGION = 4096, 64
+# Matches whose positions are counted up together.
+CHUNK = 64
 
 MARK, OTHER = "\x01", "\x02"
 SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
@@ -53,19 +57,39 @@ def pattern_spans(text: Column, kind: str, head: str, body: str, min_body: int =
     marked = F.regexp_replace(F.translate(text, MARK, OTHER), f"({head})({body})", f"{MARK}$1{MARK}$2{MARK}")
     none = F.array().cast(SPANS)
 
-    def step(state: Column, part: Column) -> Column:
-        at = state["at"] + F.length(part)
-        span = F.struct(state["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), at.alias("end"), part.alias("value"))
-        is_match = (state["turn"] == 2) & (F.length(part) >= min_body)
-        return F.struct(
-            at.alias("at"),
-            F.when(state["turn"] == 0, at).otherwise(state["start"]).alias("start"),
-            ((state["turn"] + 1) % 3).alias("turn"),
-            F.when(is_match, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
-        )
+    def ends(lengths: Column, begin: Column) -> Column:
+        """``begin`` and the sums of it and the first one, two, ... lengths."""
+        return F.aggregate(lengths, F.array(begin), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+    def spans_of(parts: Column) -> Column:
+        # Appending copies a list, so positions are counted up in chunks of bounded length.
+        chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / (3 * CHUNK)).cast("int")), lambda i: F.slice(parts, i * 3 * CHUNK + 1, 3 * CHUNK))
+        return bound(chunks, lambda chunks: F.flatten(F.zip_with(chunks, ends(F.transform(chunks, total), F.lit(0)), spans_in)))
+
+    def total(chunk: Column) -> Column:
+        return F.aggregate(chunk, F.lit(0), lambda n, part: n + F.length(part))
+
+    def spans_in(chunk: Column, begin: Column) -> Column:
+        def of_match(at: Column, i: Column) -> Column:
+            return F.struct(
+                F.element_at(at, 3 * i + 2).alias("start"),
+                F.lit(KINDS.index(kind)).alias("kind"),
+                F.element_at(at, 3 * i + 4).alias("end"),
+                F.element_at(chunk, 3 * i + 3).alias("value"),
+            )
+
+        matches = F.sequence(F.lit(0), F.floor(F.size(chunk) / 3).cast("int") - 1, F.lit(1))
+        found = lambda at: F.when(F.size(chunk) >= 3, F.transform(matches, lambda i: of_match(at, i))).otherwise(none)
+        # The list of chunk ends is one longer than that of chunks.
+        return F.when(chunk.isNotNull(), bound(ends(F.transform(chunk, F.length), begin), found)).otherwise(none)
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("start"), F.lit(0).alias("turn"), none.alias("spans"))
-    return F.when(text.rlike(head + body), F.aggregate(F.split(marked, MARK), begin, step)["spans"]).otherwise(none)
+    long_enough = lambda span: F.length(span["value"]) >= min_body
+    return F.when(text.rlike(head + body), F.filter(bound(F.split(marked, MARK), spans_of), long_enough)).otherwise(none)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def base_spans(text: Column) -> Column:
@@ -81,41 +105,49 @@ def base_spans(text: Column) -> Column:
 def hide_spans(text: Column, spans: Column) -> Column:
     """``text`` with as many asterisks in place of the characters of all ``spans``."""
 
-    def hide(block: Column, number: Column) -> Column:
-        first = number * BLOCK
-        inside = F.filter(spans, lambda span: (span["start"] < first + BLOCK) & (span["end"] > first))
+    def between(some: Column, first: Column, size: int) -> Column:
+        return F.filter(some, lambda span: (span["start"] < first + size) & (span["end"] > first))
 
+    def hide(block: Column, first: Column, near: Column) -> Column:
         def blot(rest: Column, span: Column) -> Column:
             start, end = F.greatest(span["start"] - first, F.lit(0)), F.least(span["end"] - first, F.length(rest))
             return F.overlay(rest, F.repeat(F.lit("*"), end - start), start + 1)
 
-        return F.aggregate(inside, block, blot)
+        return F.aggregate(between(near, first, BLOCK), block, blot)
+
+    def hide_region(blocks: Column, number: Column) -> Column:
+        start = number * (BLOCK * REGION)
+        hidden = lambda near: F.array_join(F.transform(blocks, lambda block, i: hide(block, start + i * BLOCK, near)), "")
+        return bound(between(spans, start, BLOCK * REGION), hidden)
+
+    def hide_all(blocks: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(blocks) - 1) / REGION).cast("int"))
+        return F.array_join(F.transform(numbers, lambda i: hide_region(F.slice(blocks, i * REGION + 1, REGION), i)), "")
 
     # Block by block, as every blot copies what it is made in.
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
-    return F.when(F.size(spans) > 0, F.array_join(F.transform(blocks, hide), "")).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(blocks, hide_all)).otherwise(text)
 
 
 def character_pairs(value: Column) -> Column:
-    """Every two neighbouring characters of a string."""
-    return F.regexp_extract_all(value, F.lit("(?s)(?=(..))"), F.lit(1))
+    """Every two neighbouring characters of a string, as small letters."""
+    return F.regexp_extract_all(F.lower(value), F.lit("(?s)(?=(..))"), F.lit(1))
 
 
 def character_ratios(texts: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of characters, random over ordinary.
 
     ``texts`` has ``text`` and its ``base`` spans.  The labelled samples are the values that
-    the patterns caught, and the long identifiers and numbers in the text around them."""
+    the patterns caught, and the words in the text around them."""
     without = F.regexp_replace("text", f"{ASSIGN_HEAD}{VALUE}|{ACCESS}|{HEX}", " ")
     around = F.when(F.size("base") > 0, without).otherwise(F.col("text"))
     secret = F.transform("base", lambda span: F.struct(F.lit(True).alias("secret"), span["value"].alias("value")))
-    identifiers = F.filter(F.regexp_extract_all(around, F.lit(IDENTIFIER), F.lit(0)), lambda word: ~word.rlike(SCATTERED))
-    ordinary = F.transform(identifiers, lambda word: F.struct(F.lit(False).alias("secret"), word.alias("value")))
+    ordinary = F.transform(F.regexp_extract_all(around, F.lit(ORDINARY), F.lit(0)), lambda word: F.struct(F.lit(False).alias("secret"), word.alias("value")))
     samples = texts.select(F.explode(F.concat(secret, ordinary)).alias("sample")).select("sample.*").where(F.length("value") > 1)
     pairs = samples.select("secret", F.explode(character_pairs(F.col("value"))).alias("pair"))
     counts = np.zeros((2, WIDTH, WIDTH))
-    for row in pairs.groupBy("secret", "pair").count().collect():  # at most 2 x 68^2 rows
-        counts[int(row["secret"]), ALPHABET.find(row["pair"][0]) + 1, ALPHABET.find(row["pair"][1]) + 1] = row["count"]
+    for row in pairs.groupBy("secret", "pair").count().collect():  # at most 2 x 43^2 rows
+        counts[int(row["secret"]), ALPHABET.find(row["pair"][0]) + 1, ALPHABET.find(row["pair"][1]) + 1] += row["count"]
     return ratios_of(*counts).ravel().tolist()
 
 
@@ -123,14 +155,17 @@ def ratios_of(ordinary_pairs: np.ndarray, secret_pairs: np.ndarray) -> np.ndarra
     """Log-likelihood ratios from the counts of each pair in both kinds of samples.
 
     A random string may use any alphabet, so half of its model is uniform.  Pairs that
-    identifiers rarely show are about as likely there as their second character.  Without
+    identifiers rarely show are about as likely there as their second character.  Two digits, or
+    a pair with a separator, say nothing: names hold numbers and several words, too.  Without
     samples every ratio is 0."""
     single = (ordinary_pairs.sum(axis=0) + 1) / (ordinary_pairs.sum() + WIDTH)
     after_ordinary = (ordinary_pairs + PRIOR * single) / (ordinary_pairs.sum(axis=1, keepdims=True) + PRIOR)
     after_secret = (secret_pairs + PRIOR / WIDTH) / (secret_pairs.sum(axis=1, keepdims=True) + PRIOR)
     in_ordinary = EVEN_ORDINARY / WIDTH + (1 - EVEN_ORDINARY) * after_ordinary
     in_secrets = EVEN_SECRET / WIDTH + (1 - EVEN_SECRET) * after_secret
-    return np.log(in_secrets / in_ordinary)
+    letter, digit = (np.array([False, *map(test, ALPHABET)]) for test in (str.isalpha, str.isdigit))
+    telling = np.outer(letter, letter) | np.outer(letter, digit) | np.outer(digit, letter)
+    return np.where(telling, np.log(in_secrets / in_ordinary), 0)
 
 
 def mean_ratio(value: Column, ratios: list[float]) -> Column:
