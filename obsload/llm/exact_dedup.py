@@ -24,6 +24,9 @@ from obsload.llm.rows import keep_rows
 from obsload.llm.staging import staged
 
 BUCKET_BYTES = 32 << 20
+# Bits by which hashes are first counted beyond one cell per bucket, and those by which an
+# overfull cell is counted again.
+CELL_BITS, REFINED_BITS = 2, 6
 
 
 def grow_directory(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -52,11 +55,35 @@ def grow_directory(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.diff(pointers) != 0)])
 
 
-def _collapse_copies(directory: np.ndarray, id_type: pa.DataType):
+def bucket_borders(sizes: DataFrame, capacity: int) -> np.ndarray:
+    """The first hash of every bucket, given the distinct hashes (``key``) and their ``n_bytes``.
+
+    Hashes are counted by their first bits, in some four cells per bucket; only a cell that
+    holds more than a bucket may is counted again by more bits.  So the driver gets a few rows
+    per bucket, and tasks get the directory as the places where its pointers change."""
+    total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+    known, depth = 0, math.ceil(math.log2(total / capacity + 1)) + CELL_BITS
+    parents, borders = [0], [np.zeros(1, np.uint64)]
+    while parents and depth < 64:
+        inside = sizes.where(F.shiftrightunsigned("key", 64 - known).isin(parents)) if known else sizes
+        cells = inside.groupBy(F.shiftrightunsigned("key", 64 - depth).alias("cell")).agg(F.sum("n_bytes").alias("n_bytes"), F.count(F.lit(1)).alias("n")).toArrow()
+        cell, n_bytes, n_keys = (cells[name].to_numpy() for name in ("cell", "n_bytes", "n"))
+        parent_of = cell >> (depth - known)
+        for parent in parents:
+            mine = parent_of == parent
+            counted = np.zeros(1 << (depth - known), np.int64)
+            counted[cell[mine] - (parent << (depth - known))] = n_bytes[mine]
+            directory = grow_directory(counted, capacity)
+            starts = np.flatnonzero(np.diff(directory, prepend=-1)) * (len(counted) // len(directory)) + (parent << (depth - known))
+            borders.append(starts.astype(np.uint64) << np.uint64(64 - depth))
+        parents = cell[(n_bytes > capacity) & (n_keys > 1)].tolist()
+        known, depth = depth, depth + REFINED_BITS
+    return np.unique(np.concatenate(borders))
+
+
+def _collapse_copies(borders: np.ndarray, id_type: pa.DataType):
     """Give each text its bucket, and merge the copies that arrive together: a text with
     very many copies then sends one entry per slice, not one per copy."""
-    shift = np.uint64(64 - int(math.log2(len(directory))))
-
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             first: dict[str, int] = {}
@@ -73,7 +100,7 @@ def _collapse_copies(directory: np.ndarray, id_type: pa.DataType):
                         keep[at] = doc_id
             kept = batch.take(pa.array(rows, pa.int64()))
             key = kept.column("key").to_numpy().view(np.uint64)
-            bucket = directory[(key >> shift).astype(np.int64)] if len(directory) > 1 else np.zeros(len(key), np.int64)
+            bucket = np.searchsorted(borders, key, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket.astype(np.int32)), kept.column("key"), kept.column("digest"), kept.column("text"), pa.array(keep, id_type), pa.array(copies, pa.int64())],
                 ["bucket", "key", "digest", "text", "keep_id", "copies"],
@@ -113,17 +140,11 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         {"key": F.xxhash64("text"), "digest": F.sha2("text", 256)}
     )
     sizes = keyed.groupBy("key").agg(F.max(F.octet_length("text") + 64).alias("n_bytes"))
-    total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
-    # 64 histogram cells per bucket: the driver holds about as much as it does per task.
-    depth = max(0, math.ceil(math.log2(total / bucket_bytes + 1))) + 6
-    cells = np.zeros(2**depth, np.int64)
-    for cell, n_bytes in sizes.groupBy(F.shiftrightunsigned("key", 64 - depth).alias("cell")).agg(F.sum("n_bytes")).collect():
-        cells[cell] = n_bytes
-    directory = grow_directory(cells, bucket_bytes)
+    borders = bucket_borders(sizes, bucket_bytes)
     id_type = keyed.schema["id"].dataType
     schema = f"bucket int, key long, digest string, text string, keep_id {id_type.simpleString()}, copies long"
-    entries = keyed.mapInArrow(_collapse_copies(directory, to_arrow_type(id_type)), schema)
-    owned = entries.repartitionById(int(directory.max()) + 1, "bucket").sortWithinPartitions("bucket", "key")
+    entries = keyed.mapInArrow(_collapse_copies(borders, to_arrow_type(id_type)), schema)
+    owned = entries.repartitionById(len(borders), "bucket").sortWithinPartitions("bucket", "key")
     return staged(owned.mapInArrow(_chain, schema), "text-index")
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsload.llm.batches import strings, sums_between, text_slices, utf8_bytes
 from obsload.llm.grams import hashed_grams
@@ -26,6 +27,8 @@ BUCKETS = 1 << 16
 SLICE_BYTES = 1 << 20
 TRIGRAM = 3
 ROUNDS = 8
+# Languages tried each time that a text may take in another one.
+TRIES = 3
 UNKNOWN = "und"
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
@@ -83,54 +86,72 @@ def train(docs: DataFrame, text_col: str, lang_col: str) -> tuple[list[str], np.
     return names, np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32)
 
 
-def fit_shares(likelihood: np.ndarray, times: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of the ``allowed`` languages in each text, and the text's log-likelihood.
+def fit_shares(likelihood: np.ndarray, times: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of some languages in each text, and the log-likelihood of each word use under them.
 
     ``likelihood`` holds each word use's log-likelihood per language; text i has the uses
-    from ``starts[i]`` to ``starts[i + 1]``."""
-    text = np.repeat(np.arange(len(allowed)), np.diff(starts))
-    top = np.where(allowed[text], likelihood, -np.inf).max(axis=1, keepdims=True)
-    scaled = np.where(allowed[text], np.exp(likelihood - top), 0)
+    from ``starts[i]`` to ``starts[i + 1]``, each counting ``times``."""
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    top = likelihood.max(axis=1, keepdims=True)
+    scaled = np.exp(likelihood - top)
     n = sums_between(times.astype(float), starts)[:, None]
-    shares = allowed / allowed.sum(axis=1, keepdims=True)
+    shares = np.full((len(starts) - 1, likelihood.shape[1]), 1 / likelihood.shape[1])
     for _ in range(ROUNDS):
         joint = scaled * shares[text]
-        shares = sums_between(joint * (times / joint.sum(axis=1))[:, None], starts) / n
-        shares = np.where(allowed, np.maximum(shares, 1e-6), 0)
+        shares = np.maximum(sums_between(joint * (times / joint.sum(axis=1))[:, None], starts) / n, 1e-6)
         shares /= shares.sum(axis=1, keepdims=True)
-    mixed = np.log((scaled * shares[text]).sum(axis=1)) + top[:, 0]
-    return shares, sums_between(mixed * times, starts)
+    return shares, np.log((scaled * shares[text]).sum(axis=1)) + top[:, 0]
 
 
 def infer_mixture(likelihood: np.ndarray, times: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Language shares of each text, each of at least one word, over the set of languages
-    with the best penalised likelihood."""
+    with the best penalised likelihood.
+
+    A set grows by one language at a time.  Only the few that explain best what the set explains
+    badly are tried, and none when they could not make up for the penalty, so that the many
+    texts in one language cost little however many languages there are."""
     single = sums_between(likelihood * times[:, None], starts)
     n_texts, n_langs = single.shape
-    allowed = np.zeros((n_texts, n_langs), bool)
-    allowed[np.arange(n_texts), single.argmax(axis=1)] = True
-    shares, best = allowed.astype(float), single.max(axis=1)
+    sets, best = single.argmax(axis=1)[:, None], single.max(axis=1)
+    shares = np.zeros((n_texts, n_langs))
+    shares[np.arange(n_texts), sets[:, 0]] = 1
     penalty = 0.5 * np.log(np.maximum(2, sums_between(times.astype(float), starts)))
-    growing = np.arange(n_texts)
-    while len(growing) and n_langs > 1:
-        # Only the texts that may still take in a language go on.
-        uses = np.concatenate([np.arange(starts[t], starts[t + 1]) for t in growing])
-        begins = np.concatenate([[0], np.cumsum(np.diff(starts)[growing])])
-        gain, choice, new_shares = np.zeros(len(growing)), np.full(len(growing), -1), shares[growing]
-        for lang in range(n_langs):
-            more = allowed[growing].copy()
-            more[:, lang] = True
-            found, fit = fit_shares(likelihood[uses], times[uses], begins, more)
-            better = (fit - best[growing] - penalty[growing] > gain) & ~allowed[growing, lang]
-            gain[better], choice[better], new_shares[better] = (fit - best[growing] - penalty[growing])[better], lang, found[better]
-        grown = choice >= 0
-        best[growing] += gain + np.where(grown, penalty[growing], 0)
-        shares[growing] = new_shares
-        growing, choice = growing[grown], choice[grown]
-        allowed[growing, choice] = True
+    growing, explained = np.arange(n_texts), likelihood[np.arange(len(likelihood)), np.repeat(sets[:, 0], np.diff(starts))]
+    while len(growing) and sets.shape[1] < n_langs:
+        more = np.maximum(likelihood - explained[:, None], 0)
+        hope = sums_between(more * times[:, None], starts)
+        np.put_along_axis(hope, sets, -1, axis=1)
+        ranked = np.argsort(-hope, axis=1, kind="stable")[:, :TRIES]
+        worth = np.flatnonzero(hope.max(axis=1) > penalty[growing])
+        likelihood, times, starts, _ = some_texts(worth, likelihood, times, starts, explained)
+        growing, sets, ranked = growing[worth], sets[worth], ranked[worth]
+        text = np.repeat(np.arange(len(growing)), np.diff(starts))
+        gain, choice = np.zeros(len(growing)), np.full(len(growing), -1)
+        explained, new_shares = np.zeros(len(likelihood)), np.zeros((len(growing), sets.shape[1] + 1))
+        for lang in ranked.T:
+            tried = np.column_stack([sets, lang])
+            found, fit = fit_shares(np.take_along_axis(likelihood, tried[text], axis=1), times, starts)
+            value = sums_between(fit * times, starts) - best[growing] - penalty[growing]
+            better = (value > gain) & (lang != sets.T).all(axis=0)
+            gain[better], choice[better], new_shares[better] = value[better], lang[better], found[better]
+            explained = np.where(better[text], fit, explained)
+        grown = np.flatnonzero(choice >= 0)
+        best[growing[grown]] += gain[grown] + penalty[growing[grown]]
+        likelihood, times, starts, explained = some_texts(grown, likelihood, times, starts, explained)
+        growing, sets = growing[grown], np.column_stack([sets, choice])[grown]
+        shares[growing] = 0
+        shares[growing[:, None], sets] = new_shares[grown]
     return shares
 
 
+def some_texts(texts: np.ndarray, likelihood: np.ndarray, times: np.ndarray, starts: np.ndarray, explained: np.ndarray) -> tuple:
+    """The word uses of the given texts alone."""
+    sizes = np.diff(starts)[texts]
+    ends = np.cumsum(sizes)
+    uses = np.repeat(starts[texts] - ends + sizes, sizes) + np.arange(sizes.sum())
+    return likelihood[uses], times[uses], np.append(0, ends), explained[uses]
+
+
 def identify_languages(docs: DataFrame, labelled: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", carry: bool = False) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``shares`` of every row of ``docs``.
 
@@ -138,7 +159,8 @@ def identify_languages(docs: DataFrame, labelled: Column, id_col: str = "doc_id"
     language are not null.  ``lang_pred`` is the language with the largest share of a text's
     words and ``score`` that share; ``shares`` lists all languages found.  Texts that are
     null or without letters are ``und`` with score 0, as are all when there is no labelled
-    row.  With ``carry``, ``row`` holds the whole input row."""
+    row.  Repeated rows are learned from and predicted each.  With ``carry``, ``row`` holds the
+    whole input row, whatever its columns are called."""
     names, table = train(docs.where(labelled), text_col, lang_col)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,5 +180,5 @@ def identify_languages(docs: DataFrame, labelled: Column, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).columns, *columns], [*batch.drop_columns(["text"]).schema.names, "lang_pred", "score", "shares"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), *([F.struct("*").alias("row")] if carry else []), F.col(text_col).alias("text"))
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.drop("text").schema)
-    return texts.mapInArrow(predict, f"{kept}, lang_pred string, score double, shares array<struct<lang: string, share: double>>")
+    found = T.StructType.fromDDL("lang_pred string, score double, shares array<struct<lang: string, share: double>>")
+    return texts.mapInArrow(predict, T.StructType([*texts.drop("text").schema.fields, *found.fields]))

@@ -28,6 +28,7 @@ WINDOW_WORDS = 8
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 SCORE_STEP = 0.01
+UNIT = 1 << 24
 
 
 def repeated_words(words: np.ndarray, texts: np.ndarray, n_texts: int, window: int = WINDOW_WORDS) -> np.ndarray:
@@ -69,13 +70,20 @@ def text_counts(texts: list[str]) -> dict[str, np.ndarray]:
 
 
 def log_ratios(texts: DataFrame) -> np.ndarray:
-    """Log of each n-gram bucket's probability in the ``trusted`` texts over that in all."""
+    """Log of each n-gram bucket's probability in the ``trusted`` texts over that in all, as a
+    multiple of 1 / ``UNIT``: whole numbers add up alike in any order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, BUCKETS), np.int64)
         for batch in text_slices(batches):
             for kind, some in enumerate((batch, batch.filter(batch.column("trusted")))):
-                seen[kind] += np.bincount(hashed_grams(utf8_bytes(some.column("text"))[0], BUCKETS), minlength=BUCKETS)
+                flat, offsets = utf8_bytes(some.column("text"))
+                grams = hashed_grams(flat, BUCKETS)
+                # Without those that reach over a text's end, counts do not depend on the order of texts.
+                inside = np.ones(len(flat) + GRAM_BYTES, bool)
+                for back in range(1, GRAM_BYTES):
+                    inside[offsets[1:] - back] = False
+                seen[kind] += np.bincount(grams[inside[: len(grams)]], minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(seen[0]), pa.array(seen[1])], ["bucket", "corpus", "target"])
 
     counted = texts.select("text", "trusted").mapInArrow(count, "bucket long, corpus long, target long")
@@ -83,7 +91,8 @@ def log_ratios(texts: DataFrame) -> np.ndarray:
     corpus, target = np.ones(BUCKETS), np.ones(BUCKETS)
     corpus[sums["bucket"].to_numpy()] += sums["corpus"].to_numpy()
     target[sums["bucket"].to_numpy()] += sums["target"].to_numpy()
-    return np.log(target / target.sum()) - np.log(corpus / corpus.sum())
+    ratios = np.log(target / target.sum()) - np.log(corpus / corpus.sum())
+    return np.rint(ratios * UNIT).astype(np.int64)
 
 
 def choose_threshold(scores: DataFrame) -> float:
@@ -109,7 +118,8 @@ def filter_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ``labels`` (``doc_id`` and ``quality``, 1 good or 0 bad) names the trusted documents; of
     more than ``max_labels`` labelled ids those with the lowest hashes are used.  An id with
     both labels counts as bad.  A null text is empty and fails the rules, as does any text of
-    fewer than 20 words or with over 30 % of its words in repeated passages."""
+    fewer than 20 words or with over 30 % of its words in repeated passages.  Repeated rows are
+    judged each, and count as often as they occur in the corpus's n-grams."""
     labelled = (
         labels.where("doc_id is not null and quality is not null")
         .groupBy("doc_id")
@@ -127,9 +137,9 @@ def filter_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         for batch in text_slices(batches):
             flat, offsets = utf8_bytes(batch.column("text"))
             ends = np.maximum(offsets[1:] - GRAM_BYTES + 1, offsets[:-1])
-            values = np.append(ratios[hashed_grams(flat, BUCKETS)], np.zeros(GRAM_BYTES))
+            values = np.append(ratios[hashed_grams(flat, BUCKETS)], np.zeros(GRAM_BYTES, np.int64))
             total = np.concatenate([[0], np.cumsum(values)])
-            mean = (total[ends] - total[offsets[:-1]]) / np.maximum(ends - offsets[:-1], 1)
+            mean = (total[ends] - total[offsets[:-1]]) / np.maximum(ends - offsets[:-1], 1) / UNIT
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "good": batch.column("good"), **text_counts(strings(batch)), "score": mean})
 
     kind = texts.schema["doc_id"].dataType.simpleString()

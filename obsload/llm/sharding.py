@@ -57,8 +57,3 @@ def assign_shards(records: DataFrame, key: str, fallback: str, weights: list[flo
         .withColumn("slot", (F.col("_start") + F.col("_number")).cast("long"))
         .drop("_place", "_slice", "_number", "_start")
     )
-
-
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard."""
-    sharded.write.partitionBy("shard").parquet(path)

@@ -115,6 +115,18 @@ def test_directory_splits_overfull_buckets():
     assert exact_dedup.grow_directory(sizes, 10).tolist() == [0, 0, 0, 0, 1, 2, 3, 3]
 
 
+def test_crowded_hashes_are_counted_by_more_bits(spark):
+    """Hashes that share their first bits still end up in buckets of bounded size."""
+    keys = [k << 40 for k in range(200)] + [-(k << 57) for k in range(1, 60)] + [7, 8]
+    sizes = spark.createDataFrame([(k, 1000 if k == 7 else 10) for k in keys], "key long, n_bytes long")
+    borders = exact_dedup.bucket_borders(sizes, 100)
+    hashes = np.array(keys).view(np.uint64)
+    bucket = np.searchsorted(borders, hashes, side="right") - 1
+    filled = np.bincount(bucket, weights=[1000 if k == 7 else 10 for k in keys])
+    assert borders[0] == 0 and len(borders) < 200
+    assert (np.delete(filled, bucket[keys.index(7)]) <= 100).all()
+
+
 def test_colliding_keys_are_told_apart():
     import pyarrow as pa
 

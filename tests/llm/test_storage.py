@@ -67,3 +67,20 @@ def test_documents_stay_with_and_without_languages(documents, spark, lang, kept)
     rows = [(1, "der Hund und die Katze"), (2, "東京"), (3, "12 !"), (None, None)] + [(4, "ein Haus")] * (lang is not None)
     table = documents(rows).withColumn("lang", F.lit(lang).cast("string"))
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == kept
+
+
+def test_stages_take_any_column_names_and_empty_tables(spark):
+    text = lambda i: " ".join(f"der Hund {i} und die Katze {i + k} gehen" for k in range(4))
+    rows = [(i, text(i), "de", "x", i, None) for i in range(6)] + [(7, text(1), None, None, None, 1.5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, `content-type` string, `a b` int, `a.b` double")
+    for docs, left in ((table, True), (table.limit(0), False)):
+        columns = docs.columns
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = corpus_pipeline.staged(stage(spark, docs, ""), "stage")
+            assert docs.columns == columns
+        packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+        assert (packed.count() > 0) == left
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/empty-archive"
+    warc.write_archive(pages, path, "page_id", "url", "html")
+    assert warc.read_archive(spark, path).count() == 0
