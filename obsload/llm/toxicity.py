@@ -30,7 +30,7 @@ MAX_FEATURES = 4096
 # Least log-likelihood ratio, in nats, of the two counts of an n-gram that is looked at.
 MIN_EVIDENCE = 10.0
 # Bounds of the two samples that the model is fitted on.
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 10_000
 # Share of toxic texts, if no reviewed text is clean and tells it.
 PRIOR = 0.05
 STEPS, RATE, DECAY = 400, 0.1, 1e-4
@@ -155,8 +155,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     weights = np.zeros(1)
     if len(features):
         chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32)) < int(min(1.0, max_examples / n_texts) * (1 << 32))
-        sample = marked.withColumn("chosen", chosen).where("toxic or chosen").mapInArrow(example, "toxic boolean, chosen boolean, held array<int>").toPandas()
-        toxic, unlabelled = (sample.loc[sample[kind], "held"].tolist() for kind in ("toxic", "chosen"))
+        sample = marked.withColumn("chosen", chosen).where("toxic or chosen").mapInArrow(example, "toxic boolean, chosen boolean, held array<int>").toArrow()
+        toxic, unlabelled = (sample.filter(sample[kind])["held"].to_numpy().tolist() for kind in ("toxic", "chosen"))
         if unlabelled:
             weights = fit_risk(toxic, unlabelled, len(features), prior)
 
