@@ -118,9 +118,12 @@ def infer_mixture(likelihood: np.ndarray, times: np.ndarray, starts: np.ndarray)
     penalty = 0.5 * np.log(np.maximum(2, sums_between(times.astype(float), starts)))
     growing, explained = np.arange(n_texts), likelihood[np.arange(len(likelihood)), np.repeat(sets[:, 0], np.diff(starts))]
     while len(growing) and sets.shape[1] < n_langs:
-        more = np.maximum(likelihood - explained[:, None], 0)
-        hope = sums_between(more * times[:, None], starts)
-        np.put_along_axis(hope, sets, -1, axis=1)
+        more = likelihood - explained[:, None]
+        hope = sums_between(np.maximum(more, 0) * times[:, None], starts)
+        # As the likelihood is concave in the shares, no language gains more than its slope at share 0.
+        slope = sums_between(np.expm1(np.minimum(more, 50)) * times[:, None], starts)
+        hope[slope <= penalty[growing, None]] = 0
+        np.put_along_axis(hope, sets, 0, axis=1)
         ranked = np.argsort(-hope, axis=1, kind="stable")[:, :TRIES]
         worth = np.flatnonzero(hope.max(axis=1) > penalty[growing])
         likelihood, times, starts, _ = some_texts(worth, likelihood, times, starts, explained)
