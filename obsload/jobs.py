@@ -22,6 +22,7 @@ from obsload.sinks.target import TargetTable, import_target
 from obsload.sources import feed, http
 from obsload.sources.tables import read_analyses, read_loaded, read_responses, read_rules, read_run_requests
 from obsload.streaming import jobs as streams
+from obsload.streaming.feed_load import start_feed_load
 
 D = spec.DEFAULT_PROCESS_DATE
 FIRST = spec.DEFAULT_FIRST_DATE
@@ -514,6 +515,16 @@ def stream_late_analyses(spark: SparkSession, tables_dir: str, delay_days: int =
     return streams.read_late(spark, out)
 
 
+def stream_feed_load(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """The target after following the feed week by week.  Without a network the recorded
+    responses answer."""
+    t = _target(spark, tables_dir)
+    recorded = read_responses(spark, tables_dir)
+    places = (new_work_dir(spark, place) for place in ("stream-feed", "stream-feed-ckpt"))
+    start_feed_load(t, first, last, *places, fetch=lambda requests: http.replay_responses(requests, recorded)).awaitTermination()
+    return t.read()
+
+
 def stream_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run status of every fetch as responses stream in."""
     out, ckpt = new_work_dir(spark, "stream-runs"), new_work_dir(spark, "stream-runs-ckpt")

@@ -133,16 +133,21 @@ def feed_stage_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def feed_backfill_reload(responses: DataFrame, target: TargetTable, runs_location: str) -> None:
-    """Load every successfully fetched week into the target in one job: batches of dates
-    whose latest fetch succeeded are replaced; failed dates keep their stored rows.  One
-    run status row per date is appended to the runs table."""
+def load_fetches(responses: DataFrame, target: TargetTable, base: int) -> DataFrame:
+    """Replace the batches of all dates whose latest fetch succeeded, under ids above ``base``;
+    failed dates keep their stored rows.  Returns one run status row per date."""
     decoded = decode_once(latest_responses(responses))
     chosen = stage(chosen_fetches(responses, decoded), responses.sparkSession, "chosen-fetches")
     good = chosen.where(F.col("reason").isNull())
     ok_dates = [r[0] for r in good.select("process_date").collect()]
-    target.replace_batches(with_new_ids(clean_fetches(decoded, good), target.max_id()), ok_dates, arranged=True)
-    append_rows(_run_rows(chosen), runs_location, RUNS_SCHEMA)
+    target.replace_batches(with_new_ids(clean_fetches(decoded, good), base), ok_dates, arranged=True)
+    return _run_rows(chosen)
+
+
+def feed_backfill_reload(responses: DataFrame, target: TargetTable, runs_location: str) -> None:
+    """Load every successfully fetched week into the target in one job and append one run
+    status row per date to the runs table; see :func:`load_fetches`."""
+    append_rows(load_fetches(responses, target, target.max_id()), runs_location, RUNS_SCHEMA)
 
 
 class RunFailed(Exception):

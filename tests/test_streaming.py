@@ -1,9 +1,11 @@
 """Streaming jobs reach the batch results whatever the micro-batch sizes, and a restart
 from the checkpoint neither loses nor repeats rows."""
 
+import json
 import os
 import shutil
 import time
+from functools import partial
 
 import pytest
 
@@ -11,6 +13,9 @@ from obsload import spec
 from obsload.plans import batches, feed_jobs
 from obsload.operators import dedup, quality
 from obsload.sources.tables import read_analyses, read_responses, read_rules
+from obsload.sinks.target import TargetTable
+from obsload.sources.http import fetch_feed
+from obsload.streaming import feed_load
 from obsload.streaming import jobs as streams
 from tests.conftest import data_dir, new_name
 from tests.rows import as_multiset, diff, duck_rows
@@ -94,3 +99,33 @@ def test_run_status_stream_matches_batch(spark, tables, scratch_dir):
     got = as_multiset(streams.read_runs(spark, out).collect())
     want = as_multiset(feed_jobs.run_status(r).collect())
     assert got == want, diff(got, want)
+
+
+def test_feed_stream_requests_each_week_once(spark, scratch_dir, monkeypatch):
+    """Weeks come in two runs, the first of which stops before its batches are published."""
+    # Made-up answers: an analysis for every week but one.
+    record = {"type": "C", "catalog": "A", "note": "n", "link": "l", "isMostAccurate": True, "associatedCMEID": "x"}
+    record |= {"latitude": 1.0, "longitude": 1.0, "halfAngle": 40.0, "speed": 600.0}
+    asked = os.path.join(scratch_dir, "asked")
+
+    def transport(url):
+        end = url.split("endDate=")[1][:10]
+        with open(asked, "a") as log:
+            log.write(end + "\n")
+        return (503, "busy") if end == "2019-07-14" else (200, json.dumps([record | {"time21_5": f"{end}T00:00Z"}]))
+
+    t = TargetTable(spark, new_name(), os.path.join(scratch_dir, "target")).ensure()
+    run = lambda last: feed_load.start_feed_load(
+        t, "2019-06-30", last, os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "ckpt"), fetch=partial(fetch_feed, transport=transport)
+    ).awaitTermination()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TargetTable, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            run("2019-07-14")
+    assert t.read().count() == 0
+    for last in ("2019-07-14", "2019-07-28", "2019-07-28"):
+        run(last)
+    assert sorted((r.process_date, r.id) for r in t.read().collect()) == [("2019-06-30", 1), ("2019-07-07", 2), ("2019-07-21", 3), ("2019-07-28", 4)]
+    assert sorted(open(asked).read().split()) == ["2019-06-30", "2019-07-07", "2019-07-14", "2019-07-21", "2019-07-28"]
+    runs = spark.read.parquet(os.path.join(scratch_dir, "feed", "runs"))
+    assert sorted(r.status for r in runs.collect()) == ["error", "ok", "ok", "ok", "ok"]
