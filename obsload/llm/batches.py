@@ -22,6 +22,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Worker processes outlive their tasks; what they keep would count against the next ones.
+    pa.default_memory_pool().release_unused()
 
 
 def strings(batch: pa.RecordBatch, column: str = "text") -> list[str]:
