@@ -150,10 +150,6 @@ def feed_backfill_reload(responses: DataFrame, target: TargetTable, runs_locatio
     append_rows(load_fetches(responses, target, target.max_id()), runs_location, RUNS_SCHEMA)
 
 
-class RunFailed(Exception):
-    """The weekly run could not load its batch; the target was left unchanged."""
-
-
 def weekly_cme_etl(
     responses: DataFrame,
     rules: DataFrame,
