@@ -26,6 +26,8 @@ from obsload.llm.staging import staged
 CAPACITY = 1024
 END_ID = 2
 KEEP_PLAN_ROWS = 200_000
+# The tokenizer's results take some thirty times the bytes of their texts.
+SLICE_BYTES = 2 << 20
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
@@ -81,7 +83,7 @@ def cut_pieces(docs: DataFrame, path: str | None = None, id_col: str = "doc_id",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(path)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             rows, pieces, starts, lengths, data = [], [], [], [], []
             for row, text in enumerate(strings(batch)):
                 ids = np.append(bpe.encode(text), np.uint32(end_id)).astype("<u4")
