@@ -26,7 +26,7 @@ from obsload.llm.staging import staged
 CAPACITY = 1024
 END_ID = 2
 KEEP_PLAN_ROWS = 200_000
-# The tokenizer's results take some thirty times the bytes of their texts.
+# Text whose pieces are made, and held, together.
 SLICE_BYTES = 2 << 20
 
 
