@@ -10,7 +10,9 @@ total, so the request log never passes through one task or the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +21,7 @@ from obsload.functions.times import event_date
 from obsload.operators.dedup import keep_first
 from obsload.operators.filters import complete_condition, request_condition
 from obsload.operators.ids import assign_dense_ids, running_total
-from obsload.operators.project import clean_projection
+from obsload.operators.project import clean_projection, truncate_note
 from obsload.sinks.side_tables import append_rows, status_texts
 from obsload.sinks.target import TargetTable, stage
 from obsload.sources.feed import resolve_process_date
@@ -39,13 +41,16 @@ REQUEST_RUNS_SCHEMA = T.StructType(
 def clean_batches_for_dates(analyses: DataFrame, dates: DataFrame, lookback: int = spec.LOOKBACK_DAYS) -> DataFrame:
     """Clean batches of arbitrary process dates (``dates``: one ``_pd`` date per row).
 
-    Every row is paired with the days its event could be a process date for (its date
-    and the ``lookback`` days after), then equi-joined to the requested dates."""
-    rows = analyses.where(request_condition() & complete_condition()).withColumn("_ev", event_date("time21_5"))
-    candidates = rows.where(F.col("_ev").isNotNull()).withColumn(
-        "_pd", F.explode(F.sequence(F.col("_ev"), F.date_add(F.col("_ev"), lookback)))
-    )
-    joined = candidates.join(dates.select("_pd").distinct(), "_pd")
+    Days are put into bins as wide as a window, so each window meets at most two bins and an
+    event is compared only with the windows that reach its own bin."""
+
+    def bin_of(day: Column) -> Column:
+        return F.floor(F.datediff(day, F.lit(dt.date(1970, 1, 1))) / F.lit(lookback + 1))
+
+    start = F.date_sub("_pd", lookback)
+    windows = dates.select("_pd").distinct().withColumn("_bin", F.explode(F.array_distinct(F.array(bin_of(start), bin_of(F.col("_pd"))))))
+    rows = truncate_note(analyses.where(request_condition() & complete_condition())).withColumn("_ev", event_date("time21_5"))
+    joined = rows.withColumn("_bin", bin_of(F.col("_ev"))).join(windows, "_bin").where(F.col("_ev").between(start, F.col("_pd")))
     kept = keep_first(joined, ["_pd", "time21_5"])
     return clean_projection(kept, F.col("_pd").cast("string"))
 
