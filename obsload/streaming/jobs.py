@@ -1,12 +1,13 @@
 """Streaming jobs: keep clean batches, deduplicated keys, alert counts, late-row flags
 and run statuses current while landed data arrives.
 
-Deduplication state lives in Spark's state store: a streaming aggregation keeps, per key,
-the minimum of ``struct(src_seq, ...)``, so the winner is the lowest ``src_seq`` however
-rows are split into micro-batches or ordered within them, and a redelivered identical
-row changes nothing.  Each micro-batch's changes are written by ``foreachBatch`` in an
-idempotent way (whole batches replaced at once, or a folder per batch id), so a micro-batch
-replayed after a restart from the checkpoint neither loses nor repeats rows.
+Deduplication needs no state between micro-batches.  Each one is deduplicated by itself and
+then compared with what is stored, where every row keeps its ``src_seq``: the lowest wins,
+however rows are split into micro-batches or ordered within them, and a redelivered row
+changes nothing.  So a stream can run for years, and a row that comes years late still finds
+its batch.  Writes are idempotent (whole batches replaced at once, or a folder per
+micro-batch), so a micro-batch replayed after a restart from the checkpoint neither loses nor
+repeats rows.
 """
 
 from __future__ import annotations
@@ -20,12 +21,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from obsload import spec
-from obsload.functions.times import event_date, event_timestamp, process_dates_for
+from obsload.functions.times import event_timestamp
 from obsload.operators.dedup import keep_first
-from obsload.operators.filters import complete_condition, request_condition
 from obsload.operators.ids import running_aggregate
-from obsload.operators.project import clean_projection, truncate_note
 from obsload.operators.quality import Rule, rule_counts
+from obsload.plans.batches import weekly_clean_batches
 from obsload.plans.feed_jobs import run_status
 from obsload.sinks.side_tables import RUNS_SCHEMA
 from obsload.sinks.target import TargetTable, stage
@@ -57,7 +57,8 @@ COUNTS_SCHEMA = T.StructType(
     ]
 )
 
-_FIELDS_AFTER_SEQ = [c for c in spec.ANALYSES_SCHEMA.fieldNames() if c != "src_seq"]
+# Clean batches as a stream stores them, with what decides between rows of one event time.
+STORED_CLEAN_SCHEMA = T.StructType([T.StructField("src_seq", T.LongType()), *CLEAN_SCHEMA.fields])
 
 
 # -- sources ----------------------------------------------------------------------------
@@ -85,33 +86,15 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 # -- clean batches ----------------------------------------------------------------------
-def batch_winners(stream: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
-    """Per (process date, event-time text): the row with the lowest ``src_seq`` so far.
-
-    The state holds what a clean batch needs: the feed's fields, with notes as stored."""
-    rows = truncate_note(stream.where(request_condition() & complete_condition())).withColumn(
-        "_pd", F.explode(process_dates_for(event_date("time21_5"), first, last))
-    )
-    return rows.groupBy("_pd", "time21_5").agg(F.min(F.struct("src_seq", *[c for c in spec.FEED_FIELDS if c != "time21_5"])).alias("_w"))
-
-
-def _winners_as_clean(updates: DataFrame) -> DataFrame:
-    flat = updates.select("_pd", "time21_5", "_w.*")
-    return clean_projection(flat, F.col("_pd").cast("string"))
-
-
-def merge_clean_updates(updates: DataFrame, table: TargetTable) -> list[str]:
-    """Merge updated winners into the clean-batch table, rewriting only the batches they
-    touch.  Returns the process dates rewritten."""
-    spark = updates.sparkSession
-    fresh = stage(_winners_as_clean(updates), spark, "stream-updates")
+def merge_clean_rows(rows: DataFrame, table: TargetTable, first: str | dt.date, last: str | dt.date) -> list[str]:
+    """Merge landed analyses into the stored clean batches, reading and rewriting only the
+    batches that ``rows`` belong to.  Returns the process dates rewritten."""
+    clean = weekly_clean_batches(rows.withColumn("_seq", F.col("src_seq")), first, last, keep=["_seq"])
+    fresh = stage(clean.withColumnRenamed("_seq", "src_seq"), rows.sparkSession, "stream-updates")
     touched = sorted(r[0] for r in fresh.select("process_date").distinct().collect())
-    if not touched:
-        return []
-    kept = table.read().where(F.col("process_date").isin(*touched)).join(
-        fresh.select("process_date", "datetime_event"), ["process_date", "datetime_event"], "left_anti"
-    )
-    table.replace_batches(kept.unionByName(fresh.select(*CLEAN_SCHEMA.fieldNames())), touched)
+    if touched:
+        stored = table.read().where(F.col("process_date").isin(*touched))
+        table.replace_batches(keep_first(stored.unionByName(fresh), ["process_date", "datetime_event"]), touched)
     return touched
 
 
@@ -130,20 +113,24 @@ def start_clean_load(
     ``counts`` (see :func:`counts_table`)."""
     table.ensure()
 
-    def each_batch(updates: DataFrame, batch_id: int) -> None:
-        touched = merge_clean_updates(updates, table)
+    def each_batch(rows: DataFrame, batch_id: int) -> None:
+        touched = merge_clean_rows(rows, table, first, last)
         if counts is not None and touched:
             batches = table.read().where(F.col("process_date").isin(*touched))
             c = rule_counts(batches, rules or []).select(F.col("rule_name").alias("rule"), "n_records", "process_date")
             counts.replace_batches(c, touched)
 
-    writer = batch_winners(stream, first, last).writeStream.outputMode("update").foreachBatch(each_batch)
-    return _run(writer, checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 def clean_table(spark: SparkSession, name: str, location: str) -> TargetTable:
     """The table of clean batches that a stream keeps current."""
-    return TargetTable(spark, name, location, schema=CLEAN_SCHEMA)
+    return TargetTable(spark, name, location, schema=STORED_CLEAN_SCHEMA)
+
+
+def read_clean(table: TargetTable) -> DataFrame:
+    """The stored clean batches, with the columns of a clean batch."""
+    return table.read().select(*CLEAN_SCHEMA.fieldNames())
 
 
 def counts_table(spark: SparkSession, name: str, location: str) -> TargetTable:
@@ -160,25 +147,20 @@ def read_counts(counts: TargetTable) -> DataFrame:
 def start_dedup_by_key(stream: DataFrame, out_location: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Per exact event-time text (nulls dropped), the row with the lowest ``src_seq``.
 
-    Every micro-batch writes its changed keys to ``batch_id=<n>`` under ``out_location``,
-    replacing that folder if the batch is replayed; :func:`read_dedup` keeps the latest
-    change per key."""
-    winners = stream.where(F.col("time21_5").isNotNull()).groupBy("time21_5").agg(
-        F.min(F.struct("src_seq", *[c for c in _FIELDS_AFTER_SEQ if c != "time21_5"])).alias("_w")
-    )
+    Every micro-batch writes its own winners to ``batch_id=<n>`` under ``out_location``,
+    replacing that folder if the batch is replayed; :func:`read_dedup` decides between them."""
 
-    def each_batch(updates: DataFrame, batch_id: int) -> None:
-        rows = updates.select("time21_5", "_w.*").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_location)
+    def each_batch(rows: DataFrame, batch_id: int) -> None:
+        winners = keep_first(rows.where(F.col("time21_5").isNotNull()), ["time21_5"]).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_location)
 
-    return _run(winners.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 def read_dedup(spark: SparkSession, out_location: str) -> DataFrame:
-    schema = T.StructType([*spec.ANALYSES_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    changes = spark.read.schema(schema).parquet(out_location)
-    latest = keep_first(changes, ["time21_5"], [F.col("batch_id").desc()])
-    return latest.select(*spec.ANALYSES_SCHEMA.fieldNames())
+    """One row per event-time text from all micro-batches so far."""
+    winners = spark.read.schema(spec.ANALYSES_SCHEMA).parquet(out_location)
+    return keep_first(winners, ["time21_5"]).select(*spec.ANALYSES_SCHEMA.fieldNames())
 
 
 # -- late analyses ----------------------------------------------------------------------

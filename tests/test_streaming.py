@@ -18,6 +18,7 @@ from obsload.sources.http import fetch_feed
 from obsload.streaming import feed_load
 from obsload.streaming import jobs as streams
 from tests.conftest import data_dir, new_name
+from tests.helpers import analyses_df, analysis
 from tests.rows import as_multiset, diff, duck_rows
 from obsload.sql import expected_sql
 
@@ -54,8 +55,10 @@ def test_clean_load_and_counts_match_batch_after_restart(spark, tables, scratch_
     for part in (range(0, 3), range(3, N_FILES)):
         land_in_order(a, ["landed_at", "src_seq"], staging, landing, only=part)
         stream = streams.read_stream(spark, landing, spec.ANALYSES_SCHEMA, max_files_per_trigger=1)
-        streams.start_clean_load(stream, out, ckpt, rules=rules, counts=counts).awaitTermination()
-    got = as_multiset(out.read().collect())
+        query = streams.start_clean_load(stream, out, ckpt, rules=rules, counts=counts)
+        query.awaitTermination()
+        assert len(query.recentProgress) >= 3 and not any(p.stateOperators for p in query.recentProgress)
+    got = as_multiset(streams.read_clean(out).collect())
     want = as_multiset(batches.weekly_clean_batches(a).collect())
     assert got == want, diff(got, want)
     cols, rows = duck_rows(expected_sql("stream_threshold_counts"), tables)
@@ -63,6 +66,19 @@ def test_clean_load_and_counts_match_batch_after_restart(spark, tables, scratch_
     assert got_counts == as_multiset(rows), diff(got_counts, as_multiset(rows))
 
 
+def test_earlier_row_that_lands_late_wins(spark, scratch_dir):
+    """Rows of one event time land in separate micro-batches, the lowest ``src_seq`` in between."""
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    table = streams.clean_table(spark, new_name(), os.path.join(scratch_dir, "out"))
+    for number, seq in enumerate([5, 3, 8, 3]):
+        rows = analyses_df(spark, [analysis(src_seq=seq, speed=600.0 + seq)])
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        stream = streams.read_stream(spark, landing, spec.ANALYSES_SCHEMA)
+        streams.start_clean_load(stream, table, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+        assert [r.speed for r in table.read().collect()] == [605.0 if number == 0 else 603.0]
+
+
 def test_redelivered_rows_change_nothing(spark, tables, scratch_dir):
     a = read_analyses(spark, tables)
     landing = os.path.join(scratch_dir, "landing")
