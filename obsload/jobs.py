@@ -240,6 +240,14 @@ def approx_distinct_cmes(spark: SparkSession, tables_dir: str, first: str = FIRS
     return stats.approx_distinct_cmes(read_analyses(spark, tables_dir), first, last)
 
 
+def rolling_year_profile(spark: SparkSession, tables_dir: str, first: str = FIRST, last: str = LAST) -> DataFrame:
+    """Rows, speed quantiles and distinct CMEs of the last 52 weekly batches at every process
+    date, from one stored summary per batch."""
+    summaries = stats.summary_table(spark, _new_name("batch_summaries"), new_work_dir(spark, "batch-summaries"))
+    stats.store_summaries(batches.weekly_clean_batches(read_analyses(spark, tables_dir), first, last), summaries, first, last)
+    return stats.rolling_profile(summaries.read(), first, last)
+
+
 def heavy_cme_ids(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """CME ids carried by at least ``min_share`` of all landed analyses."""
     return stats.heavy_cme_ids(read_analyses(spark, tables_dir), min_share)
@@ -488,7 +496,7 @@ def stream_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly clean batches kept current while landed analyses stream in."""
     table = streams.clean_table(spark, _new_name("clean_batches"), new_work_dir(spark, "stream-clean"))
     streams.start_clean_load(_analyses_stream(spark, tables_dir), table, new_work_dir(spark, "stream-clean-ckpt")).awaitTermination()
-    return table.read()
+    return streams.read_clean(table)
 
 
 def stream_threshold_counts(spark: SparkSession, tables_dir: str, profile: str = spec.DEFAULT_PROFILE) -> DataFrame:
