@@ -8,6 +8,7 @@ of the catalog, and the job's result is read back from what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from obsload import spec
 from obsload.operators import dedup, filters, project, quality
-from obsload.plans import batches, feed_jobs, replay, restart, stats, target as target_jobs
+from obsload.plans import batches, feed_jobs, replay, restart, stats, storms, target as target_jobs
 from obsload.session import new_work_dir
 from obsload.sinks.side_tables import ALERTS_SCHEMA, RUNS_SCHEMA, append_rows, read_rows
 from obsload.sinks.target import TargetTable, import_target
@@ -248,6 +249,11 @@ def rolling_year_profile(spark: SparkSession, tables_dir: str, first: str = FIRS
     return stats.rolling_profile(summaries.read(), first, last)
 
 
+def catalog_speed_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the speeds of each two catalogs differ over the CMEs that both measured."""
+    return storms.catalog_speed_bias(read_analyses(spark, tables_dir))
+
+
 def heavy_cme_ids(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """CME ids carried by at least ``min_share`` of all landed analyses."""
     return stats.heavy_cme_ids(read_analyses(spark, tables_dir), min_share)
@@ -365,6 +371,11 @@ def cme_batch_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target_jobs.cme_batch_span(read_loaded(spark, tables_dir))
 
 
+def earth_arrival_periods(spark: SparkSession, tables_dir: str, gap_hours: int = 24) -> DataFrame:
+    """Periods in which stored events reach Earth, joined when at most ``gap_hours`` apart."""
+    return storms.arrival_periods(storms.earth_arrivals(read_loaded(spark, tables_dir)), dt.timedelta(hours=gap_hours))
+
+
 def distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current stored row per event: latest batch, then highest id."""
     return target_jobs.distinct_events(read_loaded(spark, tables_dir))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsload import spec
@@ -109,11 +109,15 @@ def measure_summary(clean: DataFrame, first: str | dt.date, last: str | dt.date)
     )
 
 
+def folded_catalog(column: str) -> Column:
+    """A catalog's name without regard to its case and to white space around it, Unicode spaces
+    included."""
+    return F.upper(F.regexp_replace(column, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+
+
 def catalog_mix(clean: DataFrame) -> DataFrame:
-    """Analyses per batch and catalog; the case of a name and white space around it, Unicode
-    spaces included, make no difference."""
-    name = F.upper(F.regexp_replace("catalog_event", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
-    return clean.groupBy("process_date", name.alias("catalog")).agg(F.count(F.lit(1)).alias("n_analyses"))
+    """Analyses per batch and catalog, however the catalog's name was typed."""
+    return clean.groupBy("process_date", folded_catalog("catalog_event").alias("catalog")).agg(F.count(F.lit(1)).alias("n_analyses"))
 
 
 def stage_counts(
