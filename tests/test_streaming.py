@@ -8,8 +8,9 @@ import time
 from functools import partial
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from obsload import spec
+from obsload import jobs, spec
 from obsload.plans import batches, feed_jobs
 from obsload.operators import dedup, quality
 from obsload.sources.tables import read_analyses, read_responses, read_rules
@@ -93,6 +94,18 @@ def test_redelivered_rows_change_nothing(spark, tables, scratch_dir):
     assert got == want, diff(got, want)
 
 
+def test_analyses_stored_as_a_folder_of_files(spark, scratch_dir):
+    rows = [analysis(src_seq=2), analysis(src_seq=1), analysis(src_seq=3, time21_5="2024-01-11T00:00Z")]
+    analyses_df(spark, rows).repartition(3).write.parquet(os.path.join(scratch_dir, "cme_analyses.parquet"))
+    assert sorted(r.src_seq for r in jobs.stream_dedup_by_key(spark, scratch_dir).collect()) == [1, 3]
+    assert sorted(r.datetime_event for r in jobs.stream_clean_load(spark, scratch_dir).collect()) == ["2024-01-10T03:07Z", "2024-01-11T00:00Z"]
+
+
+def test_missing_table_is_an_error(spark, scratch_dir):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND.*cme_analyses"):
+        jobs.stream_clean_load(spark, scratch_dir)
+
+
 def test_late_analyses_match_sql_over_many_batches(spark, tables, scratch_dir):
     a = read_analyses(spark, tables)
     landing = os.path.join(scratch_dir, "landing")
