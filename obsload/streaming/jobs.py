@@ -221,6 +221,8 @@ def flag_late(rows: DataFrame, state: dict | None, delay_days: int) -> tuple[Dat
     Timestamps cross to the driver only as text and come back through a zone-free cast,
     so the session time zone never shifts them."""
     parsed = rows.select("src_seq", "time21_5", "landed_at", event_timestamp("time21_5").alias("_ts")).where(F.col("_ts").isNotNull())
+    # Used several times below; parsing the times is most of the work.
+    parsed = stage(parsed, rows.sparkSession, "late-input")
     per_instant = parsed.groupBy("landed_at").agg(F.max("_ts").alias("_max_ts"))
     earlier = running_aggregate(per_instant, ["landed_at"], "_max_ts", "_max_before", "max")
     if state is not None:
@@ -270,8 +272,7 @@ def start_late_analyses(
 
     def each_batch(rows: DataFrame, batch_id: int) -> None:
         state = _previous_state(spark, state_location, batch_id)
-        batch = stage(rows, spark, "late-input")
-        late, new_state = flag_late(batch, state, delay_days)
+        late, new_state = flag_late(rows, state, delay_days)
         late.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(late_location)

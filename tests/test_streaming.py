@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch results whatever the micro-batch sizes, and a restart
 from the checkpoint neither loses nor repeats rows."""
 
+import datetime as dt
 import json
 import os
 import shutil
@@ -118,6 +119,13 @@ def test_late_analyses_match_sql_over_many_batches(spark, tables, scratch_dir):
     assert got == as_multiset(rows), diff(got, as_multiset(rows))
 
 
+def test_late_analyses_of_a_folder_of_files(spark, scratch_dir):
+    first, second = analysis(), analysis(src_seq=2, landed_at=dt.datetime(2024, 1, 12), time21_5="2023-12-01T00:00Z")
+    analyses_df(spark, [first, second]).repartition(2).write.parquet(os.path.join(scratch_dir, "cme_analyses.parquet"))
+    late = jobs.stream_late_analyses(spark, scratch_dir).collect()
+    assert [(r.src_seq, r.watermark) for r in late] == [(2, dt.datetime(2023, 12, 27, 3, 7))]
+
+
 def test_run_status_stream_matches_batch(spark, tables, scratch_dir):
     r = read_responses(spark, tables)
     landing = os.path.join(scratch_dir, "landing")
