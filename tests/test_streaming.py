@@ -138,6 +138,15 @@ def test_run_status_stream_matches_batch(spark, tables, scratch_dir):
     assert got == want, diff(got, want)
 
 
+def test_run_status_of_a_folder_of_files(spark, scratch_dir):
+    # Made-up responses: one empty but valid, one refused.
+    at = dt.datetime(2024, 1, 15, 1, 0)
+    rows = [(1, "2024-01-14", "https://example.invalid/feed", 200, at, "[]"), (2, "2024-01-21", "https://example.invalid/feed", 503, at, "busy")]
+    spark.createDataFrame(rows, spec.RESPONSES_SCHEMA).repartition(2).write.parquet(os.path.join(scratch_dir, "feed_responses.parquet"))
+    runs = jobs.stream_run_status(spark, scratch_dir).collect()
+    assert sorted((r.fetch_id, r.status, r.n_loaded) for r in runs) == [(1, "ok", 0), (2, "error", None)]
+
+
 def test_feed_stream_requests_each_week_once(spark, scratch_dir, monkeypatch):
     """Weeks come in two runs, the first of which stops before its batches are published."""
     # Made-up answers: an analysis for every week but one.
