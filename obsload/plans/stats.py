@@ -29,12 +29,17 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def speed_quantiles(clean: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
-    """Per batch: row count and approximate speed quantiles (Greenwald-Khanna sketches,
-    merged per batch, so a hot batch costs one small sketch per task)."""
+    """Per clean batch: row count and approximate speed quantiles (Greenwald-Khanna sketches).
+
+    A batch holds one row per event-time text of its 8 days, so it stays small however much
+    has landed, and one task summarises it.  Sketches of its parts would cost more to merge
+    the more tasks made them."""
     q = F.percentile_approx("speed", list(quantiles), QUANTILE_ACCURACY)
     names = ["p" + f"{x:g}".split(".")[1].ljust(2, "0") for x in quantiles]
     return (
-        clean.groupBy("process_date")
+        clean.select("process_date", "speed")
+        .repartition("process_date")
+        .groupBy("process_date")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("process_date", "n", *[F.col("_q")[i].cast("float").alias(n) for i, n in enumerate(names)])
     )

@@ -33,6 +33,13 @@ def test_quantiles_within_rank_error(spark, clean):
             assert sum(x <= v for x in values) >= q * n - e
 
 
+def test_quantiles_need_one_sketch_per_batch(clean, capsys):
+    """The rows of a batch are brought together first, not a sketch from every task."""
+    stats.speed_quantiles(clean).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.rindex("percentile_approx(speed")]
+
+
 def test_distinct_cmes_within_five_percent(spark, clean):
     exact = {r[0]: r[1] for r in clean.groupBy("process_date").agg(F.count_distinct("associatedCMEID")).collect()}
     for row in stats.distinct_cmes(clean).collect():
